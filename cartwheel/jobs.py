@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import reports
+from cartwheel.plans import analytics, reports
 from cartwheel.sources.tables import read_table
 
 
@@ -77,3 +77,88 @@ def top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def above_average_orders(spark: SparkSession, root: str) -> DataFrame:
     return reports.above_average_orders(*_t(spark, root, "shop_orders"))
+
+
+# Sales, behaviour, catalogue and data-quality analyses.
+
+
+def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_total_mismatches(*_t(spark, root, "shop_orders", "order_items"))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.orphan_references(
+        *_t(spark, root, "customers", "products", "shop_orders", "order_items")
+    )
+
+
+def duplicate_customer_emails(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.duplicate_customer_emails(*_t(spark, root, "customers"))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_rfm_scores(*_t(spark, root, "shop_orders"))
+
+
+def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_category_revenue(
+        *_t(spark, root, "shop_orders", "order_items", "products")
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_cohort_retention(*_t(spark, root, "shop_orders"))
+
+
+def repeat_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_purchase_gaps(*_t(spark, root, "shop_orders"))
+
+
+def discount_cost_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.discount_cost_by_category(*_t(spark, root, "order_items", "products"))
+
+
+def payment_shipping_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_shipping_mix_by_month(*_t(spark, root, "shop_orders"))
+
+
+def order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_status_by_month(*_t(spark, root, "shop_orders"))
+
+
+def product_stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.product_stock_cover(*_t(spark, root, "products", "order_items", "shop_orders"))
+
+
+def revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_by_state(*_t(spark, root, "customers", "shop_orders"))
+
+
+def product_pair_copurchase(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.product_pair_copurchase(*_t(spark, root, "order_items"))
+
+
+def late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_arriving_orders(*_t(spark, root, "shop_orders"))
+
+
+def new_vs_returning_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.new_vs_returning_monthly(*_t(spark, root, "shop_orders"))
+
+
+def top_customers_per_state(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_customers_per_state(*_t(spark, root, "customers", "shop_orders"))
+
+
+def line_price_deviation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.line_price_deviation(*_t(spark, root, "order_items", "products"))
+
+
+def order_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_size_distribution(*_t(spark, root, "shop_orders", "order_items"))
+
+
+def products_without_recent_sales(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.products_without_recent_sales(
+        *_t(spark, root, "products", "order_items", "shop_orders")
+    )

@@ -2,8 +2,9 @@
 
 from cartwheel.operators.relational import (
     consecutive_ids,
+    count_below,
     count_earlier,
     top_k_per_group,
 )
 
-__all__ = ["consecutive_ids", "count_earlier", "top_k_per_group"]
+__all__ = ["consecutive_ids", "count_below", "count_earlier", "top_k_per_group"]

@@ -133,3 +133,53 @@ def consecutive_ids(
         )
         .drop("_part", "_pos", "_offset", "_first_pos")
     )
+
+
+def count_below(df: DataFrame, value_col: str, out: str = "below", buckets: int = 64) -> DataFrame:
+    """Add ``out``: the number of rows of ``df`` whose ``value_col`` is strictly smaller.
+
+    Exact, and without a single-task global window: rows are first collapsed
+    to one row per distinct value, distinct values are cut into ``buckets``
+    ranges at approximate quantiles (a list of ``buckets`` numbers, the only
+    thing brought to the driver), each range is ranked in its own task, and a
+    running sum over the per-range totals (one row per range, broadcast)
+    gives every range its offset. A value shared by many rows is one row
+    here, so heavy ties cost nothing. Null values get a null count.
+    """
+    values = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    cuts = values.approxQuantile(value_col, [i / buckets for i in range(1, buckets)], 0.001)
+    cuts = sorted(set(c for c in cuts if c is not None))
+    bucket = F.lit(0)
+    for i, cut in enumerate(cuts):
+        bucket = F.when(F.col(value_col).cast("double") > F.lit(cut), F.lit(i + 1)).otherwise(bucket)
+    values = values.withColumn("_bucket", bucket)
+    totals = (
+        values.groupBy("_bucket")
+        .agg(F.sum("_rows").alias("_bucket_rows"))
+        .withColumn(
+            "_bucket_offset",
+            F.coalesce(
+                F.sum("_bucket_rows").over(
+                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .select("_bucket", "_bucket_offset")
+    )
+    within = F.coalesce(
+        F.sum("_rows").over(
+            Window.partitionBy("_bucket")
+            .orderBy(value_col)
+            .rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    ranked = (
+        values.withColumn("_within", within)
+        .join(F.broadcast(totals), "_bucket")
+        .select(value_col, (F.col("_bucket_offset") + F.col("_within")).cast("bigint").alias(out))
+    )
+    return df.join(ranked, value_col, "left")
