@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import analytics, reports
+from cartwheel.plans import analytics, approximate, audit, operations, reports
+from cartwheel.session import run_dir
 from cartwheel.sources.tables import read_table
 
 
@@ -162,3 +163,84 @@ def products_without_recent_sales(spark: SparkSession, root: str) -> DataFrame:
     return analytics.products_without_recent_sales(
         *_t(spark, root, "products", "order_items", "shop_orders")
     )
+
+
+# Operational reports.
+
+
+def dataset_size(spark: SparkSession, root: str) -> DataFrame:
+    return operations.dataset_size(*_t(spark, root, "file_manifest"))
+
+
+def table_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return operations.table_sizes(*_t(spark, root, "file_manifest"))
+
+
+def dead_row_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return operations.dead_row_ratio(*_t(spark, root, "change_log"))
+
+
+def latest_row_versions(spark: SparkSession, root: str) -> DataFrame:
+    return operations.latest_row_versions(*_t(spark, root, "change_log"))
+
+
+def storage_health_report(spark: SparkSession, root: str) -> DataFrame:
+    return operations.storage_health_report(*_t(spark, root, "file_manifest", "change_log"))
+
+
+def slowest_queries(spark: SparkSession, root: str) -> DataFrame:
+    return operations.slowest_queries(*_t(spark, root, "query_log"))
+
+
+def least_used_objects(spark: SparkSession, root: str) -> DataFrame:
+    return operations.least_used_objects(*_t(spark, root, "file_manifest", "object_reads"))
+
+
+def statement_daily_latency(spark: SparkSession, root: str) -> DataFrame:
+    return operations.statement_daily_latency(*_t(spark, root, "query_log"))
+
+
+def user_query_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return operations.user_query_sessions(*_t(spark, root, "query_log"))
+
+
+# Audit log.
+
+
+def audit_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_activity_summary(*_t(spark, root, "audit_log"))
+
+
+def audit_row_history(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_row_history(*_t(spark, root, "audit_log"))
+
+
+def audit_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_field_changes(*_t(spark, root, "audit_log"))
+
+
+def load_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Load the audit extract into a new audit table below the shared folder."""
+    target = run_dir(spark, "audit")
+    return audit.load_audit_log(
+        spark, read_table(spark, root, "audit_log"), f"{target}/audit_log", f"{target}/quarantine"
+    )
+
+
+# Approximate aggregates and sampling.
+
+
+def approx_unique_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_unique_buyers_per_product(*_t(spark, root, "order_items", "shop_orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(*_t(spark, root, "shop_orders"))
+
+
+def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_active_customers_by_month(*_t(spark, root, "shop_orders"))
+
+
+def sample_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.sample_orders_by_status(*_t(spark, root, "shop_orders"))

@@ -19,35 +19,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_earlier(df: DataFrame, key: str, ts: str, out: str = "previous") -> DataFrame:
-    """Add ``out``: rows of the same ``key`` whose ``ts`` is strictly earlier.
+def count_earlier(
+    df: DataFrame,
+    key: str | Sequence[str],
+    ts: str,
+    out: str = "previous",
+    tiebreak: str | None = None,
+) -> DataFrame:
+    """Add ``out``: rows of the same ``key`` that come strictly earlier.
 
-    Rows at the same instant do not count each other; a null ``ts`` is never
-    earlier than anything and its own row gets 0.
+    Without ``tiebreak``, rows at the same instant do not count each other;
+    with it, rows at the same instant are ordered by ``tiebreak`` (which must
+    be unique), so ``out + 1`` numbers the key's rows from 1. A null ``ts`` is
+    never earlier than anything and its own row gets 0.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     day = F.to_date(F.col(ts))
     dated = df.withColumn("_day", day)
     per_day = (
         dated.where(F.col(ts).isNotNull())
-        .groupBy(key, "_day")
+        .groupBy(*keys, "_day")
         .agg(F.count(F.lit(1)).alias("_day_rows"))
     )
     before_day = per_day.select(
-        key,
+        *keys,
         "_day",
         F.coalesce(
             F.sum("_day_rows").over(
-                Window.partitionBy(key)
+                Window.partitionBy(*keys)
                 .orderBy("_day")
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ).alias("_before_day"),
     )
-    within_day = F.rank().over(Window.partitionBy(key, "_day").orderBy(F.col(ts))) - 1
+    order = [F.col(ts)] if tiebreak is None else [F.col(ts), F.col(tiebreak)]
+    within_day = F.rank().over(Window.partitionBy(*keys, "_day").orderBy(*order)) - 1
     ranked = dated.withColumn("_within_day", within_day)
     return (
-        ranked.join(before_day, [key, "_day"], "left")
+        ranked.join(before_day, [*keys, "_day"], "left")
         .withColumn(
             out,
             F.when(
