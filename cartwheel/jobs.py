@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import analytics, approximate, audit, operations, reports
+from cartwheel.plans import analytics, approximate, audit, maintenance, operations, reports
 from cartwheel.session import run_dir
 from cartwheel.sources.tables import read_table
 
@@ -244,3 +244,48 @@ def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFram
 
 def sample_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
     return approximate.sample_orders_by_status(*_t(spark, root, "shop_orders"))
+
+
+# Table maintenance.
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.check_constraints(*_t(spark, root, "shop_orders"))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.assign_ids(*_t(spark, root, "order_items"))
+
+
+def insert_with_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.placeholder_orders(*_t(spark, root, "customers", "shop_orders"))
+
+
+def clone_rows(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.clone_rows(*_t(spark, root, "customers"))
+
+
+def delete_where(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.delete_duplicate_markers(*_t(spark, root, "customers"))
+
+
+def update_where(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.lengthen_addresses(*_t(spark, root, "customers"))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.column_profile(*_t(spark, root, "shop_orders"))
+
+
+def load_retail_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Check the four retail extracts and store those that pass in a new folder."""
+    extracts = {name: read_table(spark, root, name) for name in maintenance.RETAIL_TABLES}
+    return maintenance.load_retail_tables(spark, extracts, run_dir(spark, "retail"))
+
+
+def reconcile_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile order totals and store the result as a new orders table."""
+    orders, items = _t(spark, root, "shop_orders", "order_items")
+    return maintenance.store_reconciled_orders(
+        orders, items, f"{run_dir(spark, 'reconcile')}/shop_orders"
+    )
