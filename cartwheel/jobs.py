@@ -10,7 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import analytics, approximate, audit, maintenance, operations, reports
+from cartwheel.plans import (
+    analytics,
+    approximate,
+    audit,
+    maintenance,
+    operations,
+    reports,
+    summaries,
+)
 from cartwheel.session import run_dir
 from cartwheel.sources.tables import read_table
 
@@ -289,3 +297,28 @@ def reconcile_order_totals(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.store_reconciled_orders(
         orders, items, f"{run_dir(spark, 'reconcile')}/shop_orders"
     )
+
+
+# Stored summaries and the SQL surface.
+
+
+def refresh_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the monthly sales snapshot in a new folder and read it back."""
+    (orders,) = _t(spark, root, "shop_orders")
+    return summaries.refresh_sales_summary(orders, f"{run_dir(spark, 'sales')}/sales_summary")
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    """Write the customer 360 table in a new folder and read it back."""
+    customers, orders = _t(spark, root, "customers", "shop_orders")
+    return summaries.store_customer_360(customers, orders, f"{run_dir(spark, 'c360')}/customer_360")
+
+
+def register_report_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the report views and SQL functions, then query through them:
+    each customer's summary with its lifetime value from the SQL function."""
+    summaries.register_report_views(spark, *_t(spark, root, "customers", "shop_orders", "order_items"))
+    return spark.sql(
+        "SELECT s.customer_id, s.order_count, s.total_spent, "
+        "customer_lifetime_value(s.customer_id) AS lifetime_value FROM customer_summary s"
+    )
