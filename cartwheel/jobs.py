@@ -20,6 +20,8 @@ from cartwheel.plans import (
     summaries,
 )
 from cartwheel.session import run_dir
+from cartwheel.streaming import jobs as streams
+from cartwheel.streaming import replay
 from cartwheel.sources.tables import read_table
 
 
@@ -322,3 +324,42 @@ def register_report_views(spark: SparkSession, root: str) -> DataFrame:
         "SELECT s.customer_id, s.order_count, s.total_spent, "
         "customer_lifetime_value(s.customer_id) AS lifetime_value FROM customer_summary s"
     )
+
+
+# Streaming jobs, replayed from the stored tables in arrival order.
+
+
+def _replay(spark, root, table_name, arrival, start, read):
+    base = run_dir(spark, f"stream-{table_name}")
+    result, checkpoint = f"{base}/result", f"{base}/checkpoint"
+    table = read_table(spark, root, table_name)
+    replay.replay(
+        spark, table, table_name, arrival, f"{base}/landing",
+        lambda stream: start(stream, result, checkpoint),
+    )
+    return read(spark, result)
+
+
+def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return _replay(spark, root, "shop_orders", "created_at",
+                   streams.monthly_revenue_stream, streams.read_monthly_revenue)
+
+
+def stream_audit_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _replay(spark, root, "audit_log", "audit_id",
+                   streams.audit_counts_stream, streams.read_audit_counts)
+
+
+def stream_statement_latency(spark: SparkSession, root: str) -> DataFrame:
+    return _replay(spark, root, "query_log", "started_at",
+                   streams.statement_latency_stream, streams.read_statement_latency)
+
+
+def stream_dead_row_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return _replay(spark, root, "change_log", "changed_at",
+                   streams.dead_row_ratio_stream, streams.read_dead_row_ratio)
+
+
+def stream_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    return _replay(spark, root, "order_items", "order_item_id",
+                   streams.order_totals_stream, streams.read_order_totals)
