@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans import (
     analytics,
+    generate,
     approximate,
     audit,
     maintenance,
+    models,
     operations,
     reports,
     summaries,
@@ -363,3 +365,39 @@ def stream_dead_row_ratio(spark: SparkSession, root: str) -> DataFrame:
 def stream_order_totals(spark: SparkSession, root: str) -> DataFrame:
     return _replay(spark, root, "order_items", "order_item_id",
                    streams.order_totals_stream, streams.read_order_totals)
+
+
+# Generation.
+
+
+def seed_retail_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Generate a dataset as large as the given tables and write it to a new folder."""
+    customers, products, orders, items = _t(spark, root, "customers", "products", "shop_orders", "order_items")
+    sizes = generate.Sizes(
+        customers=customers.count(),
+        products=products.count(),
+        orders=orders.select("order_id").distinct().count(),
+        items=items.count(),
+    )
+    return generate.seed_retail_dataset(spark, run_dir(spark, "seed"), sizes)
+
+
+# Models.
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments(*_t(spark, root, "shop_orders"))
+
+
+def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out orders with their cancellation label and predicted probability."""
+    _, scored = models.cancellation_risk_model(*_t(spark, root, "shop_orders", "order_items", "customers"))
+    return scored
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.monthly_revenue_forecast(*_t(spark, root, "shop_orders"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.product_recommendations(*_t(spark, root, "shop_orders", "order_items", "products"))

@@ -25,27 +25,34 @@ def count_earlier(
     ts: str,
     out: str = "previous",
     tiebreak: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``out``: rows of the same ``key`` that come strictly earlier.
 
     Without ``tiebreak``, rows at the same instant do not count each other;
     with it, rows at the same instant are ordered by ``tiebreak`` (which must
-    be unique), so ``out + 1`` numbers the key's rows from 1. A null ``ts`` is
+    be unique), so ``out + 1`` numbers the key's rows from 1. With ``weight``,
+    the earlier rows' weights are summed instead of counted. A null ``ts`` is
     never earlier than anything and its own row gets 0.
+
+    The work is split by day: a per-key window runs over one row per day
+    (the totals of the days before), and a per-(key, day) window places each
+    row within its day, so a key with a large share of all rows is spread
+    over as many tasks as it has days.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    day = F.to_date(F.col(ts))
-    dated = df.withColumn("_day", day)
+    dated = df.withColumn("_day", F.to_date(F.col(ts)))
+    amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
     per_day = (
         dated.where(F.col(ts).isNotNull())
         .groupBy(*keys, "_day")
-        .agg(F.count(F.lit(1)).alias("_day_rows"))
+        .agg(F.sum(amount).alias("_day_total"))
     )
     before_day = per_day.select(
         *keys,
         "_day",
         F.coalesce(
-            F.sum("_day_rows").over(
+            F.sum("_day_total").over(
                 Window.partitionBy(*keys)
                 .orderBy("_day")
                 .rowsBetween(Window.unboundedPreceding, -1)
@@ -53,16 +60,23 @@ def count_earlier(
             F.lit(0),
         ).alias("_before_day"),
     )
-    order = [F.col(ts)] if tiebreak is None else [F.col(ts), F.col(tiebreak)]
-    within_day = F.rank().over(Window.partitionBy(*keys, "_day").orderBy(*order)) - 1
+    in_day = Window.partitionBy(*keys, "_day")
+    if weight is None:
+        order = [F.col(ts)] if tiebreak is None else [F.col(ts), F.col(tiebreak)]
+        within_day = F.rank().over(in_day.orderBy(*order)) - 1
+    else:
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
+        strictly_before = in_day.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+        within_day = F.coalesce(F.sum(amount).over(strictly_before), F.lit(0))
     ranked = dated.withColumn("_within_day", within_day)
     return (
         ranked.join(before_day, [*keys, "_day"], "left")
         .withColumn(
             out,
-            F.when(
-                F.col(ts).isNull(), F.lit(0).cast("bigint")
-            ).otherwise((F.col("_before_day") + F.col("_within_day")).cast("bigint")),
+            F.when(F.col(ts).isNull(), F.lit(0).cast("bigint")).otherwise(
+                (F.col("_before_day") + F.col("_within_day")).cast("bigint")
+            ),
         )
         .drop("_day", "_before_day", "_within_day")
     )
@@ -145,7 +159,9 @@ def consecutive_ids(
     )
 
 
-def count_below(df: DataFrame, value_col: str, out: str = "below", buckets: int = 64) -> DataFrame:
+def count_below(
+    df: DataFrame, value_col: str, out: str = "below", buckets: int | None = None
+) -> DataFrame:
     """Add ``out``: the number of rows of ``df`` whose ``value_col`` is strictly smaller.
 
     Exact, and without a single-task global window: rows are first collapsed
@@ -155,7 +171,10 @@ def count_below(df: DataFrame, value_col: str, out: str = "below", buckets: int
     running sum over the per-range totals (one row per range, broadcast)
     gives every range its offset. A value shared by many rows is one row
     here, so heavy ties cost nothing. Null values get a null count.
+    ``buckets`` defaults to the session's shuffle partition count.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     values = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(
         F.count(F.lit(1)).alias("_rows")
     )

@@ -173,6 +173,10 @@ def customer_rfm_scores(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFr
         "frequency",
         "monetary",
     ).withColumn("_neg_recency", -F.col("recency_days"))
+    # Three rank passes and a count read these per-customer values; storing
+    # them once in the checkpoint folder keeps the orders from being scanned,
+    # de-duplicated and aggregated four more times.
+    values = values.checkpoint(eager=True)
     customers_total = values.count()
     scored = count_below(values, "_neg_recency", "_r_below")
     scored = count_below(scored, "frequency", "_f_below")
@@ -221,19 +225,19 @@ def monthly_category_revenue(
 ) -> DataFrame:
     """Monthly units and net revenue of completed orders by product category."""
     completed = _completed_dated(orders, "order_date")
-    lines = items.select(
-        "order_id",
-        "product_id",
-        "quantity",
-        line_value(F.col("quantity"), F.col("unit_price"), F.col("discount")).alias("_value"),
-    ).join(completed, "order_id")
-    per_order_product = lines.groupBy(
-        month_start(F.col("order_date")).alias("month"), "order_id", "product_id"
-    ).agg(F.sum("quantity").alias("_units"), F.sum("_value").alias("_value"))
-    with_category = per_order_product.join(products.select("product_id", "category"), "product_id")
-    return with_category.groupBy("month", "category").agg(
+    lines = (
+        items.select(
+            "order_id",
+            "product_id",
+            "quantity",
+            line_value(F.col("quantity"), F.col("unit_price"), F.col("discount")).alias("_value"),
+        )
+        .join(completed, "order_id")
+        .join(products.select("product_id", "category"), "product_id")
+    )
+    return lines.groupBy(month_start(F.col("order_date")).alias("month"), "category").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.sum("_units").cast("bigint").alias("units"),
+        F.sum("quantity").cast("bigint").alias("units"),
         round_money(F.sum("_value")).cast("decimal(38,2)").alias("revenue"),
     )
 

@@ -356,35 +356,61 @@ FROM customers
 def column_profile(df: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values, minimum and maximum of every column.
 
-    All statistics come from one aggregation; the per-column rows are then
-    produced by exploding one small array.
+    Counts and extremes come from one plain aggregation in each column's own
+    type. Distinct counts come from one narrow unpivot, (column, value as
+    text), de-duplicated map-side and counted per column; the text forms are
+    one-to-one with the values for every column type used here.
     """
-    stats = []
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
+    for i, field in enumerate(fields):
         col = F.col(field.name)
-        aggs += [
-            F.count(col).alias(f"_n{i}"),
-            F.count_distinct(col).alias(f"_d{i}"),
-            F.min(col).alias(f"_lo{i}"),
-            F.max(col).alias(f"_hi{i}"),
-        ]
-        stats.append((i, field))
-    one = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.col("_rows").cast("bigint").alias("rows"),
-                (F.col("_rows") - F.col(f"_n{i}")).cast("bigint").alias("nulls"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct"),
-                F.col(f"_lo{i}").cast("string").alias("min_value"),
-                F.col(f"_hi{i}").cast("string").alias("max_value"),
+        aggs += [F.count(col).alias(f"_n{i}"), F.min(col).alias(f"_lo{i}"), F.max(col).alias(f"_hi{i}")]
+    stats = df.agg(*aggs).select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_col"),
+                        F.lit(field.name).alias("column_name"),
+                        F.col("_rows").cast("bigint").alias("rows"),
+                        (F.col("_rows") - F.col(f"_n{i}")).cast("bigint").alias("nulls"),
+                        F.col(f"_lo{i}").cast("string").alias("min_value"),
+                        F.col(f"_hi{i}").cast("string").alias("max_value"),
+                    )
+                    for i, field in enumerate(fields)
+                ]
             )
-            for i, field in stats
-        ]
+        ).alias("_s")
+    ).select("_s.*")
+    cells = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_col"), F.col(field.name).cast("string").alias("_value"))
+                    for i, field in enumerate(fields)
+                ]
+            )
+        ).alias("_c")
+    ).select("_c.*")
+    distinct = (
+        cells.where(F.col("_value").isNotNull())
+        .groupBy("_col", "_value")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("_col")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct"))
+    )
+    return (
+        stats.join(distinct, "_col", "left")
+        .select(
+            "column_name",
+            "rows",
+            "nulls",
+            F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
+            "min_value",
+            "max_value",
+        )
     )
-    return one.select(F.explode(rows).alias("_c")).select("_c.*")
 
 
 def column_profile_sql(table: str = "shop_orders") -> str:
