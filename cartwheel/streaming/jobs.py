@@ -15,10 +15,12 @@ already seen.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ from cartwheel.plans.operations import dead_percentage
 
 _BATCH = "_batch"
 
+# The per-key state functions below run in Python workers. They are shipped
+# by value, so executors need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def batch_sink(location: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer storing each batch under its own batch id."""
