@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Default reference instant of the look-back reports.
+#: Default as-of instant of the look-back reports.
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 
 #: Units of the readable size label, each 1024 times the previous one.

@@ -1,6 +1,6 @@
 """Edge cases on a small hand-built shop, with results worked out by hand.
 
-Reference instant 2024-03-31: the 90-day cutoff is 2024-01-01 and the 30-day
+As-of instant 2024-03-31: the 90-day cutoff is 2024-01-01 and the 30-day
 cutoff 2024-03-01, both exclusive.
 """
 
