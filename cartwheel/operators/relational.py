@@ -160,55 +160,74 @@ def consecutive_ids(
 
 
 def count_below(
-    df: DataFrame, value_col: str, out: str = "below", buckets: int | None = None
+    df: DataFrame,
+    value_col: str,
+    out: str = "below",
+    group_cols: Sequence[str] = (),
+    buckets: int | None = None,
+    total_col: str | None = None,
 ) -> DataFrame:
-    """Add ``out``: the number of rows of ``df`` whose ``value_col`` is strictly smaller.
-
-    Exact, and without a single-task global window: rows are first collapsed
-    to one row per distinct value, distinct values are cut into ``buckets``
-    ranges at approximate quantiles (a list of ``buckets`` numbers, the only
-    thing brought to the driver), each range is ranked in its own task, and a
-    running sum over the per-range totals (one row per range, broadcast)
-    gives every range its offset. A value shared by many rows is one row
-    here, so heavy ties cost nothing. Null values get a null count.
-    ``buckets`` defaults to the session's shuffle partition count.
+    """Add ``out``: the number of rows of the same group with a strictly smaller value.
+
+    Exact, in one plan, and without a single-task global window. Rows are
+    collapsed to one row per distinct (group, value), so heavy ties cost
+    nothing. Each group's distinct values are cut into ``buckets`` ranges at
+    approximate quantiles computed by an aggregate (one small array per
+    group, broadcast); each range is ranked in its own task, and a running
+    sum over the per-range totals gives every range its offset. With
+    ``total_col``, the group's number of non-null rows is added as well.
+    Null values get a null count. ``buckets`` defaults to the session's
+    shuffle partition count.
     """
     if buckets is None:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(
+    groups = list(group_cols) or ["_all"]
+    source = df if group_cols else df.withColumn("_all", F.lit(0))
+    values = source.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    cuts = values.approxQuantile(value_col, [i / buckets for i in range(1, buckets)], 0.001)
-    cuts = sorted(set(c for c in cuts if c is not None))
-    bucket = F.lit(0)
-    for i, cut in enumerate(cuts):
-        bucket = F.when(F.col(value_col).cast("double") > F.lit(cut), F.lit(i + 1)).otherwise(bucket)
-    values = values.withColumn("_bucket", bucket)
-    totals = (
-        values.groupBy("_bucket")
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = values.groupBy(*groups).agg(
+        F.percentile_approx(value_col, probabilities, 10 * buckets).alias("_cuts")
+        if probabilities
+        else F.array().cast(f"array<{dict(values.dtypes)[value_col]}>").alias("_cuts")
+    )
+    bucketed = values.join(F.broadcast(cuts), groups).withColumn(
+        "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value_col)))
+    )
+    in_group = Window.partitionBy(*groups)
+    offsets = (
+        bucketed.groupBy(*groups, "_bucket")
         .agg(F.sum("_rows").alias("_bucket_rows"))
         .withColumn(
             "_bucket_offset",
             F.coalesce(
                 F.sum("_bucket_rows").over(
-                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+                    in_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
         )
-        .select("_bucket", "_bucket_offset")
+        .withColumn("_group_rows", F.sum("_bucket_rows").over(in_group))
+        .drop("_bucket_rows")
     )
     within = F.coalesce(
         F.sum("_rows").over(
-            Window.partitionBy("_bucket")
+            Window.partitionBy(*groups, "_bucket")
             .orderBy(value_col)
             .rowsBetween(Window.unboundedPreceding, -1)
         ),
         F.lit(0),
     )
-    ranked = (
-        values.withColumn("_within", within)
-        .join(F.broadcast(totals), "_bucket")
-        .select(value_col, (F.col("_bucket_offset") + F.col("_within")).cast("bigint").alias(out))
+    ranked = bucketed.withColumn("_within", within).join(
+        F.broadcast(offsets), [*groups, "_bucket"]
+    )
+    extra = [F.col("_group_rows").cast("bigint").alias(total_col)] if total_col else []
+    ranked = ranked.select(
+        *groups,
+        value_col,
+        (F.col("_bucket_offset") + F.col("_within")).cast("bigint").alias(out),
+        *extra,
     )
-    return df.join(ranked, value_col, "left")
+    joined = source.join(ranked, [*groups, value_col], "left")
+    return joined if group_cols else joined.drop("_all")

@@ -172,27 +172,27 @@ def customer_rfm_scores(orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFr
         .alias("recency_days"),
         "frequency",
         "monetary",
-    ).withColumn("_neg_recency", -F.col("recency_days"))
-    # Three rank passes and a count read these per-customer values; storing
-    # them once in the checkpoint folder keeps the orders from being scanned,
-    # de-duplicated and aggregated four more times.
-    values = values.checkpoint(eager=True)
-    customers_total = values.count()
-    scored = count_below(values, "_neg_recency", "_r_below")
-    scored = count_below(scored, "frequency", "_f_below")
-    scored = count_below(scored, "monetary", "_m_below")
-
-    def score(below):
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(below) / F.lit(max(customers_total, 1)))).cast("int")
-
-    return scored.select(
+    )
+    # The three metrics in one long table, ranked per metric in one pass;
+    # every metric fits decimal(38,2) exactly.
+    exact = "decimal(38,2)"
+    long = values.select(
         "customer_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        score("_r_below").alias("r_score"),
-        score("_f_below").alias("f_score"),
-        score("_m_below").alias("m_score"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("r").alias("metric"), (-F.col("recency_days")).cast(exact).alias("value")),
+                F.struct(F.lit("f").alias("metric"), F.col("frequency").cast(exact).alias("value")),
+                F.struct(F.lit("m").alias("metric"), F.col("monetary").cast(exact).alias("value")),
+            )
+        ).alias("_m"),
+    ).select("customer_id", "_m.metric", "_m.value")
+    ranked = count_below(long, "value", "_below", group_cols=["metric"], total_col="_n")
+    score = (F.lit(1) + F.floor(F.lit(5) * F.col("_below") / F.col("_n"))).cast("int")
+    scores = ranked.groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("metric") == m, score)).alias(f"{m}_score") for m in ("r", "f", "m")]
+    )
+    return values.join(scores, "customer_id").select(
+        "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
 
 
