@@ -22,11 +22,22 @@ _DEDUP_AUDIT = "WITH a AS (SELECT DISTINCT * FROM audit_log)\n"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parsed_object(text: Column) -> Column:
-    """The image as a VARIANT object, or null when it is not a valid JSON
-    object without repeated keys."""
-    parsed = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT<"), parsed)
+def with_images(audit: DataFrame) -> DataFrame:
+    """Add ``_old`` and ``_new``: the images as VARIANT objects, else null.
+
+    Each image is parsed once, in its own projection, so that the checks
+    built on the parsed value do not parse the text again.
+    """
+    parsed = audit.withColumns(
+        {"_old_v": F.try_parse_json("old_data"), "_new_v": F.try_parse_json("new_data")}
+    )
+    objects = parsed.withColumns(
+        {
+            name: F.when(F.schema_of_variant(F.col(f"{name}_v")).startswith("OBJECT<"), F.col(f"{name}_v"))
+            for name in ("_old", "_new")
+        }
+    )
+    return objects.drop("_old_v", "_new_v")
 
 
 def object_id(image: Column) -> Column:
@@ -77,10 +88,8 @@ def audit_row_history(audit: DataFrame) -> DataFrame:
     per row and day and carried across days, so one heavily audited row does
     not end up in a single task.
     """
-    once = audit_once(audit)
-    row_id = F.coalesce(
-        object_id(parsed_object(F.col("new_data"))), object_id(parsed_object(F.col("old_data")))
-    )
+    once = with_images(audit_once(audit))
+    row_id = F.coalesce(object_id(F.col("_new")), object_id(F.col("_old")))
     keyed = once.select(
         "audit_id",
         F.lower("table_name").alias("table_name"),
@@ -118,11 +127,8 @@ def audit_field_changes(audit: DataFrame) -> DataFrame:
     A key present in only one image counts as a change, its missing side
     null. Values are compared and returned as compact JSON text.
     """
-    updates = audit_once(audit.where(F.col("operation") == "UPDATE")).select(
-        "audit_id",
-        F.lower("table_name").alias("table_name"),
-        parsed_object(F.col("old_data")).alias("_old"),
-        parsed_object(F.col("new_data")).alias("_new"),
+    updates = with_images(audit_once(audit.where(F.col("operation") == "UPDATE"))).select(
+        "audit_id", F.lower("table_name").alias("table_name"), "_old", "_new"
     ).where(F.col("_old").isNotNull() & F.col("_new").isNotNull())
     as_map = "map<string,variant>"
     old_map = F.variant_get(F.col("_old"), "$", as_map)
@@ -169,10 +175,6 @@ _AUDIT_SCHEMA = StructType(
 )
 
 
-def _acceptable(text: Column) -> Column:
-    return text.isNull() | parsed_object(text).isNotNull()
-
-
 def load_audit_log(
     spark: SparkSession, incoming: DataFrame, table: str, quarantine: str
 ) -> DataFrame:
@@ -186,17 +188,19 @@ def load_audit_log(
     """
     storage.create_appendable_if_absent(spark, _AUDIT_SCHEMA, table)
     storage.create_appendable_if_absent(spark, AUDIT_LOG, quarantine)
-    once = audit_once(incoming)
-    good = _acceptable(F.col("old_data")) & _acceptable(F.col("new_data"))
+    once = with_images(audit_once(incoming))
+    good = (F.col("old_data").isNull() | F.col("_old").isNotNull()) & (
+        F.col("new_data").isNull() | F.col("_new").isNotNull()
+    )
     accepted = once.where(good).select(
         "audit_id",
         "table_name",
         "operation",
         "user_name",
         "timestamp",
-        F.try_parse_json("old_data").alias("old_data"),
-        F.try_parse_json("new_data").alias("new_data"),
+        F.col("_old").alias("old_data"),
+        F.col("_new").alias("new_data"),
     )
     storage.append_new_keys(accepted, table, "audit_id")
-    storage.append_new_keys(once.where(~good), quarantine, "audit_id")
+    storage.append_new_keys(once.where(~good).drop("_old", "_new"), quarantine, "audit_id")
     return storage.read_appendable(spark, table)
