@@ -4,7 +4,7 @@ A single customer, product or table may hold a large share of all rows, so
 none of these operators sends every row of one key to one task:
 
 * ``count_earlier`` counts a key's rows with a strictly earlier timestamp
-  through per-day totals, so the per-key window only sees one row per day.
+  through per-hour totals, so the per-key window only sees one row per hour.
 * ``top_k_per_group`` ranks inside salted sub-groups first and then ranks the
   few survivors of each group.
 * ``consecutive_ids`` numbers rows through range partitioning and per-partition
@@ -19,6 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def _micros(ts: Column) -> Column:
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
+
+
 def count_earlier(
     df: DataFrame,
     key: str | Sequence[str],
@@ -35,50 +43,49 @@ def count_earlier(
     the earlier rows' weights are summed instead of counted. A null ``ts`` is
     never earlier than anything and its own row gets 0.
 
-    The work is split by day: a per-key window runs over one row per day
-    (the totals of the days before), and a per-(key, day) window places each
-    row within its day, so a key with a large share of all rows is spread
-    over as many tasks as it has days.
+    The work is split by hour: a per-key window runs over one row per hour
+    that has rows (the totals of the hours before), and a per-(key, hour)
+    window places each row within its hour, so a key with a large share of
+    all rows is spread over as many tasks as it has hours.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    dated = df.withColumn("_day", F.to_date(F.col(ts)))
+    micros = _micros(F.col(ts))
+    dated = df.withColumn("_hour", F.floor(micros / F.lit(_MICROS_PER_HOUR)))
     amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
-    per_day = (
+    per_hour = (
         dated.where(F.col(ts).isNotNull())
-        .groupBy(*keys, "_day")
-        .agg(F.sum(amount).alias("_day_total"))
+        .groupBy(*keys, "_hour")
+        .agg(F.sum(amount).alias("_hour_total"))
     )
-    before_day = per_day.select(
+    before_hour = per_hour.select(
         *keys,
-        "_day",
+        "_hour",
         F.coalesce(
-            F.sum("_day_total").over(
+            F.sum("_hour_total").over(
                 Window.partitionBy(*keys)
-                .orderBy("_day")
+                .orderBy("_hour")
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
-        ).alias("_before_day"),
+        ).alias("_before_hour"),
     )
-    in_day = Window.partitionBy(*keys, "_day")
+    in_hour = Window.partitionBy(*keys, "_hour")
     if weight is None:
         order = [F.col(ts)] if tiebreak is None else [F.col(ts), F.col(tiebreak)]
-        within_day = F.rank().over(in_day.orderBy(*order)) - 1
+        within_hour = F.rank().over(in_hour.orderBy(*order)) - 1
     else:
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
-        strictly_before = in_day.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-        within_day = F.coalesce(F.sum(amount).over(strictly_before), F.lit(0))
-    ranked = dated.withColumn("_within_day", within_day)
+        strictly_before = in_hour.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+        within_hour = F.coalesce(F.sum(amount).over(strictly_before), F.lit(0))
+    ranked = dated.withColumn("_within_hour", within_hour)
     return (
-        ranked.join(before_day, [*keys, "_day"], "left")
+        ranked.join(before_hour, [*keys, "_hour"], "left")
         .withColumn(
             out,
             F.when(F.col(ts).isNull(), F.lit(0).cast("bigint")).otherwise(
-                (F.col("_before_day") + F.col("_within_day")).cast("bigint")
+                (F.col("_before_hour") + F.col("_within_hour")).cast("bigint")
             ),
         )
-        .drop("_day", "_before_day", "_within_day")
+        .drop("_hour", "_before_hour", "_within_hour")
     )
 
 
