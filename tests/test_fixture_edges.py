@@ -10,7 +10,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartwheel.plans import analytics, maintenance, reports
 from cartwheel.schema import CUSTOMERS, ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
