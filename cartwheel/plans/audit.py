@@ -22,22 +22,21 @@ _DEDUP_AUDIT = "WITH a AS (SELECT DISTINCT * FROM audit_log)\n"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def with_images(audit: DataFrame) -> DataFrame:
-    """Add ``_old`` and ``_new``: the images as VARIANT objects, else null.
+def image_object(text: Column) -> Column:
+    """The image as a VARIANT object, or null when it is not a valid JSON
+    object without repeated keys.
 
-    Each image is parsed once, in its own projection, so that the checks
-    built on the parsed value do not parse the text again.
+    Valid JSON is an object exactly when its first non-blank character is
+    ``{``, so the object test reads the text instead of the parsed value.
     """
-    parsed = audit.withColumns(
-        {"_old_v": F.try_parse_json("old_data"), "_new_v": F.try_parse_json("new_data")}
-    )
-    objects = parsed.withColumns(
-        {
-            name: F.when(F.schema_of_variant(F.col(f"{name}_v")).startswith("OBJECT<"), F.col(f"{name}_v"))
-            for name in ("_old", "_new")
-        }
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+
+
+def with_images(audit: DataFrame) -> DataFrame:
+    """Add ``_old`` and ``_new``: the images as VARIANT objects, else null."""
+    return audit.withColumns(
+        {"_old": image_object(F.col("old_data")), "_new": image_object(F.col("new_data"))}
     )
-    return objects.drop("_old_v", "_new_v")
 
 
 def object_id(image: Column) -> Column:

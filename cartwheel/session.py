@@ -24,7 +24,8 @@ def build_session(
     """Create or reuse a session configured for the cartwheel jobs.
 
     Adaptive execution stays on so that Spark coalesces small shuffle
-    partitions and splits skewed join partitions at run time.
+    partitions towards the advisory partition size and splits skewed join
+    partitions at run time.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -32,6 +33,7 @@ def build_session(
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
