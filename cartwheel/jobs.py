@@ -372,12 +372,15 @@ def stream_order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_retail_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Generate a dataset as large as the given tables and write it to a new folder."""
-    customers, products, orders, items = _t(spark, root, "customers", "products", "shop_orders", "order_items")
+    customers, products, orders, items, audits = _t(
+        spark, root, "customers", "products", "shop_orders", "order_items", "audit_log"
+    )
     sizes = generate.Sizes(
         customers=customers.count(),
         products=products.count(),
         orders=orders.select("order_id").distinct().count(),
         items=items.count(),
+        audits=audits.select("audit_id").distinct().count(),
     )
     return generate.seed_retail_dataset(spark, run_dir(spark, "seed"), sizes)
 
