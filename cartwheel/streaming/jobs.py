@@ -22,7 +22,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -54,14 +54,20 @@ def _batches(spark: SparkSession, location: str) -> DataFrame | None:
 
 
 def latest_per_key(spark: SparkSession, location: str, keys: list[str]) -> DataFrame | None:
-    """The newest stored row of every key across all batches."""
+    """The newest stored row of every key across all batches.
+
+    A grouped ``max_by`` on the batch id combines partially on the map side,
+    so a key rewritten by every micro-batch of a long-running stream does not
+    gather all its versions in one task.
+    """
     rows = _batches(spark, location)
     if rows is None:
         return None
-    newest = Window.partitionBy(*keys).orderBy(F.desc(_BATCH))
-    return rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop(
-        "_n", _BATCH
+    values = [c for c in rows.columns if c not in keys and c != _BATCH]
+    newest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(_BATCH)).alias("_newest")
     )
+    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
 
 
 def arrived_once(rows: DataFrame, key: str, arrival: str, delay: str) -> DataFrame:
