@@ -16,33 +16,45 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version string, rows bigint"
+_COMMIT_SCHEMA = "version string, rows bigint, upto bigint"
 
 
 def _commits(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(_COMMIT_SCHEMA).json(f"{location}/_commits")
 
 
-def current_version(spark: SparkSession, location: str) -> str | None:
-    """Newest committed version of the table at ``location``, or None."""
+def current_commit(spark: SparkSession, location: str):
+    """Newest commit record (version, rows, upto) of the table, or None."""
     try:
-        return _commits(spark, location).agg(F.max("version")).first()[0]
+        return (
+            _commits(spark, location)
+            .agg(F.max_by(F.struct("version", "rows", "upto"), "version").alias("c"))
+            .first()["c"]
+        )
     except AnalysisException:
         return None
 
 
-def replace_table(df: DataFrame, location: str) -> str:
+def current_version(spark: SparkSession, location: str) -> str | None:
+    """Newest committed version of the table at ``location``, or None."""
+    commit = current_commit(spark, location)
+    return None if commit is None else commit["version"]
+
+
+def replace_table(df: DataFrame, location: str, upto: int | None = None) -> str:
     """Write ``df`` as the new contents of the table at ``location``.
 
     The rows are written completely before the commit record makes them
-    current. Returns the new version.
+    current. ``upto`` is kept in the commit record for tables that summarise
+    a sequence of inputs (such as the micro-batches of a stream). Returns the
+    new version.
     """
     spark = df.sparkSession
     version = f"{time.time_ns():020d}"
     target = f"{location}/v={version}"
     df.write.mode("errorifexists").parquet(target)
     rows = spark.read.parquet(target).count()
-    spark.createDataFrame([(version, rows)], _COMMIT_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(version, rows, upto)], _COMMIT_SCHEMA).coalesce(1).write.mode(
         "append"
     ).json(f"{location}/_commits")
     return version

@@ -6,6 +6,10 @@ state store under a checkpoint folder, and writes each micro-batch through
 ``_batch=<id>`` partition, written with overwrite, so a batch that is
 re-run after a failure replaces its own output instead of adding to it; with
 the checkpoint this gives exactly-once results across stops and restarts.
+Every ``compact_every`` batches the sink folds the previous snapshot and the
+newer batches into a new snapshot version, so reading the result touches
+one snapshot plus at most ``compact_every`` batches however long the stream
+has run.
 
 Redelivered rows are dropped by Spark's streaming de-duplication with a
 watermark on the column the rows arrive in order of, so de-duplication
@@ -29,6 +33,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartwheel.functions.expressions import month_start, round_money
 from cartwheel.plans.operations import dead_percentage
+from cartwheel.sources import storage
 
 _BATCH = "_batch"
 
@@ -37,37 +42,77 @@ _BATCH = "_batch"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def batch_sink(location: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer storing each batch under its own batch id."""
+Combine = Callable[[DataFrame], DataFrame]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{location}/{_BATCH}={batch_id}")
 
-    return write
+def latest(keys: list[str]) -> Combine:
+    """Combine stored rows by keeping each key's row of the newest batch.
+
+    A grouped ``max_by`` on the batch id combines partially on the map side,
+    so a key rewritten by every micro-batch does not gather all its versions
+    in one task.
+    """
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != _BATCH]
+        newest = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), F.col(_BATCH)).alias("_newest")
+        )
+        return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
+
+    return combine
+
+
+def summed(keys: list[str]) -> Combine:
+    """Combine stored rows by summing every non-key column per key."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != _BATCH]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+    return combine
 
 
 def _batches(spark: SparkSession, location: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(location)
+        return spark.read.parquet(f"{location}/batches")
     except AnalysisException:
         return None
 
 
-def latest_per_key(spark: SparkSession, location: str, keys: list[str]) -> DataFrame | None:
-    """The newest stored row of every key across all batches.
-
-    A grouped ``max_by`` on the batch id combines partially on the map side,
-    so a key rewritten by every micro-batch of a long-running stream does not
-    gather all its versions in one task.
-    """
-    rows = _batches(spark, location)
-    if rows is None:
+def read_result(spark: SparkSession, location: str, combine: Combine) -> DataFrame | None:
+    """The current result: the newest snapshot and the batches after it, combined."""
+    commit = storage.current_commit(spark, f"{location}/snapshot")
+    batches = _batches(spark, location)
+    parts = []
+    if commit is not None:
+        snapshot = spark.read.parquet(f"{location}/snapshot/v={commit['version']}")
+        parts.append(snapshot.withColumn(_BATCH, F.lit(commit["upto"]).cast("long")))
+    if batches is not None:
+        after = -1 if commit is None else commit["upto"]
+        parts.append(
+            batches.where(F.col(_BATCH) > after).withColumn(_BATCH, F.col(_BATCH).cast("long"))
+        )
+    if not parts:
         return None
-    values = [c for c in rows.columns if c not in keys and c != _BATCH]
-    newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(_BATCH)).alias("_newest")
-    )
-    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in values])
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return combine(rows)
+
+
+def result_sink(
+    location: str, combine: Combine, compact_every: int = 20
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer storing each batch under its own batch id and
+    compacting every ``compact_every`` batches."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{location}/batches/{_BATCH}={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            merged = read_result(spark, location, combine)
+            storage.replace_table(merged, f"{location}/snapshot", upto=batch_id)
+
+    return write
 
 
 def arrived_once(rows: DataFrame, key: str, arrival: str, delay: str) -> DataFrame:
@@ -85,11 +130,11 @@ def arrived_once(rows: DataFrame, key: str, arrival: str, delay: str) -> DataFra
 
 
 def _start(
-    result: DataFrame, location: str, checkpoint: str, output_mode: str
+    result: DataFrame, location: str, checkpoint: str, output_mode: str, combine: Combine
 ) -> StreamingQuery:
     return (
         result.writeStream.outputMode(output_mode)
-        .foreachBatch(batch_sink(location))
+        .foreachBatch(result_sink(location, combine))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -117,11 +162,11 @@ def monthly_revenue_stream(
             F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
         )
     )
-    return _start(monthly, location, checkpoint, "update")
+    return _start(monthly, location, checkpoint, "update", latest(["month"]))
 
 
 def read_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
-    return latest_per_key(spark, location, ["month"])
+    return read_result(spark, location, latest(["month"]))
 
 
 # Audit record counts per table and operation.
@@ -140,11 +185,11 @@ def audit_counts_stream(
     counts = once.groupBy(F.lower("table_name").alias("table_name"), "operation").agg(
         F.count(F.lit(1)).alias("records"), F.max("timestamp").alias("last_at")
     )
-    return _start(counts, location, checkpoint, "update")
+    return _start(counts, location, checkpoint, "update", latest(["table_name", "operation"]))
 
 
 def read_audit_counts(spark: SparkSession, location: str) -> DataFrame:
-    return latest_per_key(spark, location, ["table_name", "operation"])
+    return read_result(spark, location, latest(["table_name", "operation"]))
 
 
 # Statement latency from the query log.
@@ -163,12 +208,12 @@ def statement_latency_stream(
             F.max("exec_ms").alias("max_ms"),
         )
     )
-    return _start(per_query, location, checkpoint, "update")
+    return _start(per_query, location, checkpoint, "update", latest(["query"]))
 
 
 def read_statement_latency(spark: SparkSession, location: str) -> DataFrame:
-    latest = latest_per_key(spark, location, ["query"])
-    return latest.select(
+    newest = read_result(spark, location, latest(["query"]))
+    return newest.select(
         "query",
         "calls",
         "total_ms",
@@ -235,7 +280,7 @@ def dead_row_ratio_stream(
         per_table = batch.groupBy("table_name").agg(
             F.sum("live_delta").alias("live_delta"), F.sum("writes_delta").alias("writes_delta")
         )
-        batch_sink(location)(per_table, batch_id)
+        result_sink(location, summed(["table_name"]))(per_table, batch_id)
 
     return (
         deltas.writeStream.outputMode("append")
@@ -247,9 +292,10 @@ def dead_row_ratio_stream(
 
 
 def read_dead_row_ratio(spark: SparkSession, location: str) -> DataFrame:
-    totals = _batches(spark, location).groupBy("table_name").agg(
-        F.sum("live_delta").cast("bigint").alias("live_tuples"),
-        F.sum("writes_delta").alias("_writes"),
+    totals = read_result(spark, location, summed(["table_name"])).select(
+        "table_name",
+        F.col("live_delta").cast("bigint").alias("live_tuples"),
+        F.col("writes_delta").alias("_writes"),
     )
     return totals.select(
         "table_name",
@@ -302,12 +348,12 @@ def order_totals_stream(items: DataFrame, location: str, checkpoint: str) -> Str
     totals = items.groupBy("order_id").applyInPandasWithState(
         _order_totals, _ORDER_TOTALS, _ORDER_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    return _start(totals, location, checkpoint, "update")
+    return _start(totals, location, checkpoint, "update", latest(["order_id"]))
 
 
 def read_order_totals(spark: SparkSession, location: str) -> DataFrame:
-    latest = latest_per_key(spark, location, ["order_id"])
-    return latest.select(
+    newest = read_result(spark, location, latest(["order_id"]))
+    return newest.select(
         "order_id",
         "line_count",
         round_money(F.col("raw_total").cast("decimal(38,6)")).cast("decimal(38,2)").alias(

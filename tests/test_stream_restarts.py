@@ -7,6 +7,7 @@ import uuid
 
 from cartwheel.schema import TABLES
 from cartwheel.session import shared_dir
+from cartwheel.sources import storage
 from cartwheel.sources.tables import read_table
 from cartwheel.streaming import jobs as streams
 from cartwheel.streaming import replay
@@ -33,11 +34,35 @@ def test_restart_without_new_rows_changes_nothing(spark):
 
 def test_replayed_batch_replaces_its_output(spark):
     location = f"{shared_dir(spark)}/test-sink-{uuid.uuid4().hex[:8]}"
-    sink = streams.batch_sink(location)
+    combine = streams.latest(["k"])
+    sink = streams.result_sink(location, combine, compact_every=100)
     batch = spark.createDataFrame([(1, 5), (2, 7)], "k long, v long")
     sink(batch, 0)
     sink(batch, 0)
     sink(spark.createDataFrame([(1, 6)], "k long, v long"), 1)
-    latest = {r.k: r.v for r in streams.latest_per_key(spark, location, ["k"]).collect()}
+    latest = {r.k: r.v for r in streams.read_result(spark, location, combine).collect()}
     assert latest == {1: 6, 2: 7}
-    assert spark.read.parquet(location).count() == 3
+    assert spark.read.parquet(f"{location}/batches").count() == 3
+
+
+def test_compaction_keeps_results_and_bounds_reads(spark):
+    location = f"{shared_dir(spark)}/test-compact-{uuid.uuid4().hex[:8]}"
+    latest = streams.latest(["k"])
+    totals = streams.summed(["k"])
+    sink = streams.result_sink(location, latest, compact_every=3)
+    sums = streams.result_sink(location + "-sums", totals, compact_every=3)
+    expected_latest, expected_sums = {}, {}
+    for batch_id in range(8):
+        rows = [(k, batch_id * 10 + k) for k in range(batch_id % 4 + 1)]
+        df = spark.createDataFrame(rows, "k long, v long")
+        sink(df, batch_id)
+        sums(df, batch_id)
+        for k, v in rows:
+            expected_latest[k] = v
+            expected_sums[k] = expected_sums.get(k, 0) + v
+    got = {r.k: r.v for r in streams.read_result(spark, location, latest).collect()}
+    assert got == expected_latest
+    got_sums = {r.k: r.v for r in streams.read_result(spark, location + "-sums", totals).collect()}
+    assert got_sums == expected_sums
+    commit = storage.current_commit(spark, f"{location}/snapshot")
+    assert commit["upto"] == 5
