@@ -479,3 +479,18 @@ def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Top ``k`` products per customer from implicit-feedback ALS on units bought."""
     return models.product_recommendations(*_t(spark, root, "shop_orders", "order_items", "products"))
+
+
+# Further analyses.
+
+
+def overdue_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat buyers overdue for their next order: time since their last order is more
+    than twice their mean gap between orders."""
+    return analytics.overdue_customers(*_t(spark, root, "shop_orders"))
+
+
+def statement_latency_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Statements whose weekly mean execution time jumped above 1.5 times their
+    previous active week's mean."""
+    return operations.statement_latency_regressions(*_t(spark, root, "query_log"))

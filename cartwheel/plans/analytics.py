@@ -731,3 +731,53 @@ SELECT date_trunc('month', order_date)::TIMESTAMP AS month, count(*)::BIGINT AS
        min(total_amount) AS min_order, max(total_amount) AS max_order
 FROM o WHERE status = 'completed' GROUP BY 1
 """
+
+
+def overdue_customers(
+    orders: DataFrame, factor: float = 2.0, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Repeat buyers whose time since their last order exceeds ``factor``
+    times their mean gap between orders.
+
+    Uses dated orders of any status. The mean gap is (latest - earliest) /
+    (orders - 1) in days, so it comes from one grouped pass; customers whose
+    orders all share one instant (mean gap 0) are left out.
+    """
+    dated = orders_once(
+        orders.where(F.col("order_date").isNotNull()).select("order_id", "customer_id", "order_date")
+    )
+    per_customer = dated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("dated_orders"),
+        F.min("order_date").alias("_first"),
+        F.max("order_date").alias("last_order"),
+    )
+    day = F.lit(float(_MICROS_PER_DAY))
+    mean_gap = _micros_between(F.col("_first"), F.col("last_order")) / day / (
+        F.col("dated_orders") - 1
+    )
+    since = _micros_between(F.col("last_order"), ts_literal(as_of)) / day
+    return (
+        per_customer.where(F.col("dated_orders") >= 2)
+        .select(
+            "customer_id",
+            F.col("dated_orders").cast("bigint"),
+            "last_order",
+            mean_gap.alias("mean_gap_days"),
+            since.alias("days_since_last"),
+        )
+        .where((F.col("mean_gap_days") > 0) & (F.col("days_since_last") > F.lit(factor) * F.col("mean_gap_days")))
+        .withColumn("overdue_ratio", F.col("days_since_last") / F.col("mean_gap_days"))
+    )
+
+
+OVERDUE_CUSTOMERS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_date FROM shop_orders WHERE order_date IS NOT NULL),
+c AS (SELECT customer_id, count(*) AS n, min(order_date) AS first_order, max(order_date) AS last_order
+      FROM o GROUP BY customer_id HAVING count(*) >= 2),
+g AS (SELECT customer_id, n::BIGINT AS dated_orders, last_order,
+             date_diff('microsecond', first_order, last_order) / 86400000000.0 / (n - 1) AS mean_gap_days,
+             date_diff('microsecond', last_order, TIMESTAMP '2025-01-01 00:00:00') / 86400000000.0 AS days_since_last
+      FROM c)
+SELECT *, days_since_last / mean_gap_days AS overdue_ratio FROM g
+WHERE mean_gap_days > 0 AND days_since_last > 2.0 * mean_gap_days
+"""

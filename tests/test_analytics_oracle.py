@@ -31,6 +31,7 @@ CASES = [
     (jobs.line_price_deviation, analytics.LINE_PRICE_DEVIATION_SQL),
     (jobs.order_size_distribution, analytics.ORDER_SIZE_DISTRIBUTION_SQL),
     (jobs.products_without_recent_sales, analytics.PRODUCTS_WITHOUT_RECENT_SALES_SQL),
+    (jobs.overdue_customers, analytics.OVERDUE_CUSTOMERS_SQL),
 ]
 
 
