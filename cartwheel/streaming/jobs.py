@@ -2,10 +2,11 @@
 
 Every job reads a stream of table rows, keeps its running state in Spark's
 state store under a checkpoint folder, and writes each micro-batch through
-``foreachBatch`` into a result table. Each batch's rows land in their own
-``_batch=<id>`` partition, written with overwrite, so a batch that is
-re-run after a failure replaces its own output instead of adding to it; with
-the checkpoint this gives exactly-once results across stops and restarts.
+``foreachBatch`` into a result table. Each batch's rows land in a new
+folder of their own and count only once a commit record names that folder;
+a batch that Spark re-runs after a failure finds its commit and adds
+nothing, so with the checkpoint every batch is stored exactly once across
+stops and restarts, and nothing is ever deleted.
 Every ``compact_every`` batches the sink folds the previous snapshot and the
 newer batches into a new snapshot version, so reading the result touches
 one snapshot plus at most ``compact_every`` batches however long the stream
@@ -20,6 +21,7 @@ already seen.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 
@@ -73,26 +75,43 @@ def summed(keys: list[str]) -> Combine:
     return combine
 
 
-def _batches(spark: SparkSession, location: str) -> DataFrame | None:
+_COMMITS = "batch long, attempt string"
+
+
+def _commits(spark: SparkSession, location: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{location}/batches")
+        return spark.read.schema(_COMMITS).json(f"{location}/_batch_commits")
     except AnalysisException:
         return None
 
 
+def _batches(spark: SparkSession, location: str, after: int) -> DataFrame | None:
+    """Committed rows of the batches after ``after``, with their batch id."""
+    commits = _commits(spark, location)
+    if commits is None:
+        return None
+    # At most one compaction interval of batches follows the last snapshot,
+    # so the committed list to broadcast is small.
+    committed = commits.where(F.col("batch") > after).select(
+        F.col("batch").alias(_BATCH), F.col("attempt").alias("_attempt")
+    )
+    rows = spark.read.parquet(f"{location}/batches")
+    return rows.withColumn(_BATCH, F.col(_BATCH).cast("long")).join(
+        F.broadcast(committed), [_BATCH, "_attempt"], "left_semi"
+    ).drop("_attempt")
+
+
 def read_result(spark: SparkSession, location: str, combine: Combine) -> DataFrame | None:
     """The current result: the newest snapshot and the batches after it, combined."""
     commit = storage.current_commit(spark, f"{location}/snapshot")
-    batches = _batches(spark, location)
+    after = -1 if commit is None else commit["upto"]
     parts = []
     if commit is not None:
         snapshot = spark.read.parquet(f"{location}/snapshot/v={commit['version']}")
-        parts.append(snapshot.withColumn(_BATCH, F.lit(commit["upto"]).cast("long")))
+        parts.append(snapshot.withColumn(_BATCH, F.lit(after).cast("long")))
+    batches = _batches(spark, location, after)
     if batches is not None:
-        after = -1 if commit is None else commit["upto"]
-        parts.append(
-            batches.where(F.col(_BATCH) > after).withColumn(_BATCH, F.col(_BATCH).cast("long"))
-        )
+        parts.append(batches)
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -102,15 +121,26 @@ def read_result(spark: SparkSession, location: str, combine: Combine) -> DataFra
 def result_sink(
     location: str, combine: Combine, compact_every: int = 20
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer storing each batch under its own batch id and
-    compacting every ``compact_every`` batches."""
+    """A ``foreachBatch`` writer storing each batch once and compacting every
+    ``compact_every`` batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{location}/batches/{_BATCH}={batch_id}")
+        spark = batch.sparkSession
+        commits = _commits(spark, location)
+        done = commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty()
+        if not done:
+            attempt = f"a{uuid.uuid4().hex}"
+            batch.write.mode("errorifexists").parquet(
+                f"{location}/batches/{_BATCH}={batch_id}/_attempt={attempt}"
+            )
+            spark.createDataFrame([(batch_id, attempt)], _COMMITS).coalesce(1).write.mode(
+                "append"
+            ).json(f"{location}/_batch_commits")
         if (batch_id + 1) % compact_every == 0:
-            spark = batch.sparkSession
-            merged = read_result(spark, location, combine)
-            storage.replace_table(merged, f"{location}/snapshot", upto=batch_id)
+            snapshot = storage.current_commit(spark, f"{location}/snapshot")
+            if snapshot is None or snapshot["upto"] < batch_id:
+                merged = read_result(spark, location, combine)
+                storage.replace_table(merged, f"{location}/snapshot", upto=batch_id)
 
     return write
 

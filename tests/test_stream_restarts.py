@@ -32,7 +32,7 @@ def test_restart_without_new_rows_changes_nothing(spark):
     assert total == orders.where("order_date IS NOT NULL").select("order_id").distinct().count()
 
 
-def test_replayed_batch_replaces_its_output(spark):
+def test_replayed_batch_is_stored_once(spark):
     location = f"{shared_dir(spark)}/test-sink-{uuid.uuid4().hex[:8]}"
     combine = streams.latest(["k"])
     sink = streams.result_sink(location, combine, compact_every=100)
@@ -43,6 +43,7 @@ def test_replayed_batch_replaces_its_output(spark):
     latest = {r.k: r.v for r in streams.read_result(spark, location, combine).collect()}
     assert latest == {1: 6, 2: 7}
     assert spark.read.parquet(f"{location}/batches").count() == 3
+    assert spark.read.json(f"{location}/_batch_commits").count() == 2
 
 
 def test_compaction_keeps_results_and_bounds_reads(spark):
