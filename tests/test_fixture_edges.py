@@ -28,6 +28,7 @@ def m(text):
 
 @pytest.fixture(scope="module")
 def shop(spark):
+    # Made-up customers, products, orders and lines for the test.
     customers = spark.createDataFrame(
         [
             (1, "Ada", "ada@example.com", None, None, None, None, None, None, T0, None),

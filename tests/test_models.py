@@ -94,3 +94,22 @@ def test_segments_and_jobs_cover_every_customer(spark):
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= {0, 1, 2, 3}
     scored = jobs.cancellation_risk_model(spark, root)
     assert scored.where((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1)).count() == 0
+
+
+def test_segments_separate_planted_groups(spark):
+    # Made-up history for the test: frequent big spenders who ordered lately,
+    # and one-off small buyers who ordered long ago.
+    rows = []
+    oid = 0
+    for c in range(60):
+        loyal = c % 2 == 0
+        for j in range(12 if loyal else 1):
+            oid += 1
+            day = 700 + j * 2 if loyal else 10 + c
+            rows.append(_order(oid, c, day, "completed", 800 if loyal else 15))
+    segments = models.customer_segments(_orders(spark, rows), k=2).collect()
+    by_group = {}
+    for r in segments:
+        by_group.setdefault(r.customer_id % 2 == 0, set()).add(r.segment)
+    assert len(by_group[True]) == 1 and len(by_group[False]) == 1
+    assert by_group[True] != by_group[False]
