@@ -18,13 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-_MICROS_PER_HOUR = 3_600_000_000
-
-
-def _micros(ts: Column) -> Column:
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
+from cartwheel.functions.expressions import epoch_micros, hour_bucket
 
 
 def count_earlier(
@@ -49,8 +43,8 @@ def count_earlier(
     all rows is spread over as many tasks as it has hours.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    micros = _micros(F.col(ts))
-    dated = df.withColumn("_hour", F.floor(micros / F.lit(_MICROS_PER_HOUR)))
+    micros = epoch_micros(F.col(ts))
+    dated = df.withColumn("_hour", hour_bucket(F.col(ts)))
     amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
     per_hour = (
         dated.where(F.col(ts).isNotNull())
