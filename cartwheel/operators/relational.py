@@ -4,7 +4,7 @@ A single customer, product or table may hold a large share of all rows, so
 none of these operators sends every row of one key to one task:
 
 * ``count_earlier`` counts a key's rows with a strictly earlier timestamp
-  through per-hour totals, so the per-key window only sees one row per hour.
+  inside sorted key ranges and carries each key's totals across ranges.
 * ``top_k_per_group`` ranks inside salted sub-groups first and then ranks the
   few survivors of each group.
 * ``consecutive_ids`` numbers rows through range partitioning and per-partition
@@ -18,7 +18,49 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import epoch_micros, hour_bucket
+from cartwheel.session import run_dir
+
+
+
+def _range_tagged(
+    units: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int
+) -> DataFrame:
+    """Range partition ``units`` by ``keys`` then ``order``, tag each row's
+    range with ``_part`` and store the result once.
+
+    The range bounds come from a sample of the sort keys, so a key with a large
+    share of all rows is cut into several contiguous ranges. The tagged rows
+    are written to a new folder below the shared checkpoint folder and read
+    back, so every later use sees the same ranges (a second range exchange
+    could sample different bounds) and the input is computed only once.
+    """
+    sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    tagged = units.repartitionByRange(partitions, *sort).withColumn("_part", F.spark_partition_id())
+    location = run_dir(units.sparkSession, "ranges")
+    tagged.write.parquet(location)
+    return units.sparkSession.read.parquet(location)
+
+
+def _boundary_keys(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first and last key of every range, as ``_bpart`` and ``_bkey0..``:
+    at most two rows per range.
+
+    Only these keys can continue from one range into the next, because the
+    ranges are contiguous in key order.
+    """
+    key = F.struct(*[F.col(k).alias(f"_bkey{i}") for i, k in enumerate(keys)])
+    bounds = tagged.groupBy("_part").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+    ends = bounds.select(F.col("_part").alias("_bpart"), F.explode(F.array("_lo", "_hi")).alias("_b"))
+    return ends.select("_bpart", "_b.*").distinct()
+
+
+def _key_match(keys: Sequence[str], prefix: str) -> Column:
+    """Null-safe equality of ``keys`` with their ``prefix``-numbered copies."""
+    cond = None
+    for i, k in enumerate(keys):
+        term = F.col(k).eqNullSafe(F.col(f"{prefix}{i}"))
+        cond = term if cond is None else cond & term
+    return cond
 
 
 def count_earlier(
@@ -28,58 +70,87 @@ def count_earlier(
     out: str = "previous",
     tiebreak: str | None = None,
     weight: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``: rows of the same ``key`` that come strictly earlier.
 
     Without ``tiebreak``, rows at the same instant do not count each other;
     with it, rows at the same instant are ordered by ``tiebreak`` (which must
-    be unique), so ``out + 1`` numbers the key's rows from 1. With ``weight``,
-    the earlier rows' weights are summed instead of counted. A null ``ts`` is
-    never earlier than anything and its own row gets 0.
-
-    The work is split by hour: a per-key window runs over one row per hour
-    that has rows (the totals of the hours before), and a per-(key, hour)
-    window places each row within its hour, so a key with a large share of
-    all rows is spread over as many tasks as it has hours.
+    be unique within a key and instant), so ``out + 1`` numbers the key's rows
+    from 1. With ``weight``, the earlier rows' weights are summed instead of
+    counted. A null ``ts`` is never earlier than anything and its own row gets
+    0. A null key part forms a group of its own, as in a window partition.
+
+    No key, hour or instant is handled by one task. Without ``tiebreak`` the
+    rows of one (key, instant) are first collapsed into one weighted row (a
+    map-side combined aggregate), so every sort key is unique. The rows are
+    then range partitioned by (key, time), which cuts a heavy key into several
+    ranges; a window over (key, range) sums the earlier rows inside each range,
+    and the totals of the key in earlier ranges are added from a table of
+    range-boundary keys, which has at most two rows per range and is
+    broadcast. Without ``tiebreak`` the counts are joined back to the rows on
+    (key, instant); adaptive execution splits a heavy instant on that join.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    micros = epoch_micros(F.col(ts))
-    dated = df.withColumn("_hour", hour_bucket(F.col(ts)))
-    amount = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
-    per_hour = (
-        dated.where(F.col(ts).isNotNull())
-        .groupBy(*keys, "_hour")
-        .agg(F.sum(amount).alias("_hour_total"))
-    )
-    before_hour = per_hour.select(
-        *keys,
-        "_hour",
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    amount = F.lit(1).cast("bigint") if weight is None else F.coalesce(F.col(weight), F.lit(0))
+    amount = F.when(F.col(ts).isNotNull(), amount).otherwise(F.lit(0))
+    if tiebreak is None:
+        units = df.groupBy(*keys, ts).agg(F.sum(amount).alias("_amount"))
+        order = [F.col(ts).asc_nulls_last()]
+    else:
+        units = df.withColumn("_amount", amount)
+        order = [F.col(ts).asc_nulls_last(), F.col(tiebreak).asc_nulls_last()]
+    tagged = _range_tagged(units, keys, order, partitions)
+    in_range = Window.partitionBy(*keys, "_part").orderBy(*order)
+    ranked = tagged.withColumn(
+        "_within",
         F.coalesce(
-            F.sum("_hour_total").over(
-                Window.partitionBy(*keys)
-                .orderBy("_hour")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_before_hour"),
+            F.sum("_amount").over(in_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
     )
-    in_hour = Window.partitionBy(*keys, "_hour")
-    if weight is None:
-        order = [F.col(ts)] if tiebreak is None else [F.col(ts), F.col(tiebreak)]
-        within_hour = F.rank().over(in_hour.orderBy(*order)) - 1
-    else:
-        strictly_before = in_hour.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-        within_hour = F.coalesce(F.sum(amount).over(strictly_before), F.lit(0))
-    ranked = dated.withColumn("_within_hour", within_hour)
-    return (
-        ranked.join(before_hour, [*keys, "_hour"], "left")
-        .withColumn(
-            out,
-            F.when(F.col(ts).isNull(), F.lit(0).cast("bigint")).otherwise(
-                (F.col("_before_hour") + F.col("_within_hour")).cast("bigint")
-            ),
+    ends = _boundary_keys(tagged, keys)
+    range_totals = (
+        tagged.join(
+            F.broadcast(ends),
+            _key_match(keys, "_bkey") & (F.col("_part") == F.col("_bpart")),
+            "left_semi",
         )
-        .drop("_hour", "_before_hour", "_within_hour")
+        .groupBy(*keys, "_part")
+        .agg(F.sum("_amount").alias("_range_total"))
+    )
+    offsets = range_totals.select(
+        *[F.col(k).alias(f"_okey{i}") for i, k in enumerate(keys)],
+        F.col("_part").alias("_opart"),
+        F.sum("_range_total")
+        .over(
+            Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        )
+        .alias("_offset"),
+    ).where(F.col("_offset").isNotNull())
+    counted = ranked.join(
+        F.broadcast(offsets),
+        _key_match(keys, "_okey") & (F.col("_part") == F.col("_opart")),
+        "left",
+    ).select(
+        *ranked.columns,
+        (F.col("_within") + F.coalesce(F.col("_offset"), F.lit(0))).alias("_prior"),
+    )
+    counts = F.when(F.col(ts).isNull(), F.lit(0)).otherwise(F.col("_prior")).cast("bigint")
+    if tiebreak is not None:
+        return counted.withColumn(out, counts).drop("_amount", "_part", "_within", "_prior")
+    found = counted.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+        F.col(ts).alias("_ts"),
+        "_prior",
+    ).where(F.col("_ts").isNotNull())
+    on = F.col(ts) == found["_ts"]
+    for i, k in enumerate(keys):
+        on = on & df[k].eqNullSafe(found[f"_key{i}"])
+    return df.join(found, on, "left").select(
+        *[df[c] for c in df.columns],
+        F.coalesce(found["_prior"], F.lit(0)).cast("bigint").alias(out),
     )
 
 

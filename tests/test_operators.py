@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.relational import count_below, top_k_per_group
+from cartwheel.operators.relational import count_below, count_earlier, top_k_per_group
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 8])
@@ -39,3 +39,52 @@ def test_top_k_per_group_matches_sorting(spark):
         ids = sorted((-v, i) for i, h, v in rows if h == g)[:4]
         expected += [(g or "", n + 1, i) for n, (_, i) in enumerate(ids)]
     assert result == sorted(expected)
+
+
+def _earlier_rows(spark):
+    # Made-up rows for the test: key "hot" holds most rows, many of them at one
+    # instant; some keys and times are null; ids are unique.
+    rng = random.Random(11)
+    rows = []
+    for i in range(700):
+        if i % 3:
+            k, t = "hot", rng.choice([5, 5, 5, *range(40)])
+        else:
+            k, t = rng.choice(["a", "b", None]), rng.randint(0, 12)
+        if i % 17 == 0:
+            t = None
+        w = None if i % 11 == 0 else float(rng.randint(0, 4))
+        rows.append((i, k, t, w))
+    df = spark.createDataFrame(rows, "id long, k string, t long, w double").withColumn(
+        "ts", F.timestamp_seconds("t").cast("timestamp_ntz")
+    )
+    return rows, df
+
+
+@pytest.mark.parametrize("partitions", [1, 6, 23])
+def test_count_earlier_matches_brute_force(spark, partitions):
+    rows, df = _earlier_rows(spark)
+    plain = {r.id: r.n for r in count_earlier(df, "k", "ts", "n", partitions=partitions).collect()}
+    weighted = {
+        r.id: r.n for r in count_earlier(df, "k", "ts", "n", weight="w", partitions=partitions).collect()
+    }
+    numbered = {
+        r.id: r.n
+        for r in count_earlier(df, ["k"], "ts", "n", tiebreak="id", partitions=partitions).collect()
+    }
+    assert len(plain) == len(weighted) == len(numbered) == len(rows)
+    for i, k, t, _ in rows:
+        same = [(j, u, w) for j, h, u, w in rows if h == k and u is not None]
+        if t is None:
+            assert plain[i] == weighted[i] == numbered[i] == 0
+            continue
+        assert plain[i] == sum(u < t for _, u, _ in same)
+        assert weighted[i] == sum(w or 0 for _, u, w in same if u < t)
+        assert numbered[i] == sum((u, j) < (t, i) for j, u, _ in same)
+
+
+def test_count_earlier_reads_stored_ranges_without_pair_joins(spark):
+    _, df = _earlier_rows(spark)
+    plan = count_earlier(df, "k", "ts", "n", tiebreak="id", partitions=6)._jdf.queryExecution().executedPlan().toString()
+    assert "/cartwheel/ranges-" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
