@@ -54,16 +54,6 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
 
 
-def hour_bucket(ts: Column) -> Column:
-    """Number of the clock hour holding ``ts``, counted from 1970; orders like ``ts``.
-
-    Per-key work that must follow time order (earlier-row counts, gaps,
-    sessions) is split into these buckets, so one busy key spreads over as
-    many tasks as it has active hours.
-    """
-    return F.floor(epoch_micros(ts) / F.lit(3_600_000_000))
-
-
 def whole_years(start: Column, end: Column) -> Column:
     """Completed calendar years from ``start`` to ``end``."""
     return F.timestamp_diff("YEAR", start, end)

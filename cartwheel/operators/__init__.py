@@ -4,7 +4,8 @@ from cartwheel.operators.relational import (
     consecutive_ids,
     count_below,
     count_earlier,
+    split_into_ranges,
     top_k_per_group,
 )
 
-__all__ = ["consecutive_ids", "count_below", "count_earlier", "top_k_per_group"]
+__all__ = ["consecutive_ids", "count_below", "count_earlier", "split_into_ranges", "top_k_per_group"]

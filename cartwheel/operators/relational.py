@@ -3,8 +3,10 @@
 A single customer, product or table may hold a large share of all rows, so
 none of these operators sends every row of one key to one task:
 
+* ``split_into_ranges`` cuts rows into stored, sorted (key, order) ranges, so
+  per-key ordered work runs per (key, range) and carries across ranges.
 * ``count_earlier`` counts a key's rows with a strictly earlier timestamp
-  inside sorted key ranges and carries each key's totals across ranges.
+  inside those ranges and carries each key's totals across ranges.
 * ``top_k_per_group`` ranks inside salted sub-groups first and then ranks the
   few survivors of each group.
 * ``consecutive_ids`` numbers rows through range partitioning and per-partition
@@ -22,23 +24,32 @@ from cartwheel.session import run_dir
 
 
 
-def _range_tagged(
-    units: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int
+def split_into_ranges(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Range partition ``units`` by ``keys`` then ``order``, tag each row's
-    range with ``_part`` and store the result once.
+    """Range partition ``df`` by ``keys`` then ``order``, tag each row's range
+    with ``_part`` and store the result once.
 
-    The range bounds come from a sample of the sort keys, so a key with a large
-    share of all rows is cut into several contiguous ranges. The tagged rows
-    are written to a new folder below the shared checkpoint folder and read
-    back, so every later use sees the same ranges (a second range exchange
-    could sample different bounds) and the input is computed only once.
+    Ranges are contiguous in (key, order) and numbered in that order, so a
+    key's rows in range ``p`` all come before its rows in range ``p + 1``.
+    The bounds come from a sample of the sort keys, so a key with a large
+    share of all rows is cut into several ranges; per-key work can run per
+    (key, range) and carry results across a key's ranges, of which there are
+    at most ``partitions``. The tagged rows are written to a new folder below
+    the shared checkpoint folder and read back, so every later use sees the
+    same ranges (a second range exchange could sample different bounds) and
+    the input is computed only once.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    tagged = units.repartitionByRange(partitions, *sort).withColumn("_part", F.spark_partition_id())
-    location = run_dir(units.sparkSession, "ranges")
+    tagged = df.repartitionByRange(partitions, *sort).withColumn("_part", F.spark_partition_id())
+    location = run_dir(df.sparkSession, "ranges")
     tagged.write.parquet(location)
-    return units.sparkSession.read.parquet(location)
+    return df.sparkSession.read.parquet(location)
 
 
 def _boundary_keys(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,7 +113,7 @@ def count_earlier(
     else:
         units = df.withColumn("_amount", amount)
         order = [F.col(ts).asc_nulls_last(), F.col(tiebreak).asc_nulls_last()]
-    tagged = _range_tagged(units, keys, order, partitions)
+    tagged = split_into_ranges(units, keys, order, partitions)
     in_range = Window.partitionBy(*keys, "_part").orderBy(*order)
     ranked = tagged.withColumn(
         "_within",

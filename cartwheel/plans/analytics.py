@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import (
     DEFAULT_AS_OF,
     gross_value,
-    hour_bucket,
     line_value,
     mean_of,
     month_start,
@@ -22,7 +21,7 @@ from cartwheel.functions.expressions import (
     round_money,
     ts_literal,
 )
-from cartwheel.operators.relational import count_below, top_k_per_group
+from cartwheel.operators.relational import count_below, split_into_ranges, top_k_per_group
 from cartwheel.sources.tables import orders_once
 
 _DEDUP_ORDERS = "WITH o AS (SELECT DISTINCT * FROM shop_orders)\n"
@@ -307,29 +306,36 @@ GROUP BY c.cohort_month, date_diff('month', c.cohort_month, a.month), s.cohort_s
 def repeat_purchase_gaps(orders: DataFrame) -> DataFrame:
     """Shortest, longest and mean gap in days between a customer's consecutive orders.
 
-    Gaps are found inside each (customer, hour) and between the last order
-    of one active hour and the first of the next, so no task ever holds all
-    orders of one customer: the per-customer window sees one row per hour.
+    Orders are cut into sorted (customer, date) ranges; gaps are found inside
+    each (customer, range) and between the last order of one range and the
+    first of the next, so no task holds all orders of one customer, hour or
+    instant: the per-customer window sees one row per range.
     """
-    dated = orders_once(
-        orders.where(F.col("order_date").isNotNull()).select("order_id", "customer_id", "order_date")
-    ).withColumn("_hour", hour_bucket(F.col("order_date")))
-    in_hour = Window.partitionBy("customer_id", "_hour").orderBy("order_date")
+    dated = split_into_ranges(
+        orders_once(
+            orders.where(F.col("order_date").isNotNull()).select(
+                "order_id", "customer_id", "order_date"
+            )
+        ),
+        ["customer_id"],
+        [F.col("order_date"), F.col("order_id")],
+    )
+    in_range = Window.partitionBy("customer_id", "_part").orderBy("order_date", "order_id")
     inner = dated.withColumn(
-        "_gap", _micros_between(F.lag("order_date").over(in_hour), F.col("order_date"))
+        "_gap", _micros_between(F.lag("order_date").over(in_range), F.col("order_date"))
     )
-    per_hour = inner.groupBy("customer_id", "_hour").agg(
+    per_range = inner.groupBy("customer_id", "_part").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("order_date").alias("_first"),
         F.max("order_date").alias("_last"),
         F.min("_gap").alias("_min_gap"),
         F.max("_gap").alias("_max_gap"),
     )
-    across = Window.partitionBy("customer_id").orderBy("_hour")
-    per_hour = per_hour.withColumn(
+    across = Window.partitionBy("customer_id").orderBy("_part")
+    per_range = per_range.withColumn(
         "_cross_gap", _micros_between(F.lag("_last").over(across), F.col("_first"))
     )
-    per_customer = per_hour.groupBy("customer_id").agg(
+    per_customer = per_range.groupBy("customer_id").agg(
         F.sum("_n").alias("dated_orders"),
         F.least(F.min("_min_gap"), F.min("_cross_gap")).alias("_min"),
         F.greatest(F.max("_max_gap"), F.max("_cross_gap")).alias("_max"),

@@ -53,3 +53,30 @@ def test_gaps_across_hours_and_same_instant(spark):
     assert got.min_gap_days == 0.0
     assert abs(got.max_gap_days - 1330 / 1440) < 1e-12
     assert abs(got.mean_gap_days - 1500 / 1440 / 4) < 1e-12
+
+
+def test_sessions_of_a_busy_user_match_brute_force(spark):
+    # Made-up calls for the test: user "busy" holds most calls, many at one instant.
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for call in range(400):
+        user = "busy" if call % 4 else rng.choice(["x", "y"])
+        minute = 200 if call % 9 == 0 else rng.choice([*range(0, 120, 7), *range(400, 460, 40)])
+        rows.append((call, "select 1", user, T + dt.timedelta(minutes=minute), 1.0, 1))
+    got = sorted(
+        (r.user_name, r.session_start, r.calls)
+        for r in user_query_sessions(spark.createDataFrame(rows, QUERY_LOG)).collect()
+    )
+    expected = []
+    for user in sorted({r[2] for r in rows}):
+        times = sorted(r[3] for r in rows if r[2] == user)
+        start, count, prev = times[0], 0, times[0]
+        for t in times:
+            if t - prev > dt.timedelta(minutes=30):
+                expected.append((user, start, count))
+                start, count = t, 0
+            count, prev = count + 1, t
+        expected.append((user, start, count))
+    assert got == sorted(expected)
