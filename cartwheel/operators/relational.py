@@ -261,6 +261,10 @@ def count_below(
     ``total_col``, the group's number of non-null rows is added as well.
     Null values get a null count. ``buckets`` defaults to the session's
     shuffle partition count.
+
+    ``group_cols`` must name few groups (such as a handful of metrics): the
+    two broadcast tables hold one row per group and one row per (group,
+    bucket), so their size is bounded by groups times buckets, not by the data.
     """
     if buckets is None:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
