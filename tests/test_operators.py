@@ -88,3 +88,13 @@ def test_count_earlier_reads_stored_ranges_without_pair_joins(spark):
     plan = count_earlier(df, "k", "ts", "n", tiebreak="id", partitions=6)._jdf.queryExecution().executedPlan().toString()
     assert "/cartwheel/ranges-" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_count_earlier_on_empty_and_undated_rows(spark):
+    empty = spark.createDataFrame([], "id long, k string, ts timestamp_ntz")
+    assert count_earlier(empty, "k", "ts", "n").collect() == []
+    assert count_earlier(empty, "k", "ts", "n", tiebreak="id").collect() == []
+    undated = spark.createDataFrame([(1, "a", None), (2, "a", None)], "id long, k string, ts timestamp_ntz")
+    for tiebreak in (None, "id"):
+        got = sorted((r.id, r.n) for r in count_earlier(undated, "k", "ts", "n", tiebreak=tiebreak).collect())
+        assert got == [(1, 0), (2, 0)]
