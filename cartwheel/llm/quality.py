@@ -127,14 +127,15 @@ def thresholds(measured: DataFrame, prefix: str = "") -> DataFrame:
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(_sketch(k)).alias(_sketch(k)) for k in MARGINS)]
     packed = lambda t, name: _limits(t).withColumn(name, F.struct("n", *MARGINS)).drop("n", *MARGINS)
     language = packed(sources.groupBy("lang").agg(*merged), "of_language").withColumnRenamed("lang", "_lang")
-    overall = packed(sources.agg(*merged), "of_all")
+    everyone = F.col("n") > 0
+    overall = packed(sources.groupBy(everyone.alias("_any")).agg(*merged), "of_all")
     own = packed(sources, "own")
     choose = F.when(F.col("own.n") >= LEAST_GROUP, F.col("own")).when(
         F.col("of_language.n") >= LEAST_GROUP, F.col("of_language")
     )
     return (
         own.join(language, F.col("lang").eqNullSafe(F.col("_lang")))
-        .join(overall.withColumn("_any", F.lit(True)), (F.col("own.n") > 0) == F.col("_any"))
+        .join(overall, (F.col("own.n") > 0) == F.col("_any"))
         .select("lang", "source", choose.otherwise(F.col("of_all")).alias("limits"))
     )
 
