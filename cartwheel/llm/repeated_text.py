@@ -22,7 +22,7 @@ from cartwheel.llm.graph import store
 from cartwheel.llm.hashing import BYTE_VALUES, mix, prefix_hashes, slices, text_bytes
 from cartwheel.llm.suffix_array import suffix_array
 
-GRAM = 100
+GRAM = 48
 #: Bytes per suffix array.
 SHARD = 2 << 20
 SPANS = "array<struct<start: long, end: long>>"
@@ -183,13 +183,14 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
         [("anchor", pa.int64()), ("chunk", pa.binary()), ("digest", pa.binary()), ("offset", pa.int64()), ("copies", pa.int64())]
     )
     listed = store(texts.mapInArrow(list_anchors, "digest binary, anchors array<long>").where(F.size("anchors") > 0))
-    single = listed.select("digest", F.explode("anchors").alias("anchor"))
+    short = F.xxhash64("digest").alias("short")  # texts that share it only get each other's anchors, too
+    single = listed.select(short, F.explode("anchors").alias("anchor"))
     repeated = single.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = single.join(repeated, "anchor").groupBy("digest").agg(F.collect_set("anchor").alias("anchors"))
-    copies = listed.groupBy("digest").agg(F.count("*").alias("copies"))
+    wanted = single.join(repeated, "anchor").groupBy("short").agg(F.collect_set("anchor").alias("anchors"))
+    copies = listed.groupBy("digest").agg(F.count("*").alias("copies")).select("digest", "copies", short)
     bodies = store(
         _packed(texts)
-        .join(wanted.join(copies, "digest"), "digest")
+        .join(wanted.join(copies, "short"), "digest")
         .select("digest", "text", "anchors", "copies")
         .dropDuplicates(["digest"])
     )
