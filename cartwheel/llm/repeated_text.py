@@ -24,7 +24,7 @@ from cartwheel.llm.suffix_array import suffix_array
 
 GRAM = 48
 #: Bytes per suffix array.
-SHARD = 2 << 20
+SHARD = 1 << 20
 SPANS = "array<struct<start: long, end: long>>"
 
 
