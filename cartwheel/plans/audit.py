@@ -27,9 +27,15 @@ def image_object(text: Column) -> Column:
     object without repeated keys.
 
     Valid JSON is an object exactly when its first non-blank character is
-    ``{``, so the object test reads the text instead of the parsed value.
+    ``{``, so the object test reads the text instead of the parsed value. The
+    parser stops after the first value, so the text is parsed inside an array
+    and inside an object: whatever follows an image breaks one of them or
+    becomes a second element.
     """
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"image":'), text, F.lit("}")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(text.rlike(r"^\s*\{") & alone, F.try_variant_get(held, "$.image", "variant"))
 
 
 def with_images(audit: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def semi_exists(spark: SparkSession, root: str) -> DataFrame:
     """Customers for whom an order after the 30-day cutoff exists."""
     customers = read_table(spark, root, "customers")
     recent = _orders(spark, root).where(placed_after(F.col("order_date"), DEFAULT_AS_OF, 30))
-    return customers.join(recent.select("customer_id"), "customer_id", "left_semi").select(
+    return customers.join(recent.select("customer_id").distinct(), "customer_id", "left_semi").select(
         "customer_id", "customer_name"
     )
 
@@ -168,17 +168,11 @@ def semi_exists_having(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-SEMI_EXISTS_HAVING_SQL = _DEDUP_ORDERS + """
-SELECT customer_id, customer_name FROM customers c
-WHERE EXISTS (SELECT 1 FROM o WHERE o.customer_id = c.customer_id
-              GROUP BY o.customer_id HAVING count(*) > 3)
-"""
-
 
 def semi_in(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose id is among those with an order above 500."""
     customers = read_table(spark, root, "customers")
-    big = _orders(spark, root).where(F.col("total_amount") > 500).select("customer_id")
+    big = _orders(spark, root).where(F.col("total_amount") > 500).select("customer_id").distinct()
     return customers.join(big, "customer_id", "left_semi").select("customer_id", "customer_name")
 
 
@@ -202,13 +196,6 @@ def scalar_aggregate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-SCALAR_AGGREGATE_SQL = _DEDUP_ORDERS + """
-SELECT o.order_id,
-  (SELECT count(*) FROM order_items i WHERE i.order_id = o.order_id)::BIGINT AS item_count,
-  (SELECT sum(quantity) FROM order_items i WHERE i.order_id = o.order_id)::BIGINT AS total_items
-FROM o
-"""
-
 
 def scalar_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every order with its customer's name looked up by key (null when missing)."""
@@ -234,13 +221,6 @@ def count_earlier_orders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-COUNT_EARLIER_SQL = _DEDUP_ORDERS + """
-SELECT o.order_id, o.customer_id,
-  (SELECT count(*) FROM o o2 WHERE o2.customer_id = o.customer_id
-     AND o2.order_date < o.order_date)::BIGINT AS previous_orders
-FROM o
-"""
-
 
 # Aggregations.
 

@@ -23,7 +23,6 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Callable, Iterator
-from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cartwheel.functions.expressions import month_start, round_money
+from cartwheel.functions.expressions import line_value, month_start, round_money
 from cartwheel.plans.operations import dead_percentage
 from cartwheel.sources import storage
 
@@ -46,6 +45,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Combine = Callable[[DataFrame], DataFrame]
 
+#: For rows that arrive in id order: a copy comes at most a million ids late.
+ID_DELAY = "1 second"
+DAY_MICROS = 86_400_000_000
+
 
 def latest(keys: list[str]) -> Combine:
     """Combine stored rows by keeping each key's row of the newest batch.
@@ -148,10 +151,15 @@ def result_sink(
 def arrived_once(rows: DataFrame, key: str, arrival: str, delay: str) -> DataFrame:
     """Drop redelivered rows (equal ``key``) with a watermark on ``arrival``.
 
-    Watermarks need a zoned timestamp, so the arrival time is converted for
-    that purpose only; the conversion keeps the order, and copies share it.
+    Rows must arrive in the order of ``arrival``, at most ``delay`` late: a
+    later one is taken for a redelivery and dropped. Watermarks need a zoned
+    timestamp, so a time is converted for that purpose only, and a whole
+    number is read as microseconds; both keep the order, and copies share it.
     """
-    marked = rows.withColumn("_arrived", F.col(arrival).cast("timestamp"))
+    time = F.col(arrival)
+    if dict(rows.dtypes)[arrival] == "bigint":
+        time = F.timestamp_micros(time + DAY_MICROS)  # watermarks start at 1970, which must lie before the first id
+    marked = rows.withColumn("_arrived", time.cast("timestamp"))
     return (
         marked.withWatermark("_arrived", delay)
         .dropDuplicates([key, "_arrived"])
@@ -203,15 +211,14 @@ def read_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_counts_stream(
-    audit: DataFrame, location: str, checkpoint: str, arrival_delay: str = "45 days"
+    audit: DataFrame, location: str, checkpoint: str, arrival_delay: str = ID_DELAY
 ) -> StreamingQuery:
     """Keep audit record counts and the latest timestamp per table and operation.
 
     Records arrive in audit id order while their timestamps may run back by
-    up to a month, so the watermark trails the newest timestamp by more than
-    that; copies of a record share its timestamp and are dropped.
+    any time, so copies are recognised by a watermark on the id.
     """
-    once = arrived_once(audit, "audit_id", "timestamp", arrival_delay)
+    once = arrived_once(audit, "audit_id", "audit_id", arrival_delay)
     counts = once.groupBy(F.lower("table_name").alias("table_name"), "operation").agg(
         F.count(F.lit(1)).alias("records"), F.max("timestamp").alias("last_at")
     )
@@ -339,44 +346,19 @@ def read_dead_row_ratio(spark: SparkSession, location: str) -> DataFrame:
 
 # Per-order line totals, upserted as lines arrive.
 
-_ORDER_STATE = "max_line_id long, line_count long, total string"
-_ORDER_TOTALS = "order_id long, line_count long, raw_total string"
-
 
-def _order_totals(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add an order's new lines to its running count and exact total.
+def order_totals_stream(
+    items: DataFrame, location: str, checkpoint: str, arrival_delay: str = ID_DELAY
+) -> StreamingQuery:
+    """Upsert per-order line counts and exact, unrounded totals as order lines arrive.
 
-    Lines arrive in ascending line id, so a line whose id is not above the
-    largest id already counted for its order is a redelivery and is skipped.
-    Totals are summed as exact decimals and kept unrounded.
+    Lines arrive in ascending line id; each counts once however often it is
+    delivered. A line without a discount counts but adds nothing.
     """
-    if state.exists:
-        max_id, count, total = state.get
-        total = Decimal(total)
-    else:
-        max_id, count, total = None, 0, Decimal(0)
-    for lines in batches:
-        lines = lines.drop_duplicates("order_item_id").sort_values("order_item_id")
-        if max_id is not None:
-            lines = lines[lines["order_item_id"] > max_id]
-        if lines.empty:
-            continue
-        max_id = int(lines["order_item_id"].max())
-        count += len(lines)
-        for q, price, discount in zip(lines["quantity"], lines["unit_price"], lines["discount"]):
-            if discount is None or pd.isna(discount):
-                continue
-            total += Decimal(int(q)) * Decimal(price) * (Decimal(100) - Decimal(discount)) / Decimal(100)
-    state.update((max_id, count, str(total)))
-    yield pd.DataFrame({"order_id": [key[0]], "line_count": [count], "raw_total": [str(total)]})
-
-
-def order_totals_stream(items: DataFrame, location: str, checkpoint: str) -> StreamingQuery:
-    """Upsert per-order line counts and totals as order lines arrive."""
-    totals = items.groupBy("order_id").applyInPandasWithState(
-        _order_totals, _ORDER_TOTALS, _ORDER_STATE, "update", GroupStateTimeout.NoTimeout
+    once = arrived_once(items, "order_item_id", "order_item_id", arrival_delay)
+    value = line_value(F.col("quantity"), F.col("unit_price"), F.col("discount"))
+    totals = once.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum(value).alias("raw_total")
     )
     return _start(totals, location, checkpoint, "update", latest(["order_id"]))
 
@@ -386,9 +368,9 @@ def read_order_totals(spark: SparkSession, location: str) -> DataFrame:
     return newest.select(
         "order_id",
         "line_count",
-        round_money(F.col("raw_total").cast("decimal(38,6)")).cast("decimal(38,2)").alias(
-            "line_total"
-        ),
+        round_money(F.coalesce("raw_total", F.lit(0)).cast("decimal(38,6)"))
+        .cast("decimal(38,2)")
+        .alias("line_total"),
     )
 
 

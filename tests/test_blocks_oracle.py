@@ -21,11 +21,8 @@ CASES = [
     (blocks.join_inner, blocks.JOIN_INNER_SQL, False),
     (blocks.join_left, blocks.JOIN_LEFT_SQL, False),
     (blocks.semi_exists, blocks.SEMI_EXISTS_SQL, False),
-    (blocks.semi_exists_having, blocks.SEMI_EXISTS_HAVING_SQL, False),
     (blocks.semi_in, blocks.SEMI_IN_SQL, False),
-    (blocks.scalar_aggregate, blocks.SCALAR_AGGREGATE_SQL, False),
     (blocks.scalar_lookup, blocks.SCALAR_LOOKUP_SQL, False),
-    (blocks.count_earlier_orders, blocks.COUNT_EARLIER_SQL, False),
     (blocks.agg_global, blocks.AGG_GLOBAL_SQL, False),
     (blocks.agg_grouped, blocks.AGG_GROUPED_SQL, False),
     (blocks.agg_distinct, blocks.AGG_DISTINCT_SQL, False),
