@@ -24,15 +24,20 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about `limit` bytes of `column`, or one longer row."""
+    """Cut batches so that each holds about `limit` bytes of `column`, or one longer row.
+
+    Slices are copies: a large batch is given back to the system before the next one arrives.
+    """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
-            yield batch.slice(start, stop - start)
+            yield batch.take(pa.array(range(start, stop)))
             start = stop
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

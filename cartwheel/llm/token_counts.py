@@ -37,7 +37,7 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 class Remembered(dict):
     """Results of a function by argument; emptied back to what is known beforehand at `limit` entries."""
 
-    def __init__(self, compute: Callable, known: dict | None = None, limit: int = 200_000):
+    def __init__(self, compute: Callable, known: dict | None = None, limit: int = 100_000):
         super().__init__(known or {})
         self.compute, self.known, self.limit = compute, known or {}, limit + len(known or {})
 
