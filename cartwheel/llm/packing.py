@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from cartwheel.llm.graph import store
 from cartwheel.llm.hashing import slices
-from cartwheel.llm.token_counts import Remembered
+from cartwheel.llm.token_counts import Remembered, byte_alphabet
 
 CAPACITY = 2048
 #: Fillings looked at for one largest document before the best one so far is taken.
@@ -157,11 +157,18 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
         normalize, cut, merge = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str, library.model
         special = [t.content for t in library.get_added_tokens_decoder().values()]
 
-        def encode(word: str) -> bytes:
-            ids = [t.id for piece, _ in cut(normalize(word)) for t in merge.tokenize(piece)]
-            return np.array(ids, "<u4").tobytes()
+        alphabet = dict(enumerate(byte_alphabet()))
 
-        known = Remembered(encode)
+        def encode(word: str) -> bytes:
+            letters = word[:-1] if word[-1:] in (",", ".") else word
+            if letters.isalpha() and max(letters) < "\u0300":
+                # Composed Latin letters, perhaps with a full stop or comma: normalizing only lowers them.
+                pieces = [letters.lower().encode().decode("latin-1").translate(alphabet), *word[len(letters) :]]
+            else:
+                pieces = [piece for piece, _ in cut(normalize(word))]
+            return b"".join([t.id.to_bytes(4, "little") for piece in pieces for t in merge.tokenize(piece)])
+
+        known = Remembered(encode, limit=400_000)
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):

@@ -37,7 +37,7 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
 class Remembered(dict):
     """Results of a function by argument; emptied back to what is known beforehand at `limit` entries."""
 
-    def __init__(self, compute: Callable, known: dict | None = None, limit: int = 100_000):
+    def __init__(self, compute: Callable, known: dict | None = None, limit: int = 200_000):
         super().__init__(known or {})
         self.compute, self.known, self.limit = compute, known or {}, limit + len(known or {})
 
@@ -49,7 +49,7 @@ class Remembered(dict):
         return value
 
 
-def _byte_alphabet() -> list[str]:
+def byte_alphabet() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies.
 
     Visible Latin-1 characters stand for themselves, the other bytes in order
@@ -69,7 +69,7 @@ def token_counter(definition: str, whole: frozenset[str]) -> Callable[[str], int
     space-led piece is cut further and looked up once.
     """
     tokenizer = Tokenizer.from_str(definition)
-    merge, alphabet = tokenizer.model.tokenize, dict(enumerate(_byte_alphabet()))
+    merge, alphabet = tokenizer.model.tokenize, dict(enumerate(byte_alphabet()))
     merged = lambda piece: len(merge(piece.encode().decode("latin-1").translate(alphabet)))
     lengths = Remembered(merged, dict.fromkeys(whole, 1))
     cut = regex.compile(PRE_TOKENS).findall
