@@ -15,6 +15,7 @@ from cartwheel.plans import (
     generate,
     approximate,
     audit,
+    commits,
     maintenance,
     models,
     operations,
@@ -389,6 +390,39 @@ def register_report_views(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def customer_report_sql_function(spark: SparkSession, root: str) -> DataFrame:
+    """The customer report called from SQL through its table function."""
+    return summaries.customer_report_sql_function(*_t(spark, root, "customers", "shop_orders"))
+
+
+def product_revenue_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Products in classes A, B and C by their share of revenue, for stock control."""
+    return analytics.product_revenue_classes(*_t(spark, root, "products", "order_items", "shop_orders"))
+
+
+def monthly_revenue_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the revenue forecast on held-out months."""
+    return models.monthly_revenue_forecast_accuracy(*_t(spark, root, "shop_orders"))
+
+
+def order_line_facts(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write one wide row per order line, by month, at ``location`` or in a new folder."""
+    facts = commits.order_line_facts(*_t(spark, root, "order_items", "shop_orders", "customers", "products"))
+    return commits.store_order_line_facts(facts, location or run_dir(spark, "facts"))
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Merge customers with one e-mail address, committing both tables at ``location`` or in a new folder."""
+    customers, orders = _t(spark, root, "customers", "shop_orders")
+    return commits.merge_duplicate_customers(customers, orders, location or run_dir(spark, "merge"))
+
+
+def order_lines_after_load(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Load the order lines and append newly arrived ones at ``location`` or in a new folder."""
+    items, arrived = _t(spark, root, "order_items", "new_order_items")
+    return commits.append_order_lines(items, arrived, location or run_dir(spark, "lines"))
+
+
 # Streaming jobs, replayed from the stored tables in arrival order.
 
 

@@ -489,6 +489,77 @@ FROM products p LEFT JOIN s ON s.product_id = p.product_id
 """
 
 
+def product_revenue_classes(
+    products: DataFrame, items: DataFrame, orders: DataFrame, a_share: float = 0.8, b_share: float = 0.95
+) -> DataFrame:
+    """Every product's revenue rank and its class by the share of revenue ranked before it.
+
+    Ranks and running sums are taken inside stored ranges of revenue; the
+    totals of earlier ranges, one row per range, are added by a broadcast
+    join, so no task sees all products.
+    """
+    completed = orders.where(F.col("status") == "completed").select("order_id")
+    sold = (
+        items.join(completed, "order_id", "left_semi")
+        .groupBy("product_id")
+        .agg(F.sum(line_value(F.col("quantity"), F.col("unit_price"), F.col("discount"))).alias("_value"))
+    )
+    revenue = F.coalesce(round_money(F.col("_value")), F.lit(0)).cast("decimal(38,2)")
+    rows = products.select("product_id").join(sold, "product_id", "left").select("product_id", revenue.alias("revenue"))
+    ranges = split_into_ranges(rows, [], [F.col("revenue").desc(), F.col("product_id").asc()])
+    positive = F.greatest("revenue", F.lit(0)).cast("decimal(27,2)")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        ranges.groupBy("_part")
+        .agg(F.count("*").alias("_n"), F.sum(positive).alias("_sum"))
+        .select(
+            "_part",
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rank"),
+            F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+            F.sum("_sum").over(Window.partitionBy()).cast("decimal(27,2)").alias("_all"),
+        )
+    )
+    inside = Window.partitionBy("_part").orderBy(F.col("revenue").desc(), "product_id")
+    upto = F.col("_before") + F.sum(positive).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = ranges.join(F.broadcast(totals), "_part").select(
+        "product_id",
+        "revenue",
+        (F.col("_rank") + F.row_number().over(inside)).alias("revenue_rank"),
+        upto.cast("decimal(27,2)").alias("_upto"),
+        "_all",
+    )
+    below = lambda share: F.col("_upto") - F.col("revenue") < F.col("_all") * F.lit(str(share)).cast("decimal(10,8)")
+    earns = F.col("revenue") > 0
+    return ranked.select(
+        "product_id",
+        "revenue",
+        "revenue_rank",
+        F.when(earns, F.col("_upto").cast("double") / F.col("_all").cast("double")).alias("cumulative_share"),
+        F.when(earns & below(a_share), "A").when(earns & below(b_share), "B").otherwise("C").alias("class"),
+    )
+
+
+PRODUCT_REVENUE_CLASSES_SQL = """
+WITH r AS (
+  SELECT p.product_id, coalesce(round(s.v, 2), 0)::DECIMAL(38,2) AS revenue
+  FROM products p LEFT JOIN (
+    SELECT i.product_id, sum(i.quantity * i.unit_price * (100 - i.discount) * 0.01) AS v
+    FROM order_items i
+    WHERE i.order_id IN (SELECT order_id FROM shop_orders WHERE status = 'completed')
+    GROUP BY i.product_id) s ON s.product_id = p.product_id),
+w AS (
+  SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id) AS revenue_rank,
+         sum(greatest(revenue, 0)) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS upto,
+         sum(greatest(revenue, 0)) OVER () AS total
+  FROM r)
+SELECT product_id, revenue, revenue_rank,
+       CASE WHEN revenue > 0 THEN upto::DOUBLE / total::DOUBLE END AS cumulative_share,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN (upto - revenue) * 100 < total * 80 THEN 'A'
+            WHEN (upto - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM w
+"""
+
+
 def revenue_by_state(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers, completed orders and revenue per customer state."""
     completed = orders_once(

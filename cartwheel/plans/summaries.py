@@ -129,6 +129,39 @@ RETURN (
 """
 
 
+_LOOK_BACK_REPORT_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION slow_customer_report(days_back INT DEFAULT 90)
+RETURNS TABLE (customer_name STRING, total_orders BIGINT, total_spent DECIMAL(20,2),
+               avg_order DOUBLE, last_order TIMESTAMP_NTZ)
+RETURN SELECT * FROM customer_report(days_back, TIMESTAMP_NTZ '{as_of}')
+"""
+
+
+def _register_tables(customers: DataFrame, orders: DataFrame) -> None:
+    """The views that the SQL functions read, with only the columns they use."""
+    customers.select("customer_id", "customer_name").createOrReplaceTempView("cartwheel_customers")
+    used = orders.select("order_id", "customer_id", "order_date", "status", "total_amount")
+    orders_once(used).createOrReplaceTempView("cartwheel_orders_once")
+
+
+def customer_report_sql_function(
+    customers: DataFrame, orders: DataFrame, days_back: int | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Register the SQL table function ``slow_customer_report(days_back)`` and query it.
+
+    Registering starts no Spark job. ``as_of`` is fixed with the function;
+    without ``days_back`` the function's own default of 90 days holds.
+    """
+    spark = customers.sparkSession
+    _register_tables(customers, orders)
+    spark.sql(_CUSTOMER_REPORT_FUNCTION.format(as_of=as_of))
+    spark.sql(_LOOK_BACK_REPORT_FUNCTION.format(as_of=as_of))
+    argument = "" if days_back is None else f"days_back => {int(days_back)}"
+    return spark.sql(
+        f"SELECT * FROM slow_customer_report({argument}) ORDER BY total_spent DESC NULLS FIRST, customer_name"
+    )
+
+
 def register_report_views(
     spark: SparkSession,
     customers: DataFrame,
@@ -144,8 +177,7 @@ def register_report_views(
     scalar one. Both functions read de-duplicated orders. Returns the names
     registered.
     """
-    customers.createOrReplaceTempView("cartwheel_customers")
-    orders_once(orders).createOrReplaceTempView("cartwheel_orders_once")
+    _register_tables(customers, orders)
     reports.customer_summary(customers, orders).createOrReplaceTempView("customer_summary")
     reports.order_analysis(customers, orders, items).createOrReplaceTempView("order_analysis")
     reports.customer_order_patterns(customers, orders).createOrReplaceTempView(

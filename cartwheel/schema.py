@@ -77,6 +77,15 @@ ORDER_ITEMS = _struct(
     ("discount", PERCENT),
 )
 
+#: Order lines that arrived since the last load; they have no key of their own yet.
+NEW_ORDER_ITEMS = _struct(
+    ("import_id", LongType()),
+    ("order_id", LongType()),
+    ("product_id", LongType()),
+    ("quantity", IntegerType()),
+    ("unit_price", MONEY),
+)
+
 AUDIT_LOG = _struct(
     ("audit_id", LongType()),
     ("table_name", StringType()),
@@ -130,6 +139,7 @@ TABLES: dict[str, StructType] = {
     "products": PRODUCTS,
     "shop_orders": SHOP_ORDERS,
     "order_items": ORDER_ITEMS,
+    "new_order_items": NEW_ORDER_ITEMS,
     "audit_log": AUDIT_LOG,
     "change_log": CHANGE_LOG,
     "query_log": QUERY_LOG,

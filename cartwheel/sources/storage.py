@@ -11,10 +11,12 @@ the audit table) instead add files to ``data`` and skip keys already stored.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMMIT_SCHEMA = "version string, rows bigint, upto bigint"
 
@@ -41,31 +43,71 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return None if commit is None else commit["version"]
 
 
-def replace_table(df: DataFrame, location: str, upto: int | None = None) -> str:
+def _commit(spark: SparkSession, location: str, version: str, rows: int, upto: int | None) -> None:
+    spark.createDataFrame([(version, rows, upto)], _COMMIT_SCHEMA).coalesce(1).write.mode(
+        "append"
+    ).json(f"{location}/_commits")
+
+
+def replace_table(
+    df: DataFrame, location: str, upto: int | None = None, partition_by: str | None = None
+) -> str:
     """Write ``df`` as the new contents of the table at ``location``.
 
     The rows are written completely before the commit record makes them
     current. ``upto`` is kept in the commit record for tables that summarise
-    a sequence of inputs (such as the micro-batches of a stream). Returns the
-    new version.
+    a sequence of inputs (such as the micro-batches of a stream). Rows with
+    one value of ``partition_by`` share a folder. Returns the new version.
     """
     spark = df.sparkSession
     version = f"{time.time_ns():020d}"
     target = f"{location}/v={version}"
-    df.write.mode("errorifexists").parquet(target)
-    rows = spark.read.parquet(target).count()
-    spark.createDataFrame([(version, rows, upto)], _COMMIT_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).json(f"{location}/_commits")
+    df.write.mode("errorifexists").parquet(target, partitionBy=partition_by)
+    rows = spark.read.schema(df.schema).parquet(target).count()
+    _commit(spark, location, version, rows, upto)
+    return version
+
+
+def replace_tables(
+    tables: dict[str, DataFrame],
+    location: str,
+    upto: int | None = None,
+    check: Callable[[dict[str, int]], None] | None = None,
+) -> str:
+    """Write several tables as one new version that becomes current all at once.
+
+    ``check`` gets the rows written by table name and raises to keep the
+    previous version. Returns the new version.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = f"{time.time_ns():020d}"
+    rows = {}
+    for name, df in tables.items():
+        target = f"{location}/v={version}/{name}"
+        df.write.mode("errorifexists").parquet(target)
+        rows[name] = spark.read.parquet(target).count()
+    if check:
+        check(rows)
+    _commit(spark, location, version, sum(rows.values()), upto)
     return version
 
 
-def read_current(spark: SparkSession, location: str) -> DataFrame:
-    """The committed contents of the table at ``location``."""
+def _current_path(spark: SparkSession, location: str) -> str:
     version = current_version(spark, location)
     if version is None:
         raise FileNotFoundError(f"no committed table at {location}")
-    return spark.read.parquet(f"{location}/v={version}")
+    return f"{location}/v={version}"
+
+
+def read_current(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """The committed contents of the table at ``location``, under ``schema`` if given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(_current_path(spark, location))
+
+
+def read_current_of(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The committed contents of one of the tables that ``replace_tables`` wrote."""
+    return spark.read.parquet(f"{_current_path(spark, location)}/{name}")
 
 
 def create_if_absent(df: DataFrame, location: str) -> bool:
