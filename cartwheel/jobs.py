@@ -423,6 +423,12 @@ def order_lines_after_load(spark: SparkSession, root: str, location: str | None
     return commits.append_order_lines(items, arrived, location or run_dir(spark, "lines"))
 
 
+def replay_audited_order_changes(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Apply the audited changes to the orders and commit them at ``location`` or in a new folder."""
+    orders, audit_log = _t(spark, root, "shop_orders", "audit_log")
+    return commits.replay_order_changes(orders, audit_log, location or run_dir(spark, "replayed"))
+
+
 # Streaming jobs, replayed from the stored tables in arrival order.
 
 
@@ -472,6 +478,13 @@ def stream_order_totals(spark: SparkSession, root: str) -> DataFrame:
                    streams.order_totals_stream, streams.read_order_totals)
 
 
+def stream_stock_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Stock left per product, kept current while new order lines arrive."""
+    (products,) = _t(spark, root, "products")
+    return _replay(spark, root, "new_order_items", "import_id", streams.units_taken_stream,
+                   lambda spark, result: streams.read_stock_levels(spark, result, products))
+
+
 # Generation.
 
 

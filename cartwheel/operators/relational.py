@@ -7,6 +7,8 @@ none of these operators sends every row of one key to one task:
   per-key ordered work runs per (key, range) and carries across ranges.
 * ``count_earlier`` counts a key's rows with a strictly earlier timestamp
   inside those ranges and carries each key's totals across ranges.
+* ``join_key_totals`` joins rows with their key's totals and broadcasts those
+  of heavy keys.
 * ``top_k_per_group`` ranks inside salted sub-groups first and then ranks the
   few survivors of each group.
 * ``consecutive_ids`` numbers rows through range partitioning and per-partition
@@ -165,6 +167,26 @@ def count_earlier(
     )
 
 
+#: Rows of one key from which ``join_key_totals`` handles the key apart.
+HEAVY_KEY_ROWS = 1_000_000
+
+
+def join_key_totals(
+    rows: DataFrame, totals: DataFrame, key: str, size: str, heavy_rows: int = HEAVY_KEY_ROWS
+) -> DataFrame:
+    """Inner join of ``rows`` with one row per ``key``, without gathering a heavy key in one task.
+
+    ``totals`` has in ``size`` how many of ``rows`` its key holds. Keys with
+    more than ``heavy_rows`` are broadcast, so their rows stay where they are;
+    there are at most as many such keys as ``heavy_rows`` fits into the number
+    of rows. The rows of all other keys are shuffled. Null keys match nothing.
+    """
+    heavy = F.broadcast(totals.where(F.col(size) > heavy_rows))
+    light = totals.where(F.col(size) <= heavy_rows)
+    others = rows.join(heavy.select(key), key, "left_anti").join(light, key)
+    return rows.join(heavy, key).unionByName(others)
+
+
 def top_k_per_group(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -21,7 +21,7 @@ from cartwheel.functions.expressions import (
     round_money,
     ts_literal,
 )
-from cartwheel.operators.relational import count_below, split_into_ranges, top_k_per_group
+from cartwheel.operators.relational import count_below, join_key_totals, split_into_ranges, top_k_per_group
 from cartwheel.sources.tables import orders_once
 
 _DEDUP_ORDERS = "WITH o AS (SELECT DISTINCT * FROM shop_orders)\n"
@@ -603,9 +603,8 @@ def product_pair_copurchase(items: DataFrame, min_orders: int = 2) -> DataFrame:
         baskets.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_orders"))
         .where(F.col("_orders") >= min_orders)
-        .select("product_id")
     )
-    kept = baskets.join(frequent, "product_id", "left_semi")
+    kept = join_key_totals(baskets, frequent, "product_id", "_orders")
     left = kept.select("order_id", F.col("product_id").alias("product_a"))
     right = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))

@@ -126,10 +126,16 @@ FROM order_items i JOIN o ON o.order_id = i.order_id JOIN products p ON p.produc
 
 
 def join_left(spark: SparkSession, root: str) -> DataFrame:
-    """Every customer with each of its orders, or one row with a null order."""
-    customers = read_table(spark, root, "customers")
-    once = orders_once(_orders(spark, root).select("order_id", "customer_id"))
-    return customers.select("customer_id", "customer_name").join(once, "customer_id", "left")
+    """Every customer with each of its orders, or one row with a null order.
+
+    Customers without orders are added apart: adaptive execution splits a
+    customer with very many orders in an inner join, but not on the right of
+    a left join.
+    """
+    customers = read_table(spark, root, "customers").select("customer_id", "customer_name")
+    orders = _orders(spark, root).select("order_id", "customer_id")
+    without = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
+    return customers.join(orders_once(orders), "customer_id").unionByName(without, allowMissingColumns=True)
 
 
 JOIN_LEFT_SQL = _DEDUP_ORDERS + """

@@ -1,4 +1,4 @@
-"""Jobs that check and commit whole tables: sales facts, merged customers, new order lines.
+"""Jobs that check and commit whole tables: sales facts, merged customers, new order lines, replayed changes.
 
 Tables that belong together are written below one location and become current
 with one commit record, so readers see all of a run's changes or none.
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cartwheel.functions.expressions import line_value, month_start
 from cartwheel.operators.relational import consecutive_ids
 from cartwheel.plans.analytics import email_key
+from cartwheel.plans.audit import image_object, object_id
 from cartwheel.sources import storage
-from cartwheel.sources.tables import once_per_key, orders_once
+from cartwheel.sources.tables import audit_once, once_per_key, orders_once
 
 
 def order_line_facts(
@@ -141,3 +142,71 @@ def append_order_lines(items: DataFrame, arrived: DataFrame, location: str) -> D
     tables = {"order_items": items.unionByName(appended), "set_aside": lines.where(~complete)}
     storage.replace_tables(tables, location, upto)
     return storage.read_current_of(spark, location, "order_items").where(F.col("order_item_id") > mark)
+
+
+def _order_changes(audit: DataFrame) -> DataFrame:
+    """Audited changes of orders: `order_id` (null if the image is unusable), `at` and the new values.
+
+    An image is usable if it is a JSON object with an integer id whose status
+    is text or null and whose amount is null or fits the orders' amounts exactly.
+    `has_status` and `has_amount` tell a null value from a missing one.
+    """
+    changes = audit_once(audit).where(
+        (F.lower("table_name") == "orders") & F.col("operation").isin("INSERT", "UPDATE", "DELETE")
+    )
+    deleted = F.col("operation") == "DELETE"
+    image = image_object(F.when(deleted, F.col("old_data")).otherwise(F.col("new_data")))
+    status, amount = (F.try_variant_get("_image", f"$.{k}", "variant") for k in ("status", "total_amount"))
+    money, exact = (F.try_variant_get("_image", "$.total_amount", f"decimal({p})") for p in ("10,2", "38,28"))
+    number = F.schema_of_variant(amount).rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)")
+    usable = (status.isNull() | F.is_variant_null(status) | (F.schema_of_variant(status) == "STRING")) & (
+        amount.isNull() | F.is_variant_null(amount) | (number & F.coalesce(money == exact, F.lit(False)))
+    )
+    return changes.withColumn("_image", image).select(
+        *changes.columns,
+        F.when(usable, object_id(F.col("_image"))).alias("order_id"),
+        F.struct("timestamp", "audit_id").alias("at"),
+        deleted.alias("deleted"),
+        status.isNotNull().alias("has_status"),
+        F.try_variant_get("_image", "$.status", "string").alias("new_status"),
+        amount.isNotNull().alias("has_amount"),
+        money.alias("new_amount"),
+    )
+
+
+def replay_order_changes(orders: DataFrame, audit: DataFrame, location: str) -> DataFrame:
+    """Bring a copy of the orders up to date with the audited changes, in time order.
+
+    The last status and amount that an order's records name are its values
+    afterwards, and a deletion is final, since no record holds enough to
+    create an order. So one aggregate per order replaces a replay row by row.
+    Commits `shop_orders`, which is returned, and `set_aside`: the records
+    with an unusable image or an order that was absent by then. A second run
+    on the result changes nothing.
+    """
+    changes = _order_changes(audit)
+    final = (
+        changes.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.min(F.when(F.col("deleted"), F.col("at"))).alias("_gone"),
+            F.max_by(F.struct("new_status"), F.when(F.col("has_status"), F.col("at"))).alias("_status"),
+            F.max_by(F.struct("new_amount"), F.when(F.col("has_amount"), F.col("at"))).alias("_amount"),
+        )
+    )
+    updated = orders_once(orders).join(final, "order_id", "left").where("_gone IS NULL")
+    updated = updated.withColumns(
+        {
+            "status": F.when(F.col("_status").isNull(), F.col("status")).otherwise(F.col("_status.new_status")),
+            "total_amount": F.when(F.col("_amount").isNull(), F.col("total_amount")).otherwise(F.col("_amount.new_amount")),
+        }
+    )
+    known = final.join(orders.select("order_id").distinct(), "order_id").select("order_id", "_gone")
+    applied = F.col("known") & (F.col("_gone").isNull() | (F.col("at") <= F.col("_gone")))
+    set_aside = (
+        changes.join(known.withColumn("known", F.lit(True)), "order_id", "left")
+        .where(~F.coalesce(applied, F.lit(False)))
+        .select(audit.columns)
+    )
+    storage.replace_tables({"shop_orders": updated.select(orders.columns), "set_aside": set_aside}, location)
+    return storage.read_current_of(orders.sparkSession, location, "shop_orders")

@@ -374,6 +374,50 @@ def read_order_totals(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+# Stock left per product while order lines arrive in any order.
+
+
+def units_taken_stream(lines: DataFrame, location: str, checkpoint: str) -> StreamingQuery:
+    """Keep the units taken per product current as new order lines arrive.
+
+    Lines come in no order and a copy may come at any time, so the state keeps
+    every `import_id` seen. Incomplete lines take no stock.
+    """
+    complete = lines.dropna(subset=["order_id", "product_id", "quantity", "unit_price"])
+    taken = (
+        complete.select("import_id", "product_id", "quantity")
+        .dropDuplicates(["import_id"])
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("units_taken"))
+    )
+    return _start(taken, location, checkpoint, "update", latest(["product_id"]))
+
+
+def read_stock_levels(spark: SparkSession, location: str, products: DataFrame) -> DataFrame:
+    """Every product with its stored stock, the units taken since and what is left.
+
+    Stock left is null where the stored stock is, and negative where more was taken.
+    """
+    taken = read_result(spark, location, latest(["product_id"]))
+    units = F.coalesce("units_taken", F.lit(0))
+    return products.join(taken, "product_id", "left").select(
+        "product_id",
+        "stock_quantity",
+        units.alias("units_taken"),
+        (F.col("stock_quantity") - units).alias("stock_left"),
+    )
+
+
+STREAM_STOCK_LEVELS_SQL = """
+WITH taken AS (
+  SELECT product_id, sum(quantity)::BIGINT AS units FROM (SELECT DISTINCT * FROM new_order_items)
+  WHERE order_id IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL GROUP BY product_id)
+SELECT p.product_id, p.stock_quantity, coalesce(units, 0) AS units_taken,
+       p.stock_quantity - coalesce(units, 0) AS stock_left
+FROM products p LEFT JOIN taken t ON t.product_id = p.product_id
+"""
+
+
 # DuckDB statements of the final results: each equals the same query over
 # the stored table.
 

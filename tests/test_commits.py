@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import jobs
 from cartwheel.plans import analytics, commits, models, reports, summaries
-from cartwheel.schema import CUSTOMERS, NEW_ORDER_ITEMS, ORDER_ITEMS, SHOP_ORDERS
+from cartwheel.schema import AUDIT_LOG, CUSTOMERS, NEW_ORDER_ITEMS, ORDER_ITEMS, SHOP_ORDERS
 from cartwheel.session import run_dir
 from cartwheel.sources import storage
 from cartwheel.sources.tables import read_table
@@ -120,3 +120,43 @@ def test_sql_report_function_equals_the_report(spark, sf001):
         assert got.collect() == want.select(got.columns).collect()
     assert spark.sql("SELECT * FROM slow_customer_report(30)").count() == want.count()
     assert spark.sql("SELECT * FROM slow_customer_report(NULL)").where(F.lit(True)).count() == 0
+
+
+def test_replayed_changes_end_with_the_last_values(spark):
+    orders = _orders(spark, [(i, 1, DAY, Decimal("5.00")) for i in range(1, 6)] + [(1, 1, DAY, Decimal("5.00"))])
+    # Made-up audit records for the test: id, operation, day, image.
+    records = [
+        (1, "UPDATE", 3, '{"id": 1, "status": "late"}'),
+        (2, "UPDATE", 2, '{"id": 1, "status": "early", "total_amount": 7.5}'),
+        (3, "INSERT", 1, '{"id": 2, "status": null, "total_amount": 1e2}'),
+        (4, "DELETE", 2, '{"id": 3}'),
+        (5, "UPDATE", 3, '{"id": 3, "status": "after the end"}'),
+        (6, "UPDATE", 1, '{"id": 4, "total_amount": 1.234}'),
+        (7, "UPDATE", 1, '{"id": 4, "status": 5}'),
+        (8, "UPDATE", 1, '{"id": 4, "status": "a", "status": "b"}'),
+        (9, "UPDATE", 1, '{"id": 99, "status": "absent"}'),
+        (10, "UPDATE", 1, '{"id": 5, "total_amount": null}'),
+        (11, "UPDATE", 1, '{"id": 4, "total_amount": "6"}'),
+        (12, "SELECT", 1, '{"id": 4, "status": "read"}'),
+        (13, "UPDATE", 1, None),
+        (14, "UPDATE", 1, '{"id": 4, "total_amount": 123456789.5}'),
+    ]
+    rows = []
+    for key, operation, day, image in records:
+        old, new = (image, None) if operation == "DELETE" else (None, image)
+        known = {"audit_id": key, "table_name": "Orders", "operation": operation, "old_data": old, "new_data": new}
+        known["timestamp"] = DAY + dt.timedelta(days=day)
+        rows.append(tuple(known.get(f) for f in AUDIT_LOG.names))
+    log = spark.createDataFrame(rows, AUDIT_LOG)
+    place = run_dir(spark, "replay-test")
+    expected = {
+        (1, "late", Decimal("7.50")),
+        (2, None, Decimal("100.00")),
+        (4, "completed", Decimal("5.00")),
+        (5, "completed", None),
+    }
+    for _ in range(2):
+        orders = commits.replay_order_changes(orders, log, place)
+        assert sorted(map(tuple, orders.select("order_id", "status", "total_amount").collect())) == sorted(expected)
+        aside = {r.audit_id for r in storage.read_current_of(spark, place, "set_aside").collect()}
+        assert aside >= {5, 6, 7, 8, 9, 11, 13, 14} and not aside & {1, 2, 3, 10, 12}

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators.relational import count_below, count_earlier, top_k_per_group
+from cartwheel.operators.relational import count_below, count_earlier, join_key_totals, top_k_per_group
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 8])
@@ -98,3 +98,11 @@ def test_count_earlier_on_empty_and_undated_rows(spark):
     for tiebreak in (None, "id"):
         got = sorted((r.id, r.n) for r in count_earlier(undated, "k", "ts", "n", tiebreak=tiebreak).collect())
         assert got == [(1, 0), (2, 0)]
+
+
+@pytest.mark.parametrize("heavy_rows", [0, 2, 100])
+def test_totals_reach_every_row_whatever_counts_as_heavy(spark, heavy_rows):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (2, "c"), (None, "d")], "k long, v string")
+    totals = rows.groupBy("k").agg(F.count("*").alias("n"))
+    found = join_key_totals(rows, totals, "k", "n", heavy_rows).select("k", "v", "n").collect()
+    assert sorted(map(tuple, found)) == [(1, "a", 3), (1, "b", 3), (1, "b", 3), (2, "c", 1)]
