@@ -159,14 +159,21 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
 
         alphabet = dict(enumerate(byte_alphabet()))
 
+        def ids_of(piece: str) -> bytes:
+            return b"".join([t.id.to_bytes(4, "little") for t in merge.tokenize(piece)])
+
+        marks = {mark: ids_of(mark) for mark in ",."}
+
         def encode(word: str) -> bytes:
-            letters = word[:-1] if word[-1:] in (",", ".") else word
-            if letters.isalpha() and max(letters) < "\u0300":
+            mark = marks.get(word[-1:], b"")
+            letters = word[:-1] if mark else word
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0300"):
                 # Composed Latin letters, perhaps with a full stop or comma: normalizing only lowers them.
-                pieces = [letters.lower().encode().decode("latin-1").translate(alphabet), *word[len(letters) :]]
-            else:
-                pieces = [piece for piece, _ in cut(normalize(word))]
-            return b"".join([t.id.to_bytes(4, "little") for piece in pieces for t in merge.tokenize(piece)])
+                piece = letters.lower()
+                if not piece.isascii():
+                    piece = piece.encode().decode("latin-1").translate(alphabet)
+                return ids_of(piece) + mark
+            return b"".join([ids_of(piece) for piece, _ in cut(normalize(word))])
 
         known = Remembered(encode, limit=400_000)
         for batch in slices(batches, "text"):
