@@ -38,7 +38,7 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Evidence for content (positive) or boilerplate (negative) from an element around a block.
 ELEMENTS = {"nav": -8, "footer": -8, "aside": -8, "form": -8, "button": -8, "menu": -8, "dialog": -8}
 ELEMENTS |= {"header": -5, "article": 4, "main": 3, "p": 1, "h1": 1, "h2": 1, "h3": 1, "blockquote": 1, "pre": 1}
-#: The same from words of its class, id and role.
+#: The same from the names in its class, id and role, for names made of these words alone.
 CLASSES = dict.fromkeys(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb"
     " breadcrumbs sidebar footer comment comments reply replies disqus cookie cookies consent notice notices popup"
@@ -46,6 +46,13 @@ CLASSES = dict.fromkeys(
     -8,
 )
 CLASSES |= dict.fromkeys(("article", "content", "entry", "post", "story", "main"), 1)
+#: Words that may stand beside those, since they only tell which one it is or where. Others, as in `no-sidebar`, change the meaning.
+PLACES = frozenset(
+    "site page blog top bottom left right primary secondary header global mobile desktop area list section box bar block"
+    " links items buttons text inner".split()
+)
+#: Elements that hold the page or its article. Their names tell what else is on the page, so none counts against them.
+WHOLE = frozenset(("html", "body", "main", "article"))
 CERTAIN = -8
 LINKED_TEXT, PLAIN_TEXT = -4.0, 1.0
 ADJACENT, SAME_PARENT = 0.8, 1.2
@@ -57,6 +64,18 @@ class Block(NamedTuple):
     parent: int
 
 
+def named_evidence(attributes: str) -> int:
+    """Evidence from the names in class, id and role; the one that speaks most for boilerplate counts."""
+    hints = [0]
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = [w.lower() for w in WORD.findall(name)]
+            known = [CLASSES[w] for w in words if w in CLASSES]
+            if known and all(w in CLASSES or w in PLACES for w in words):
+                hints.append(min(known))
+    return min(hints) or max(hints)
+
+
 def blocks(html: str) -> list[Block]:
     """Text blocks of a page in order, with the evidence of the classifier.
 
@@ -113,8 +132,8 @@ def blocks(html: str) -> list[Block]:
                 open_elements.pop()
             hints = [ELEMENTS.get(name, 0)]
             if tag[3]:
-                words = {w.lower() for value in NAMES.findall(tag[3]) for w in WORD.findall(value)}
-                hints.append(min((CLASSES[w] for w in words if w in CLASSES), default=0))
+                named = named_evidence(tag[3])
+                hints.append(max(named, 0) if name in WHOLE else named)
             evidence = open_elements[-1][1]
             # An advert or form is one inside an article, too.
             evidence = (min(evidence, 0) if min(hints) <= CERTAIN else evidence) + sum(hints)

@@ -24,6 +24,24 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<body class="no-sidebar"><article>{}</article>',
+        '<body class="sidebar"><main id="comments">{}</main>',
+        '<article class="post has-comments">{}</article>',
+        '<div class="with-sidebar comments-open">{}</div>',
+    ],
+)
+def test_names_that_tell_about_the_rest_of_the_page_do_not_cost_its_text(around):
+    assert main_text(around.format("<p>First part.<p>Second part.")) == "First part.\nSecond part."
+
+
+@pytest.mark.parametrize("name", ["sidebar", "wide site-footer", "mainNav", "post-comments", "widget-area-2"])
+def test_names_of_boilerplate_cost_its_text(name):
+    assert main_text(f'<article><p>Text.</article><div class="{name}"><p>Something else.</div>') == "Text."
+
+
 def test_minimum_cut_is_cheapest_of_all_labellings():
     evidence, edges = [3.0, -1.0, 0.5, -2.0, -0.3, 1.0], [(i, i + 1, 0.9) for i in range(5)] + [(0, 3, 0.7), (1, 5, 0.4)]
 
