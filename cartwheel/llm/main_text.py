@@ -10,7 +10,7 @@ follows its surroundings while a menu next to it does not.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -26,6 +26,16 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is never text of the page.
 SKIPPED = frozenset(("script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "textarea"))
+#: Those among them that hold plain characters up to their own end tag.
+RAW = frozenset(("script", "style", "title", "iframe", "textarea"))
+#: Elements of the page's body, which end a head or drawing left open before them.
+BODY = frozenset(
+    "body main article section nav header footer aside form div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table blockquote"
+    " pre address center figure img hr br b i em strong span".split()
+)
+ENDED_BY = {"head": BODY, "svg": BODY, "select": frozenset(("select", "input", "textarea"))}
+#: Elements of a drawing that hold ones of the page.
+EMBEDDING = "foreignobject"
 #: Elements inside a line of text; all others begin and end blocks.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span"
@@ -85,6 +95,8 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     open_elements: list[tuple[str, float, int]] = [("", 0.0, 0)]
     parts: list[str] = []
+    inline: Counter[str] = Counter()
+    unended: set[str] = set()
     count = links = linked = at = 0
 
     def close() -> None:
@@ -99,6 +111,38 @@ def blocks(html: str) -> list[Block]:
             parts.clear()
         linked = 0
 
+    def raw_end(name: str, at: int) -> int | None:
+        """Where the end tag of a raw element ends, if there is one."""
+        end = None if name in unended else re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+        if not end:
+            unended.add(name)
+        return end and end.end()
+
+    def skipped_end(name: str, at: int) -> int:
+        """Where a skipped element ends: after its end tag, or where its parent ends or it cannot go on."""
+        inner: Counter[str] = Counter()
+        outer = {element for element, *_ in open_elements} | {element for element in inline if inline[element]}
+        while tag := TAG.search(html, at):
+            at, other = tag.end(), (tag[2] or "").lower()
+            if not other:
+                continue
+            if tag[1]:
+                if inner[other]:
+                    inner[other] -= 1
+                elif other == name:
+                    return at
+                elif other in outer:
+                    return tag.start()
+            elif other in ENDED_BY.get(name, ()) and not inner[EMBEDDING]:
+                return tag.start()
+            elif other in VOID or tag[3].endswith("/"):
+                continue
+            elif other in RAW:
+                at = raw_end(other, at) or at
+            else:
+                inner[other] += 1
+        return len(html)
+
     while at < len(html):
         tag = TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
@@ -112,6 +156,8 @@ def blocks(html: str) -> list[Block]:
         if not name:
             continue
         if name in INLINE:
+            if name not in VOID:
+                inline[name] = max(0, inline[name] + (-1 if tag[1] else 1))
             if name == "a":
                 links = 0 if tag[1] else 1
             elif name == "br":
@@ -124,9 +170,10 @@ def blocks(html: str) -> list[Block]:
                     del open_elements[depth:]
                     break
         elif name in SKIPPED:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
-            body = None if end or name != "head" else re.compile(r"<body\b", re.I).search(html, at)
-            at = end.end() if end else body.start() if body else len(html)
+            if name in RAW:
+                at = raw_end(name, at) or len(html)
+            elif name != "svg" or not tag[3].endswith("/"):
+                at = skipped_end(name, at)
         elif name not in VOID:
             if open_elements[-1][0] == "p" or name in SELF_CLOSING and open_elements[-1][0] == name:
                 open_elements.pop()

@@ -42,6 +42,35 @@ def test_names_of_boilerplate_cost_its_text(name):
     assert main_text(f'<article><p>Text.</article><div class="{name}"><p>Something else.</div>') == "Text."
 
 
+@pytest.mark.parametrize(
+    "skipped",
+    [
+        '<svg class="icon" viewBox="0 0 9 9"/>',
+        "<div><svg><path d=x></div>",
+        "<a href=x><svg><g><path d=x></a>",
+        "<svg><path d=x>",
+        "<svg><title/><style/><text>drawn</text></svg>",
+        "<svg><foreignObject><div>label</div></foreignObject><text>drawn</text></svg>",
+        "<svg><svg><text>drawn</text></svg><text>drawn</text></svg>",
+        "<div><object data=x>no player</div>",
+        "<div><select><option>one<option>two</div>",
+        "<div><noscript>turn it on</div>",
+        "<div><template><b>later</b></div>",
+        "<template><div>later</div><script>'</template>'</script>later</template>",
+    ],
+)
+def test_skipped_elements_end_with_their_parent_at_the_latest(skipped):
+    page = f"{skipped}<article><p>First part.</p>{skipped}<p>Second part.</p></article>"
+    assert main_text(page) == "First part.\nSecond part."
+    assert main_text(f"{page}<svg></svg><select></select>") == "First part.\nSecond part."
+
+
+def test_head_ends_where_the_body_begins():
+    for end in ("</head><body>", "<body>", "</head>", ""):
+        assert main_text(f"<html><head><title>T</title><script>'<p>'</script>{end}<p>Text.") == "Text."
+    assert main_text("<head><title>T</head><p>Text.") == "Text."
+
+
 def test_minimum_cut_is_cheapest_of_all_labellings():
     evidence, edges = [3.0, -1.0, 0.5, -2.0, -0.3, 1.0], [(i, i + 1, 0.9) for i in range(5)] + [(0, 3, 0.7), (1, 5, 0.4)]
 
@@ -55,6 +84,7 @@ def test_minimum_cut_is_cheapest_of_all_labellings():
 
 def test_long_menus_take_linear_time():
     assert main_text("<ul>" + "<li><a href=x>menu</a>" * 20_000 + "</ul><p>" + "word " * 100 + "</p>").startswith("word")
+    assert main_text("<p>word</p>" + "<div><svg><style></div>" * 20_000) == "word"
 
 
 def test_chat_texts_come_back_unchanged(spark):
