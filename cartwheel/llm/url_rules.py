@@ -50,6 +50,7 @@ def _identity(url: Column) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links (`a`, `b`) between page identities, from canonical links and refresh redirects in the html.
 
+    `host` and `path` are those of the target `b`, which need not be a page of the table.
     Targets may be absolute, start with `//` or start with `/`; others are not followed.
     """
     tags = F.concat(
@@ -63,7 +64,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     )
     return (
         pages.select("url", F.explode(tags).alias("tag"))
-        .select(_identity(F.col("url")).alias("a"), _identity(full).alias("b"))
+        .select(_identity(F.col("url")).alias("a"), _identity(full).alias("b"), host(full).alias("host"), path(full).alias("path"))
         .where("a <> '' and b <> ''")
     )
 
@@ -101,6 +102,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     Returns `page_id`, `host`, `path`, `rule` (null if none fits) and
     `verdict`: the rule's action. Without a rule it is `block` if an alias of
     the page is blocked by a rule and none is allowed by one, else `allow`.
+    Addresses that pages only link to are aliases, too.
     Null and malformed urls have an empty host and path, fit no rule and are
     allowed. Repeated rows are judged each; other columns are not read.
     """
@@ -114,17 +116,26 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
             F.coalesce(_identity(F.col("url")), F.lit("")).alias("node"),
         )
     )
-    ruled = located.join(matching_rules(located, listed), ["host", "path"], "left")
-    labels = components(alias_links(pages))
-    named = ruled.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = store(alias_links(pages).distinct())
+    targets = links.select("host", "path", F.col("b").alias("node")).distinct()
+    fitting = store(matching_rules(located.select("host", "path").union(targets.select("host", "path")), listed))
+    labels = components(links)
+
+    def named(addresses: DataFrame) -> DataFrame:
+        ruled = addresses.join(fitting, ["host", "path"], "left").join(labels, "node", "left")
+        return ruled.withColumn("component", F.coalesce("component", "node"))
+
+    judged = named(located)
     blocked = (
-        named.where("action is not null and component <> ''")
+        judged.select("component", "action")
+        .union(named(targets).select("component", "action"))
+        .where("action is not null and component <> ''")
         .groupBy("component")
         .agg(F.max(F.col("action") == "allow").alias("allowed"))
         .where("not allowed")
         .select("component", F.lit("block").alias("by_alias"))
     )
-    return named.join(blocked, "component", "left").select(
+    return judged.join(blocked, "component", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("action", "by_alias", F.lit("allow")).alias("verdict")
     )
 

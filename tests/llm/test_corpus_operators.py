@@ -245,6 +245,22 @@ def test_url_rules_reach_aliases_unless_allowed(spark):
     assert url_rules.judge_urls(pages.limit(0), url_rules.RULES).count() == 0
 
 
+def test_url_rules_judge_addresses_that_are_only_linked_to(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    rows = [
+        (1, "https://one.org/a", link("https://www.example.com/de/a")),
+        (2, "https://two.org/a", '<meta http-equiv="refresh" content="0; url=https://one.org/a">'),
+        (3, "https://three.org/a", link("https://example.com/de/b")),
+        (4, "https://four.org/a", link("https://example.com/de/b")),
+        (5, "https://four.org/a", link("https://three.org/fr/a")),
+        (6, "https://five.org/a", link("https://example.com/en/a")),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = sorted((r.page_id, r.rule, r.verdict) for r in url_rules.judge_urls(pages, url_rules.RULES).collect())
+    assert [v for *_, v in found] == ["block", "block", "allow", "allow", "allow", "allow"]
+    assert {rule for _, rule, _ in found} == {None}
+
+
 def test_digests_of_texts_do_not_depend_on_partitions(docs):
     first = _counted(repeated_text.remove_repeats(docs), "doc_id", "text")
     assert first == _counted(repeated_text.remove_repeats(docs.repartition(1)), "doc_id", "text")
