@@ -8,8 +8,11 @@ is explicitly allowed.
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from html import unescape
+from urllib.parse import urljoin
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 ADDRESS = "(?s)^.*?://([^/?#]*)([^?#]*)"
 CANONICAL = "(?is)<link\\b[^>]*\\brel\\s*=\\s*[\"']?canonical\\b[^>]*>"
 REFRESH = "(?is)<meta\\b[^>]*\\bhttp-equiv\\s*=\\s*[\"']?refresh\\b[^>]*>"
+BASE = "(?is)<base\\b[^>]*\\bhref\\s*=[^>]*>"
 TARGET = "(?is)(?:\\bhref\\s*=\\s*[\"']?|\\burl\\s*=\\s*[\"']?)([^\"'\\s>]+)"
 
 
@@ -47,23 +51,40 @@ def _identity(url: Column) -> Column:
     )
 
 
+def full_address(url: str, base: str, target: str) -> str | None:
+    """The address that a link in the page at `url` leads to; null where it cannot be read.
+
+    `base` and `target` are as written in the html, with character references.
+    """
+    try:
+        return urljoin(urljoin(url, unescape(base)), unescape(target))
+    except ValueError:
+        return None
+
+
+def _resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        full = map(full_address, *(column.to_pylist() for column in batch.columns))
+        yield pa.RecordBatch.from_arrays([batch["url"], pa.array(full, pa.string())], ["url", "full"])
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links (`a`, `b`) between page identities, from canonical links and refresh redirects in the html.
 
     `host` and `path` are those of the target `b`, which need not be a page of the table.
-    Targets may be absolute, start with `//` or start with `/`; others are not followed.
+    Targets may be relative to the page's address, or to the one that its `base` element gives.
     """
     tags = F.concat(
         F.regexp_extract_all("html", F.lit(CANONICAL), F.lit(0)), F.regexp_extract_all("html", F.lit(REFRESH), F.lit(0))
     )
-    target = F.regexp_extract("tag", TARGET, 1)
-    full = (
-        F.when(target.contains("://"), target)
-        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
-        .when(target.startswith("/"), F.concat(F.lit("http://"), host(F.col("url")), target))
-    )
+    linking = pages.select("url", "html", tags.alias("tags")).where("size(tags) > 0 and url is not null")
+    base = F.regexp_extract(F.regexp_extract("html", BASE, 0), TARGET, 1)
+    found = linking.select("url", base.alias("base"), F.explode("tags").alias("tag"))
+    full = F.col("full")
     return (
-        pages.select("url", F.explode(tags).alias("tag"))
+        found.select("url", "base", F.regexp_extract("tag", TARGET, 1).alias("target"))
+        .where("target <> ''")
+        .mapInArrow(_resolve, "url string, full string")
         .select(_identity(F.col("url")).alias("a"), _identity(full).alias("b"), host(full).alias("host"), path(full).alias("path"))
         .where("a <> '' and b <> ''")
     )

@@ -261,6 +261,26 @@ def test_url_rules_judge_addresses_that_are_only_linked_to(spark):
     assert {rule for _, rule, _ in found} == {None}
 
 
+def test_url_rules_follow_relative_and_escaped_links(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    rows = [
+        (1, "https://example.com/de/x/page2.html?a=1&b=2", None),
+        (2, "https://one.org/a", link("https://example.com/de/x/page2.html?a=1&amp;b=2")),
+        (3, "https://example.com/en/page1.html", link("../de/x/page2.html?a=1&#38;b=2")),
+        (4, "https://example.com/en/page1.html?id=4", link("?id=3")),
+        (5, "https://example.com/en/page1.html?id=3", link("//example.com/de/")),
+        (6, "https://example.com/en/old/", '<meta http-equiv="refresh" content="0; url=new.html">'),
+        (7, "https://example.com/en/old/new.html", link("/de/")),
+        (8, "https://two.org/b", '<base href="https://example.com/de/">' + link("c")),
+        (9, "https://two.org/c", link("https://[broken/")),
+        (10, "no address?a", link("b")),
+        (11, None, link("/de/")),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, url_rules.RULES).collect()}
+    assert found == {i: "block" if i < 9 else "allow" for i in range(1, 12)}
+
+
 def test_digests_of_texts_do_not_depend_on_partitions(docs):
     first = _counted(repeated_text.remove_repeats(docs), "doc_id", "text")
     assert first == _counted(repeated_text.remove_repeats(docs.repartition(1)), "doc_id", "text")
