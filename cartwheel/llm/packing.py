@@ -167,9 +167,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
         def encode(word: str) -> bytes:
             mark = marks.get(word[-1:], b"")
             letters = word[:-1] if mark else word
-            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0300"):
+            piece = letters.lower()
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0300" and piece.isalpha()):
                 # Composed Latin letters, perhaps with a full stop or comma: normalizing only lowers them.
-                piece = letters.lower()
+                # Lowering a capital I with a dot gives a separate dot, which is cut off.
                 if not piece.isascii():
                     piece = piece.encode().decode("latin-1").translate(alphabet)
                 return ids_of(piece) + mark

@@ -37,6 +37,7 @@ def texts() -> list[tuple[int | None, str | None]]:
     rows += [(30, f"Start of one. {passage} End."), (31, f"{passage} and more {passage}")]
     rows += [(40, None), (41, ""), (42, " \t\n"), (43, "one"), (44, "ONE"), (45, "a b"), (46, "x y x y x y x y")]
     rows += [(47, "  é\n\n### $$ ###\n### $$ ###\n"), (48, " ".join(_words(3, 20_000))), (48, None), (None, "no id here")]
+    rows += [(49, "\u0130stanbul, D\u0130YARBAKIR. \u0130 \u0130zmir")]
     return [*rows, rows[0]]
 
 
