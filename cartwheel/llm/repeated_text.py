@@ -69,7 +69,8 @@ def repeated_starts(chunks: list[bytes], width: int) -> list[np.ndarray]:
     """For each distinct chunk, which of its `width`-byte strings start elsewhere in the chunks too.
 
     Neighbours in the suffix array are the suffixes with the longest common
-    prefixes. Those are compared in text order, as permuted common prefixes.
+    prefixes. Whether those reach `width` bytes is told by 64-bit hashes of the
+    first `width` bytes of each.
     """
     sizes = np.array([len(c) for c in chunks])
     data = np.frombuffer(b"\0".join(chunks) + b"\0", np.uint8)
