@@ -18,7 +18,7 @@ from cartwheel.llm.text import WHITE_SPACE, words
 #: Share by which a document must exceed its group's usual range at least, by rule.
 MARGINS = {
     "symbols_per_word": 0.15,
-    "duplicate_line_share": 0.3,
+    "duplicate_line_share": 0.35,  # above one of three lines, which occurs in good short texts
     "repeated_word_share": 0.3,
     "chars_per_word": 5.0,
     "capital_share": 0.3,
@@ -36,8 +36,8 @@ def with_text_measures(docs: DataFrame, text: str = "text", prefix: str = "") ->
 
     Adds, each name after `prefix`: `n_words` (runs of characters other than
     ASCII white space), `word_chars` (code points in them), `n_symbols`
-    (characters of `#*$%&|<>`), `n_dup_lines` (lines with a word that equal an
-    earlier line), `n_repeat_words` (words inside three-word windows that occur
+    (characters of `#*$%&|<>`), `n_lines` (lines with a word), `n_dup_lines`
+    (those that equal an earlier one), `n_repeat_words` (words inside three-word windows that occur
     at least twice, the first occurrence included) and `n_capitals`. Null and
     empty texts count zero everywhere.
 
@@ -74,6 +74,7 @@ def with_text_measures(docs: DataFrame, text: str = "text", prefix: str = "") ->
         {
             "word_chars": F.length(F.array_join("_words", "")).cast("long"),
             "n_symbols": F.regexp_count("_body", F.lit("[#*$%&|<>]")).cast("long"),
+            "n_lines": F.size("_lines").cast("long"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": F.expr(
                 "aggregate(transform(_places, (x, i) -> least(3L, coalesce(get(_places, i + 1) - x, 3L))),"
@@ -94,7 +95,7 @@ def _rules(prefix: str) -> dict[str, Column]:
     words = F.greatest(F.col(f"{prefix}n_words"), F.lit(1))
     return {
         "symbols_per_word": F.col(f"{prefix}n_symbols") / words,
-        "duplicate_line_share": F.col(f"{prefix}n_dup_lines") / words,
+        "duplicate_line_share": F.col(f"{prefix}n_dup_lines") / F.greatest(F.col(f"{prefix}n_lines"), F.lit(1)),
         "repeated_word_share": F.col(f"{prefix}n_repeat_words") / words,
         "chars_per_word": F.col(f"{prefix}word_chars") / words,
         "capital_share": F.col(f"{prefix}n_capitals") / F.greatest(F.col(f"{prefix}word_chars"), F.lit(1)),

@@ -78,6 +78,17 @@ def test_quality_rejects_outliers_of_their_own_group(spark, nothing):
     assert quality.keep_good(nothing).columns == nothing.columns and quality.keep_good(nothing).count() == 0
 
 
+def test_quality_counts_duplicate_lines_among_lines(spark):
+    def text(seed: int, every: int) -> str:
+        found = _words(seed, 120)
+        lines = [" ".join(found[i : i + 5]) for i in range(0, 120, 5)]
+        return "\n".join(x + "\nMore" * (i % every == 0) for i, x in enumerate(lines))
+
+    rows = [(i, text(i, 1 if i == 7 else 8), "en", "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(40)) - {7}
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     sets = {}
     for doc_id, text in texts:
