@@ -23,8 +23,8 @@ MARGINS = {
     "chars_per_word": 5.0,
     "capital_share": 0.3,
 }
-#: Groups with fewer documents use the thresholds of their language, then of all documents.
-LEAST_GROUP = 100
+#: Size of a group whose own limits count as much as those of its language, and of a language as much as those of all documents.
+EVEN_GROUP = 100
 
 
 def _sketch(name: str) -> str:
@@ -116,6 +116,8 @@ def _limits(groups: DataFrame) -> DataFrame:
 def thresholds(measured: DataFrame, prefix: str = "") -> DataFrame:
     """Upper limits of every rule for each (`lang`, `source`), nulls being groups of their own.
 
+    A group's own limits are blended with those of its language, and these with
+    those of all documents. The more documents a group has, the more its own count.
     Sketches are built once per group; those of a language and of all
     documents are merges of them.
     """
@@ -131,13 +133,16 @@ def thresholds(measured: DataFrame, prefix: str = "") -> DataFrame:
     everyone = F.col("n") > 0
     overall = packed(sources.groupBy(everyone.alias("_any")).agg(*merged), "of_all")
     own = packed(sources, "own")
-    choose = F.when(F.col("own.n") >= LEAST_GROUP, F.col("own")).when(
-        F.col("of_language.n") >= LEAST_GROUP, F.col("of_language")
-    )
+
+    def blend(name: str, of: str, wider: Column) -> Column:
+        size = F.col(of)["n"]
+        return (size * F.col(of)[name] + EVEN_GROUP * wider) / (size + EVEN_GROUP)
+
+    limits = [blend(k, "own", blend(k, "of_language", F.col("of_all")[k])).alias(k) for k in MARGINS]
     return (
         own.join(language, F.col("lang").eqNullSafe(F.col("_lang")))
         .join(overall, (F.col("own.n") > 0) == F.col("_any"))
-        .select("lang", "source", choose.otherwise(F.col("of_all")).alias("limits"))
+        .select("lang", "source", F.struct(*limits).alias("limits"))
     )
 
 

@@ -89,6 +89,20 @@ def test_quality_counts_duplicate_lines_among_lines(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(40)) - {7}
 
 
+def test_quality_limits_change_gradually_with_the_size_of_a_group(spark):
+    counts = {f"n_{k}": F.lit(0) for k in ("symbols", "lines", "dup_lines", "repeat_words", "capitals")}
+
+    def limit(size: int) -> float:
+        rows = spark.range(1000 + size).select(F.when(F.col("id") < size, "a").otherwise("b").alias("source"), F.lit("en").alias("lang"))
+        chars = F.when(F.col("source") == "a", 400).otherwise(1000)
+        found = quality.thresholds(rows.withColumns({"n_words": F.lit(100), "word_chars": chars, **counts}))
+        return found.where("source = 'a'").first().limits.chars_per_word
+
+    few, below, above, many = map(limit, (1, 99, 101, 9000))
+    assert few > below > above > many and below - above < 0.1
+    assert few == pytest.approx(15, abs=0.1) and many == pytest.approx(9, abs=0.1)
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     sets = {}
     for doc_id, text in texts:
