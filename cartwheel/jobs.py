@@ -2,8 +2,10 @@
 
 Every job takes ``(spark, root)``, where ``root`` is the folder holding one
 parquet file per table (``customers.parquet``, ``shop_orders.parquet``, ...),
-and returns a DataFrame. Jobs that store tables write below the session's
-checkpoint folder (see :mod:`cartwheel.session`).
+and returns a DataFrame. Keyword arguments are the parameters of the plan that
+the job runs, such as ``days_back`` and ``as_of`` of a report. Jobs that store
+tables write to the ``location`` they are given, or else to a new folder below
+the session's checkpoint folder (see :mod:`cartwheel.session`).
 """
 
 from __future__ import annotations
@@ -35,15 +37,15 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 # Customer, order and product reports.
 
 
-def customer_report(spark: SparkSession, root: str) -> DataFrame:
+def customer_report(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Completed orders after the look-back cutoff, per customer name."""
-    return reports.customer_report(*_t(spark, root, "customers", "shop_orders"))
+    return reports.customer_report(*_t(spark, root, "customers", "shop_orders"), **parameters)
 
 
-def active_repeat_customers(spark: SparkSession, root: str) -> DataFrame:
+def active_repeat_customers(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Names of customers with an order after the cutoff and more than ``min_orders`` orders
     in all, with all-time order count and spend."""
-    return reports.active_repeat_customers(*_t(spark, root, "customers", "shop_orders"))
+    return reports.active_repeat_customers(*_t(spark, root, "customers", "shop_orders"), **parameters)
 
 
 def order_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -67,10 +69,9 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 GUEST_CUSTOMER_ID = 1
 
 
-def lifetime_value_of_customer(spark: SparkSession, root: str) -> DataFrame:
+def lifetime_value_of_customer(spark: SparkSession, root: str, customer_id: int = GUEST_CUSTOMER_ID) -> DataFrame:
     """Lifetime value of one customer id: exactly one row, 0 when unknown."""
-    (orders,) = _t(spark, root, "shop_orders")
-    return reports.lifetime_value_of_customer(orders, GUEST_CUSTOMER_ID)
+    return reports.lifetime_value_of_customer(*_t(spark, root, "shop_orders"), customer_id)
 
 
 def customer_order_patterns(spark: SparkSession, root: str) -> DataFrame:
@@ -83,24 +84,24 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.table_counts(*_t(spark, root, "customers", "shop_orders", "products"))
 
 
-def orders_per_customer(spark: SparkSession, root: str) -> DataFrame:
+def orders_per_customer(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Orders per customer name, zero included, for the first ``limit`` names."""
-    return reports.orders_per_customer(*_t(spark, root, "customers", "shop_orders"))
+    return reports.orders_per_customer(*_t(spark, root, "customers", "shop_orders"), **parameters)
 
 
-def recent_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+def recent_monthly_revenue(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Monthly count and revenue of all orders after the cutoff, any status."""
-    return reports.recent_monthly_revenue(*_t(spark, root, "shop_orders"))
+    return reports.recent_monthly_revenue(*_t(spark, root, "shop_orders"), **parameters)
 
 
-def high_value_customers(spark: SparkSession, root: str) -> DataFrame:
+def high_value_customers(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Names of customers with more than ``min_orders`` orders above ``min_amount``."""
-    return reports.high_value_customers(*_t(spark, root, "customers", "shop_orders"))
+    return reports.high_value_customers(*_t(spark, root, "customers", "shop_orders"), **parameters)
 
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
+def top_products(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """The ``k`` best sellers by units over lines of orders after the cutoff."""
-    return reports.top_products(*_t(spark, root, "products", "order_items", "shop_orders"))
+    return reports.top_products(*_t(spark, root, "products", "order_items", "shop_orders"), **parameters)
 
 
 def above_average_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -129,9 +130,9 @@ def duplicate_customer_emails(spark: SparkSession, root: str) -> DataFrame:
     return analytics.duplicate_customer_emails(*_t(spark, root, "customers"))
 
 
-def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Recency, frequency and monetary values with 1-5 scores per customer."""
-    return analytics.customer_rfm_scores(*_t(spark, root, "shop_orders"))
+    return analytics.customer_rfm_scores(*_t(spark, root, "shop_orders"), **parameters)
 
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -166,9 +167,9 @@ def order_status_by_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_status_by_month(*_t(spark, root, "shop_orders"))
 
 
-def product_stock_cover(spark: SparkSession, root: str) -> DataFrame:
+def product_stock_cover(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Days of stock left per product at its sales rate since the cutoff."""
-    return analytics.product_stock_cover(*_t(spark, root, "products", "order_items", "shop_orders"))
+    return analytics.product_stock_cover(*_t(spark, root, "products", "order_items", "shop_orders"), **parameters)
 
 
 def revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
@@ -176,14 +177,14 @@ def revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_by_state(*_t(spark, root, "customers", "shop_orders"))
 
 
-def product_pair_copurchase(spark: SparkSession, root: str) -> DataFrame:
+def product_pair_copurchase(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders."""
-    return analytics.product_pair_copurchase(*_t(spark, root, "order_items"))
+    return analytics.product_pair_copurchase(*_t(spark, root, "order_items"), **parameters)
 
 
-def late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:
+def late_arriving_orders(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Orders written more than ``lag_hours`` after they were placed."""
-    return analytics.late_arriving_orders(*_t(spark, root, "shop_orders"))
+    return analytics.late_arriving_orders(*_t(spark, root, "shop_orders"), **parameters)
 
 
 def new_vs_returning_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -191,14 +192,14 @@ def new_vs_returning_monthly(spark: SparkSession, root: str) -> DataFrame:
     return analytics.new_vs_returning_monthly(*_t(spark, root, "shop_orders"))
 
 
-def top_customers_per_state(spark: SparkSession, root: str) -> DataFrame:
+def top_customers_per_state(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """The ``k`` highest-spending customers of each state on completed orders."""
-    return analytics.top_customers_per_state(*_t(spark, root, "customers", "shop_orders"))
+    return analytics.top_customers_per_state(*_t(spark, root, "customers", "shop_orders"), **parameters)
 
 
-def line_price_deviation(spark: SparkSession, root: str) -> DataFrame:
+def line_price_deviation(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Order lines charged more than ``threshold`` (relative) away from list price."""
-    return analytics.line_price_deviation(*_t(spark, root, "order_items", "products"))
+    return analytics.line_price_deviation(*_t(spark, root, "order_items", "products"), **parameters)
 
 
 def order_size_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -206,10 +207,10 @@ def order_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_size_distribution(*_t(spark, root, "shop_orders", "order_items"))
 
 
-def products_without_recent_sales(spark: SparkSession, root: str) -> DataFrame:
+def products_without_recent_sales(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Catalogue products with no sale after the cutoff, with their last sale."""
     return analytics.products_without_recent_sales(
-        *_t(spark, root, "products", "order_items", "shop_orders")
+        *_t(spark, root, "products", "order_items", "shop_orders"), **parameters
     )
 
 
@@ -241,14 +242,14 @@ def storage_health_report(spark: SparkSession, root: str) -> DataFrame:
     return operations.storage_health_report(*_t(spark, root, "file_manifest", "change_log"))
 
 
-def slowest_queries(spark: SparkSession, root: str) -> DataFrame:
+def slowest_queries(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """The ``k`` statements with the highest mean time, skipping ``exclude``."""
-    return operations.slowest_queries(*_t(spark, root, "query_log"))
+    return operations.slowest_queries(*_t(spark, root, "query_log"), **parameters)
 
 
-def least_used_objects(spark: SparkSession, root: str) -> DataFrame:
+def least_used_objects(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """The ``k`` least-read indexes, never-read ones included."""
-    return operations.least_used_objects(*_t(spark, root, "file_manifest", "object_reads"))
+    return operations.least_used_objects(*_t(spark, root, "file_manifest", "object_reads"), **parameters)
 
 
 def statement_daily_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -256,10 +257,10 @@ def statement_daily_latency(spark: SparkSession, root: str) -> DataFrame:
     return operations.statement_daily_latency(*_t(spark, root, "query_log"))
 
 
-def user_query_sessions(spark: SparkSession, root: str) -> DataFrame:
+def user_query_sessions(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Sessions of calls per user; a call more than ``gap_minutes`` after the user's
     previous call starts a new session."""
-    return operations.user_query_sessions(*_t(spark, root, "query_log"))
+    return operations.user_query_sessions(*_t(spark, root, "query_log"), **parameters)
 
 
 # Audit log.
@@ -280,9 +281,9 @@ def audit_field_changes(spark: SparkSession, root: str) -> DataFrame:
     return audit.audit_field_changes(*_t(spark, root, "audit_log"))
 
 
-def load_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    """Load the audit extract into a new audit table below the shared folder."""
-    target = run_dir(spark, "audit")
+def load_audit_log(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Load the audit extract into the audit table at ``location`` or in a new folder."""
+    target = location or run_dir(spark, "audit")
     return audit.load_audit_log(
         spark, read_table(spark, root, "audit_log"), f"{target}/audit_log", f"{target}/quarantine"
     )
@@ -291,26 +292,26 @@ def load_audit_log(spark: SparkSession, root: str) -> DataFrame:
 # Approximate aggregates and sampling.
 
 
-def approx_unique_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+def approx_unique_buyers_per_product(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Estimated distinct buyers per product over lines of existing orders."""
-    return approximate.approx_unique_buyers_per_product(*_t(spark, root, "order_items", "shop_orders"))
+    return approximate.approx_unique_buyers_per_product(*_t(spark, root, "order_items", "shop_orders"), **parameters)
 
 
-def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Per month, order count and approximate 50th, 90th and 99th percentile of completed
     order amounts; each value is an actual amount whose rank is within ``1 / accuracy`` of
     the exact rank."""
-    return approximate.approx_order_value_quantiles(*_t(spark, root, "shop_orders"))
+    return approximate.approx_order_value_quantiles(*_t(spark, root, "shop_orders"), **parameters)
 
 
-def approx_active_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+def approx_active_customers_by_month(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Per month, exact order count and estimated distinct ordering customers."""
-    return approximate.approx_active_customers_by_month(*_t(spark, root, "shop_orders"))
+    return approximate.approx_active_customers_by_month(*_t(spark, root, "shop_orders"), **parameters)
 
 
-def sample_orders_by_status(spark: SparkSession, root: str) -> DataFrame:
+def sample_orders_by_status(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Keep each distinct order with probability ``fraction``, in every status."""
-    return approximate.sample_orders_by_status(*_t(spark, root, "shop_orders"))
+    return approximate.sample_orders_by_status(*_t(spark, root, "shop_orders"), **parameters)
 
 
 # Table maintenance.
@@ -321,19 +322,19 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.check_constraints(*_t(spark, root, "shop_orders"))
 
 
-def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+def assign_ids(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """New consecutive keys ``start + 1 ..`` in (order_id, order_item_id) order."""
-    return maintenance.assign_ids(*_t(spark, root, "order_items"))
+    return maintenance.assign_ids(*_t(spark, root, "order_items"), **parameters)
 
 
-def insert_with_defaults(spark: SparkSession, root: str) -> DataFrame:
+def insert_with_defaults(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """A defaulted placeholder order for every customer without orders."""
-    return maintenance.placeholder_orders(*_t(spark, root, "customers", "shop_orders"))
+    return maintenance.placeholder_orders(*_t(spark, root, "customers", "shop_orders"), **parameters)
 
 
-def clone_rows(spark: SparkSession, root: str) -> DataFrame:
+def clone_rows(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Edited copies of customers with ``customer_id <= max_id``, to append."""
-    return maintenance.clone_rows(*_t(spark, root, "customers"))
+    return maintenance.clone_rows(*_t(spark, root, "customers"), **parameters)
 
 
 def delete_where(spark: SparkSession, root: str) -> DataFrame:
@@ -341,9 +342,9 @@ def delete_where(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.delete_duplicate_markers(*_t(spark, root, "customers"))
 
 
-def update_where(spark: SparkSession, root: str) -> DataFrame:
+def update_where(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Customers with ``customer_id <= max_id`` get a padded address."""
-    return maintenance.lengthen_addresses(*_t(spark, root, "customers"))
+    return maintenance.lengthen_addresses(*_t(spark, root, "customers"), **parameters)
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -351,33 +352,43 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.column_profile(*_t(spark, root, "shop_orders"))
 
 
-def load_retail_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Check the four retail extracts and store those that pass in a new folder."""
-    extracts = {name: read_table(spark, root, name) for name in maintenance.RETAIL_TABLES}
-    return maintenance.load_retail_tables(spark, extracts, run_dir(spark, "retail"))
+def _extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in maintenance.RETAIL_TABLES}
 
 
-def reconcile_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Reconcile order totals and store the result as a new orders table."""
+def load_retail_tables(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Check the four retail extracts and store those that pass at ``location`` or in a new folder."""
+    return maintenance.load_retail_tables(spark, _extracts(spark, root), location or run_dir(spark, "retail"))
+
+
+def load_valid_rows(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Store the valid rows of the four retail extracts at ``location`` or in a new folder, and set
+    the others aside with the rules that they break."""
+    return maintenance.load_valid_rows(_extracts(spark, root), location or run_dir(spark, "valid"))
+
+
+def reconcile_order_totals(
+    spark: SparkSession, root: str, location: str | None = None, max_order_id: int = 10000
+) -> DataFrame:
+    """Reconcile the order totals of the orders table at ``location``, loading it first if there is none."""
     orders, items = _t(spark, root, "shop_orders", "order_items")
-    return maintenance.store_reconciled_orders(
-        orders, items, f"{run_dir(spark, 'reconcile')}/shop_orders"
-    )
+    return maintenance.store_reconciled_orders(orders, items, location or run_dir(spark, "reconcile"), max_order_id)
 
 
 # Stored summaries and the SQL surface.
 
 
-def refresh_sales_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the monthly sales snapshot in a new folder and read it back."""
-    (orders,) = _t(spark, root, "shop_orders")
-    return summaries.refresh_sales_summary(orders, f"{run_dir(spark, 'sales')}/sales_summary")
+def refresh_sales_summary(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Refresh the monthly sales snapshot at ``location`` or in a new folder, and read it back."""
+    location = location or run_dir(spark, "sales")
+    summaries.refresh_changed_months(read_table(spark, root, "shop_orders"), location)
+    return summaries.read_sales_summary(spark, location)
 
 
-def customer_360(spark: SparkSession, root: str) -> DataFrame:
-    """Write the customer 360 table in a new folder and read it back."""
+def customer_360(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write the customer 360 table at ``location`` or in a new folder, and read it back."""
     customers, orders = _t(spark, root, "customers", "shop_orders")
-    return summaries.store_customer_360(customers, orders, f"{run_dir(spark, 'c360')}/customer_360")
+    return summaries.store_customer_360(customers, orders, location or run_dir(spark, "c360"))
 
 
 def register_report_views(spark: SparkSession, root: str) -> DataFrame:
@@ -395,14 +406,14 @@ def customer_report_sql_function(spark: SparkSession, root: str) -> DataFrame:
     return summaries.customer_report_sql_function(*_t(spark, root, "customers", "shop_orders"))
 
 
-def product_revenue_classes(spark: SparkSession, root: str) -> DataFrame:
+def product_revenue_classes(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Products in classes A, B and C by their share of revenue, for stock control."""
-    return analytics.product_revenue_classes(*_t(spark, root, "products", "order_items", "shop_orders"))
+    return analytics.product_revenue_classes(*_t(spark, root, "products", "order_items", "shop_orders"), **parameters)
 
 
-def monthly_revenue_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+def monthly_revenue_forecast_accuracy(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Error of the revenue forecast on held-out months."""
-    return models.monthly_revenue_forecast_accuracy(*_t(spark, root, "shop_orders"))
+    return models.monthly_revenue_forecast_accuracy(*_t(spark, root, "shop_orders"), **parameters)
 
 
 def order_line_facts(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -423,6 +434,12 @@ def order_lines_after_load(spark: SparkSession, root: str, location: str | None
     return commits.append_order_lines(items, arrived, location or run_dir(spark, "lines"))
 
 
+def update_product_sales(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Add newly arrived order lines to the monthly product sales at ``location`` or in a new folder."""
+    tables = _t(spark, root, "order_items", "shop_orders", "new_order_items")
+    return commits.update_product_sales(*tables, location or run_dir(spark, "product-sales"))
+
+
 def replay_audited_order_changes(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Apply the audited changes to the orders and commit them at ``location`` or in a new folder."""
     orders, audit_log = _t(spark, root, "shop_orders", "audit_log")
@@ -506,10 +523,10 @@ def seed_retail_dataset(spark: SparkSession, root: str) -> DataFrame:
 # Models.
 
 
-def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+def customer_segments(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Cluster customers into ``k`` segments on scaled recency, log order count and log
     spend with k-means."""
-    return models.customer_segments(*_t(spark, root, "shop_orders"))
+    return models.customer_segments(*_t(spark, root, "shop_orders"), **parameters)
 
 
 def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
@@ -518,26 +535,26 @@ def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
-def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+def monthly_revenue_forecast(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Completed-order revenue per month with a linear-trend forecast."""
-    return models.monthly_revenue_forecast(*_t(spark, root, "shop_orders"))
+    return models.monthly_revenue_forecast(*_t(spark, root, "shop_orders"), **parameters)
 
 
-def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Top ``k`` products per customer from implicit-feedback ALS on units bought."""
-    return models.product_recommendations(*_t(spark, root, "shop_orders", "order_items", "products"))
+    return models.product_recommendations(*_t(spark, root, "shop_orders", "order_items", "products"), **parameters)
 
 
 # Further analyses.
 
 
-def overdue_customers(spark: SparkSession, root: str) -> DataFrame:
+def overdue_customers(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Repeat buyers overdue for their next order: time since their last order is more
     than twice their mean gap between orders."""
-    return analytics.overdue_customers(*_t(spark, root, "shop_orders"))
+    return analytics.overdue_customers(*_t(spark, root, "shop_orders"), **parameters)
 
 
-def statement_latency_regressions(spark: SparkSession, root: str) -> DataFrame:
+def statement_latency_regressions(spark: SparkSession, root: str, **parameters) -> DataFrame:
     """Statements whose weekly mean execution time jumped above 1.5 times their
     previous active week's mean."""
-    return operations.statement_latency_regressions(*_t(spark, root, "query_log"))
+    return operations.statement_latency_regressions(*_t(spark, root, "query_log"), **parameters)

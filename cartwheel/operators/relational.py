@@ -6,7 +6,8 @@ none of these operators sends every row of one key to one task:
 * ``split_into_ranges`` cuts rows into stored, sorted (key, order) ranges, so
   per-key ordered work runs per (key, range) and carries across ranges.
 * ``count_earlier`` counts a key's rows with a strictly earlier timestamp
-  inside those ranges and carries each key's totals across ranges.
+  inside those ranges and carries each key's totals across ranges;
+  ``count_earlier_by_hour`` does so in a plan that starts no job.
 * ``join_key_totals`` joins rows with their key's totals and broadcasts those
   of heavy keys.
 * ``top_k_per_group`` ranks inside salted sub-groups first and then ranks the
@@ -22,8 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.session import run_dir
-
+from cartwheel.session import stored_once
 
 
 def split_into_ranges(
@@ -40,18 +40,15 @@ def split_into_ranges(
     The bounds come from a sample of the sort keys, so a key with a large
     share of all rows is cut into several ranges; per-key work can run per
     (key, range) and carry results across a key's ranges, of which there are
-    at most ``partitions``. The tagged rows are written to a new folder below
-    the shared checkpoint folder and read back, so every later use sees the
-    same ranges (a second range exchange could sample different bounds) and
-    the input is computed only once.
+    at most ``partitions``. The tagged rows are checkpointed, so every later
+    use sees the same ranges (a second range exchange could sample different
+    bounds) and the input is computed only once; Spark removes them when they
+    are no longer used.
     """
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    tagged = df.repartitionByRange(partitions, *sort).withColumn("_part", F.spark_partition_id())
-    location = run_dir(df.sparkSession, "ranges")
-    tagged.write.parquet(location)
-    return df.sparkSession.read.parquet(location)
+    return stored_once(df.repartitionByRange(partitions, *sort).withColumn("_part", F.spark_partition_id()))
 
 
 def _boundary_keys(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,6 +164,25 @@ def count_earlier(
     )
 
 
+def count_earlier_by_hour(df: DataFrame, key: str, ts: str, out: str = "previous") -> DataFrame:
+    """Add ``out`` like :func:`count_earlier`, in one lazy plan, as the body of a view needs it.
+
+    Rows at one instant are collapsed first. The instants of a key are then
+    counted within each hour, and the totals of the earlier hours are added,
+    so a task holds one key's instants of an hour, or one key's hours.
+    """
+    instants = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).groupBy(key, ts).agg(F.count("*").alias("_n"))
+    instants = instants.withColumn("_hour", F.date_trunc("hour", ts))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy(key, "_hour").agg(F.sum("_n").alias("_n"))
+    hours = hours.select(key, "_hour", F.sum("_n").over(before(key).orderBy("_hour")).alias("_earlier_hours"))
+    within = F.sum("_n").over(before(key, "_hour").orderBy(ts))
+    counted = instants.withColumn("_within", within).join(hours, [key, "_hour"])
+    count = F.coalesce("_within", F.lit(0)) + F.coalesce("_earlier_hours", F.lit(0))
+    joined = df.join(counted.select(key, ts, count.alias("_count")), [key, ts], "left")
+    return joined.select(*df.columns, F.coalesce("_count", F.lit(0)).cast("bigint").alias(out))
+
+
 #: Rows of one key from which ``join_key_totals`` handles the key apart.
 HEAVY_KEY_ROWS = 1_000_000
 

@@ -206,6 +206,6 @@ def load_audit_log(
         F.col("_old").alias("old_data"),
         F.col("_new").alias("new_data"),
     )
-    storage.append_new_keys(accepted, table, "audit_id")
-    storage.append_new_keys(once.where(~good).drop("_old", "_new"), quarantine, "audit_id")
+    storage.append_new_keys(accepted, table, "audit_id", given=incoming)
+    storage.append_new_keys(once.where(~good).drop("_old", "_new"), quarantine, "audit_id", given=incoming)
     return storage.read_appendable(spark, table)

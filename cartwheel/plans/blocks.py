@@ -27,7 +27,7 @@ from cartwheel.functions.expressions import (
 )
 from cartwheel.operators.relational import count_earlier
 from cartwheel.plans import generate
-from cartwheel.plans.summaries import register_report_views
+from cartwheel.plans.summaries import register_report_functions
 from cartwheel.session import run_dir
 from cartwheel.sources import storage
 from cartwheel.sources.tables import orders_once, read_table
@@ -539,15 +539,13 @@ def gen_uniform(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_table_function(spark: SparkSession, root: str) -> DataFrame:
     """The customer report called as a SQL table function with its default look-back."""
-    customers, orders, items = (read_table(spark, root, n) for n in ("customers", "shop_orders", "order_items"))
-    register_report_views(spark, customers, orders, items)
+    register_report_functions(read_table(spark, root, "customers"), read_table(spark, root, "shop_orders"))
     return spark.sql("SELECT * FROM customer_report()")
 
 
 def sql_scalar_function(spark: SparkSession, root: str) -> DataFrame:
     """Every customer's lifetime value from the SQL scalar function."""
-    customers, orders, items = (read_table(spark, root, n) for n in ("customers", "shop_orders", "order_items"))
-    register_report_views(spark, customers, orders, items)
+    register_report_functions(read_table(spark, root, "customers"), read_table(spark, root, "shop_orders"))
     return spark.sql(
         "SELECT customer_id, customer_lifetime_value(customer_id) AS lifetime_value "
         "FROM cartwheel_customers"

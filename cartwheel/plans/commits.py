@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import line_value, month_start
+from cartwheel.functions.expressions import line_value, month_start, ts_literal
 from cartwheel.operators.relational import consecutive_ids
 from cartwheel.plans.analytics import email_key
 from cartwheel.plans.audit import image_object, object_id
+from cartwheel.session import stored_once
 from cartwheel.sources import storage
 from cartwheel.sources.tables import audit_once, once_per_key, orders_once
 
@@ -144,6 +145,70 @@ def append_order_lines(items: DataFrame, arrived: DataFrame, location: str) -> D
     return storage.read_current_of(spark, location, "order_items").where(F.col("order_item_id") > mark)
 
 
+def monthly_product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines, units and exact revenue per month and product over the lines of completed orders."""
+    completed = orders.where(F.col("status") == "completed").select("order_id", "order_date")
+    month = month_start(F.col("order_date")).alias("month")
+    revenue = F.sum(line_value(F.col("quantity"), F.col("unit_price"), F.col("discount")))
+    return (
+        lines.join(orders_once(completed).select("order_id", month), "order_id")
+        .groupBy("month", "product_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("quantity").alias("units"),
+            F.coalesce(revenue, F.lit(0)).cast("decimal(38,6)").alias("revenue"),
+        )
+    )
+
+
+def update_product_sales(items: DataFrame, orders: DataFrame, arrived: DataFrame, location: str) -> DataFrame:
+    """Add newly arrived order lines to the stored monthly sales per product, and return these.
+
+    The summary at ``location`` starts with the sales of ``items``. Incomplete
+    new lines are left out, the others have no discount. Only months that new
+    lines fall in are written anew, all with one commit, which also keeps the
+    import ids counted so far: a line that is delivered again, even by a later
+    run, changes nothing.
+    """
+    spark = items.sparkSession
+    if storage.current_version(spark, location) is None:
+        storage.create_grouped(monthly_product_sales(items, orders), location, files_per="month")
+    lines = once_per_key(arrived, "import_id").dropna(subset=["order_id", "product_id", "quantity", "unit_price"])
+    counted = storage.read_side(spark, location, "counted_imports")
+    if counted is not None:
+        lines = lines.join(counted, "import_id", "left_anti")
+    lines = stored_once(lines)
+    if not lines.isEmpty():
+        free = lines.withColumn("discount", F.lit(0).cast("decimal(5,2)"))
+        more = stored_once(monthly_product_sales(free, orders))
+        months = [r["month"] for r in more.select("month").distinct().collect()]
+        touched = F.lit(False)
+        for month in months:
+            touched = touched | F.col("month").eqNullSafe(F.lit(None) if month is None else ts_literal(month))
+
+        def added(held: DataFrame) -> DataFrame:
+            total = [F.sum(name).cast(kind).alias(name) for name, kind in more.dtypes[2:]]
+            return held.unionByName(more).groupBy("month", "product_id").agg(*total)
+
+        counted = {"counted_imports": lines.select("import_id")}
+        storage.edit_table(spark, location, touched, added, files_per="month", also=counted)
+    return storage.read_current(spark, location)
+
+
+#: DuckDB statement of the stored sales after one run of :func:`update_product_sales`.
+UPDATE_PRODUCT_SALES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date FROM shop_orders WHERE status = 'completed'),
+l AS (SELECT order_id, product_id, quantity, unit_price, discount FROM order_items
+      UNION ALL
+      SELECT order_id, product_id, quantity, unit_price, 0 FROM (SELECT DISTINCT * FROM new_order_items)
+      WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL)
+SELECT date_trunc('month', o.order_date)::TIMESTAMP AS month, l.product_id, count(*)::BIGINT AS line_count,
+       sum(l.quantity)::BIGINT AS units,
+       coalesce(sum(l.quantity * l.unit_price * (100 - l.discount) * 0.01), 0)::DECIMAL(38,6) AS revenue
+FROM l JOIN o USING (order_id) GROUP BY 1, 2
+"""
+
+
 def _order_changes(audit: DataFrame) -> DataFrame:
     """Audited changes of orders: `order_id` (null if the image is unusable), `at` and the new values.
 

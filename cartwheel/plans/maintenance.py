@@ -3,21 +3,24 @@
 Parquet tables enforce no keys, defaults or lengths, so these jobs do it:
 a write is accepted only after its constraint counts are all zero, new keys
 continue above the table's high-water mark, and inserts fill omitted columns
-with the declared defaults. Edits produce new DataFrames; storing them goes
-through :mod:`cartwheel.sources.storage`, which replaces a table only after
-the new version is complete.
+with the declared defaults. Edits produce new DataFrames, or change a stored
+table by rewriting only the files that hold affected rows. Storing goes through
+:mod:`cartwheel.sources.storage`, which makes a new version current only after
+it is complete.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import DEFAULT_AS_OF, line_value, round_money, ts_literal
 from cartwheel.operators.relational import consecutive_ids
 from cartwheel.schema import DEFAULTS, MAX_LENGTH, NOT_NULL, SHOP_ORDERS, TABLES, UNIQUE
+from cartwheel.session import stored_once
 from cartwheel.sources import storage
 from cartwheel.sources.tables import orders_once
 
@@ -152,6 +155,12 @@ def load_rules(table: str) -> list[tuple[str, str]]:
 RETAIL_TABLES = ["customers", "products", "shop_orders", "order_items"]
 
 
+def _repeated_values(rows: DataFrame, column: str) -> int:
+    """Rows whose value in ``column`` occurs in more than one row; nulls never clash."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
+    return counts.where("_n > 1").agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+
+
 def load_retail_tables(
     spark: SparkSession, extracts: dict[str, DataFrame], target: str
 ) -> DataFrame:
@@ -159,24 +168,30 @@ def load_retail_tables(
 
     Exact repeated rows are collapsed first. The report lists every rule of
     every table, and ``written`` tells whether the table was replaced; a
-    table that fails keeps its previous contents. Only the report (one row
-    per rule) is brought to the driver, to decide the writes.
+    table that fails keeps its previous contents.
+
+    Each extract is read once. Rules on single rows are counted while the new
+    version is written, and uniqueness is then checked on the written columns
+    alone. A version that fails is never made current; its files stay where
+    they are for inspection.
     """
-    report_rows = []
-    cleaned = {}
+    report = []
     for table in RETAIL_TABLES:
-        df = extracts[table].distinct()
-        cleaned[table] = df
-        counts = rule_violations(df, table, load_rules(table)).orderBy("_order").collect()
-        report_rows.append((table, [(r.rule, r.column_name, r.violations) for r in counts]))
-    result = []
-    for table, counts in report_rows:
-        passed = all(v == 0 for _, _, v in counts)
-        if passed:
-            storage.replace_table(cleaned[table], f"{target}/{table}")
-        result.extend((table, rule, column, v, passed) for rule, column, v in counts)
+        rules, counted = load_rules(table), Observation()
+        counts = [_row_rule(r, c, table).alias(f"{r} {c}") for r, c in rules if r != "unique"]
+        found: dict[tuple[str, str], int] = {}
+
+        def passes(written: DataFrame, rules=rules, counted=counted, found=found) -> bool:
+            for rule, column in rules:
+                unique = rule == "unique"
+                found[rule, column] = _repeated_values(written, column) if unique else counted.get[f"{rule} {column}"]
+            return not any(found.values())
+
+        rows = extracts[table].distinct().observe(counted, *counts)
+        version = storage.replace_table(rows, f"{target}/{table}", check=passes)
+        report += [(table, rule, column, n, version is not None) for (rule, column), n in found.items()]
     return spark.createDataFrame(
-        result,
+        report,
         "table_name string, rule string, column_name string, violations bigint, written boolean",
     )
 
@@ -256,9 +271,8 @@ def placeholder_orders(
     New order ids continue above the largest existing id, in ascending
     customer id order.
     """
-    without = customers.select("customer_id").join(
-        orders.select("customer_id"), "customer_id", "left_anti"
-    )
+    ordering = orders.select("customer_id").distinct()
+    without = customers.select("customer_id").join(ordering, "customer_id", "left_anti")
     start = _high_water_mark(orders, "order_id")
     numbered = consecutive_ids(without, ["customer_id"], start, out="order_id")
     return insert_with_defaults("shop_orders", numbered, now)
@@ -357,9 +371,11 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values, minimum and maximum of every column.
 
     Counts and extremes come from one plain aggregation in each column's own
-    type. Distinct counts come from one narrow unpivot, (column, value as
-    text), de-duplicated map-side and counted per column; the text forms are
-    one-to-one with the values for every column type used here.
+    type. Distinct counts come from one narrow unpivot, (column, digest of the
+    value as text), de-duplicated map-side and counted per column; the text
+    forms are one-to-one with the values for every column type used here. A
+    digest has two 64-bit hashes, so what is shuffled does not depend on how
+    long texts are, and two values share one with a probability of 2**-128.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -383,19 +399,24 @@ def column_profile(df: DataFrame) -> DataFrame:
             )
         ).alias("_s")
     ).select("_s.*")
+    texts = [F.col(field.name).cast("string") for field in fields]
     cells = df.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(i).alias("_col"), F.col(field.name).cast("string").alias("_value"))
-                    for i, field in enumerate(fields)
+                    F.struct(
+                        F.lit(i).alias("_col"),
+                        F.when(F.col(field.name).isNotNull(), F.xxhash64(text)).alias("_hash"),
+                        F.xxhash64(F.lit("second"), text).alias("_other_hash"),
+                    )
+                    for i, (field, text) in enumerate(zip(fields, texts))
                 ]
             )
         ).alias("_c")
     ).select("_c.*")
     distinct = (
-        cells.where(F.col("_value").isNotNull())
-        .groupBy("_col", "_value")
+        cells.where(F.col("_hash").isNotNull())
+        .groupBy("_col", "_hash", "_other_hash")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy("_col")
         .agg(F.count(F.lit(1)).cast("bigint").alias("distinct"))
@@ -472,12 +493,133 @@ FROM o LEFT JOIN s ON s.order_id = o.order_id
 """
 
 
+def reconcile_stored_orders(
+    spark: SparkSession, items: DataFrame, location: str, max_order_id: int = 10000
+) -> list[str]:
+    """Reconcile the totals of the orders table at ``location`` up to ``max_order_id``.
+
+    Only files that hold such an order are written anew. Returns them.
+    """
+    return storage.edit_table(
+        spark,
+        location,
+        F.col("order_id") <= max_order_id,
+        lambda held: reconcile_order_totals(held, items, max_order_id),
+        order_by=["order_id"],
+    )
+
+
 def store_reconciled_orders(
     orders: DataFrame, items: DataFrame, location: str, max_order_id: int = 10000
 ) -> DataFrame:
-    """Write the reconciled orders as the new orders table at ``location``.
+    """The orders table at ``location`` with reconciled totals.
 
-    The old version stays current until the new one is completely written.
+    If there is no such table yet, ``orders`` are reconciled and stored there,
+    in files that hold ranges of order ids. Otherwise the stored orders are
+    reconciled with ``items``, and only the affected files are replaced. A new
+    version becomes current only when it is complete.
     """
-    storage.replace_table(reconcile_order_totals(orders, items, max_order_id), location)
-    return storage.read_current(orders.sparkSession, location)
+    spark = orders.sparkSession
+    if storage.current_version(spark, location) is None:
+        made = reconcile_order_totals(orders, items, max_order_id)
+        storage.replace_table(made.repartitionByRange("order_id").sortWithinPartitions("order_id"), location)
+    else:
+        reconcile_stored_orders(spark, items, location, max_order_id)
+    return storage.read_current(spark, location)
+
+
+def update_stored(
+    spark: SparkSession, location: str, condition: Column, assignments: dict[str, Column], order_by: tuple[str, ...] = ()
+) -> list[str]:
+    """``update_where`` on a stored table; only files that hold an affected row are written anew."""
+    return storage.edit_table(
+        spark, location, condition, lambda held: update_where(held, condition, assignments), order_by
+    )
+
+
+def delete_stored(
+    spark: SparkSession, location: str, condition: Column, order_by: tuple[str, ...] = ()
+) -> list[str]:
+    """``delete_where`` on a stored table; only files that hold a deleted row are written anew."""
+    return storage.edit_table(spark, location, condition, lambda held: delete_where(held, condition), order_by)
+
+
+def mark_broken_rules(rows: DataFrame, table: str) -> DataFrame:
+    """The distinct rows with ``broken_rules``: the declared rules that each row breaks.
+
+    Of rows that agree in a unique column, the one with the lowest key is valid
+    (of rows that agree in their key, any one of them, but always the same).
+    Rows that break a rule of their own are out of that comparison, and nulls
+    never clash.
+    """
+    named = lambda rule, column: F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+    own = []
+    for rule, column in load_rules(table):
+        if rule != "unique":
+            broken = F.col(column).isNull() if rule == "not_null" else F.length(column) > MAX_LENGTH[table][column]
+            own.append(F.when(broken, named(rule, column)))
+    order = F.struct(F.col(rows.columns[0]).alias("key"), F.xxhash64(*rows.columns).alias("row"))
+    marked = rows.distinct().withColumns({"_order": order, "_own": F.array_compact(F.array(*own))})
+    clashes = []
+    for i, column in enumerate(UNIQUE.get(table, [])):
+        sharing = (
+            marked.where(F.col(column).isNotNull() & (F.size("_own") == 0))
+            .groupBy(F.col(column).alias(f"_value{i}"))
+            .agg(F.min("_order").alias(f"_first{i}"), F.count("*").alias("_n"))
+            .where("_n > 1")
+            .drop("_n")
+        )
+        marked = marked.join(sharing, F.col(column) == F.col(f"_value{i}"), "left")
+        clashes.append(F.when((F.size("_own") == 0) & (F.col("_order") > F.col(f"_first{i}")), named("unique", column)))
+    return marked.select(*rows.columns, F.concat("_own", F.array_compact(F.array(*clashes))).alias("broken_rules"))
+
+
+def load_valid_rows(extracts: dict[str, DataFrame], location: str) -> DataFrame:
+    """Load the rows that meet the declared rules, and set the others aside with their reasons.
+
+    Commits all four tables at once at ``location``, each with a second one
+    named ``<table>_set_aside`` that holds the refused rows whole and their
+    ``broken_rules``; if the run fails, the previous version stays. Returns one
+    row per row set aside and rule that it breaks.
+    """
+    tables = {}
+    for table in RETAIL_TABLES:
+        marked = stored_once(mark_broken_rules(extracts[table], table))
+        tables[table] = marked.where(F.size("broken_rules") == 0).drop("broken_rules")
+        tables[f"{table}_set_aside"] = marked.where(F.size("broken_rules") > 0)
+    storage.replace_tables(tables, location)
+    spark = next(iter(extracts.values())).sparkSession
+    reasons = [
+        storage.read_current_of(spark, location, f"{table}_set_aside").select(
+            F.lit(table).alias("table_name"),
+            F.col(extracts[table].columns[0]).alias("row_key"),
+            F.inline("broken_rules"),
+        )
+        for table in RETAIL_TABLES
+    ]
+    return reduce(DataFrame.unionByName, reasons)
+
+
+def _broken_rules_sql(table: str) -> str:
+    key = TABLES[table].names[0]
+    own = [(rule, column) for rule, column in load_rules(table) if rule != "unique"]
+    broken = {
+        (rule, column): f"{column} IS NULL" if rule == "not_null" else f"length({column}) > {MAX_LENGTH[table][column]}"
+        for rule, column in own
+    }
+    row = "SELECT '{}' AS table_name, {} AS row_key, '{}' AS rule, '{}' AS column_name FROM {} WHERE {}".format
+    parts = [row(table, key, rule, column, f"{table}_once", test) for (rule, column), test in broken.items()]
+    valid = " AND ".join(f"({test}) IS NOT TRUE" for test in broken.values())
+    for column in UNIQUE.get(table, []):
+        ranked = f"(SELECT *, min({key}) OVER (PARTITION BY {column}) AS lowest FROM {table}_once WHERE {valid})"
+        parts.append(row(table, key, "unique", column, ranked, f"{column} IS NOT NULL AND {key} > lowest"))
+    return "\nUNION ALL ".join(parts)
+
+
+#: DuckDB statement of the report of :func:`load_valid_rows`.
+LOAD_VALID_ROWS_SQL = (
+    "WITH "
+    + ", ".join(f"{table}_once AS (SELECT DISTINCT * FROM {table})" for table in RETAIL_TABLES)
+    + "\n"
+    + "\nUNION ALL ".join(map(_broken_rules_sql, RETAIL_TABLES))
+)

@@ -1,7 +1,8 @@
 """Stored summaries and the SQL surface over the reports.
 
 * The monthly sales summary is stored as a snapshot table that serves the
-  same rows until it is explicitly refreshed.
+  same rows until it is explicitly refreshed. A refresh only reads the months
+  whose files changed since the last one.
 * ``customer_360`` joins lifetime statistics, cadence and lifetime value
   into one wide customer table, computed in one grouped pass over orders.
 * ``register_report_views`` exposes reports as named SQL views and the
@@ -11,13 +12,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import DEFAULT_AS_OF, mean_of, month_start
+from cartwheel.operators.relational import count_earlier_by_hour
 from cartwheel.plans import reports
 from cartwheel.plans.analytics import sales_summary
 from cartwheel.plans.reports import lifetime_value_column
+from cartwheel.session import stored_once
 from cartwheel.sources import storage
 from cartwheel.sources.tables import orders_once
 
@@ -25,13 +30,63 @@ from cartwheel.sources.tables import orders_once
 def refresh_sales_summary(orders: DataFrame, location: str) -> DataFrame:
     """Recompute the monthly sales summary from ``orders`` and replace the
     snapshot at ``location`` whole; returns the stored snapshot."""
-    storage.replace_table(sales_summary(orders), location)
-    return read_sales_summary(orders.sparkSession, location)
+    spark = orders.sparkSession
+    tables = {"months": sales_summary(orders), "files": spark.createDataFrame([], _FILES_OF_MONTHS)}
+    storage.replace_tables(tables, location)
+    return read_sales_summary(spark, location)
 
 
 def read_sales_summary(spark: SparkSession, location: str) -> DataFrame:
     """The rows of the last refresh, whatever happened to orders since."""
-    return storage.read_current(spark, location)
+    return storage.read_current_of(spark, location, "months")
+
+
+#: What tells one state of a file from another, and the months of which it holds orders.
+_FILE = ["file_path", "file_modification_time", "file_size"]
+_FILES_OF_MONTHS = "month timestamp_ntz, file_path string, file_modification_time timestamp, file_size bigint"
+
+
+def _of_months(rows: DataFrame, month: Column, months: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of some months, or with ``left_anti`` of all others; null is a month like any other."""
+    chosen = F.broadcast(months.select(F.col("month").alias("_month")))
+    return rows.join(chosen, month.eqNullSafe(F.col("_month")), how)
+
+
+def refresh_changed_months(orders: DataFrame, location: str) -> list[str]:
+    """Bring the snapshot at ``location`` up to date, reading only months whose files changed.
+
+    ``orders`` must be a whole table as read from parquet files, since its files tell what changed.
+    The snapshot remembers which files hold orders of which months. Months of new, replaced and
+    removed files are computed anew, from all files that hold them; the others
+    keep their rows. The result equals that of :func:`refresh_sales_summary`.
+    Returns the files that were summed up, none if nothing changed.
+    """
+    spark = orders.sparkSession
+    month, identity = month_start(F.col("order_date")), [F.col(f"_metadata.{name}").alias(name) for name in _FILE]
+    paths = lambda files: sorted(unquote(r[0]) for r in files.select("file_path").distinct().collect())
+    read = lambda names: spark.read.schema(orders.schema).parquet(*names)
+
+    present = stored_once(orders.select(*identity).distinct())
+    known, kept = spark.createDataFrame([], _FILES_OF_MONTHS), None
+    if storage.current_version(spark, location) is not None:
+        known, kept = storage.read_current_of(spark, location, "files"), read_sales_summary(spark, location)
+    new = paths(present.join(known, _FILE, "left_anti"))
+    gone = known.join(present, _FILE, "left_anti").select("month")
+    if known.isEmpty():
+        kept = None
+    elif not new and gone.isEmpty():
+        return []
+    held = known.join(present, _FILE, "left_semi").select(known.columns)
+    if new:
+        arrived = stored_once(read(new).select(month.alias("month"), *identity).distinct())
+        held, gone = held.unionByName(arrived), gone.unionByName(arrived.select("month"))
+    changed = stored_once(gone.distinct())
+    summed = paths(_of_months(held, F.col("month"), changed))
+    fresh = sales_summary(_of_months(read(summed) if summed else orders.limit(0), month, changed))
+    if kept is not None:
+        fresh = fresh.unionByName(_of_months(kept, F.col("month"), changed, "left_anti"))
+    storage.replace_tables({"months": fresh, "files": held}, location)
+    return summed
 
 
 def customer_360(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -144,6 +199,16 @@ def _register_tables(customers: DataFrame, orders: DataFrame) -> None:
     orders_once(used).createOrReplaceTempView("cartwheel_orders_once")
 
 
+def register_report_functions(customers: DataFrame, orders: DataFrame, as_of: str = DEFAULT_AS_OF) -> list[str]:
+    """Register the SQL functions ``customer_report(days_back, as_of)``, which returns a table, and
+    ``customer_lifetime_value(id)``. Both read de-duplicated orders; registering starts no Spark job."""
+    spark = customers.sparkSession
+    _register_tables(customers, orders)
+    spark.sql(_CUSTOMER_REPORT_FUNCTION.format(as_of=as_of))
+    spark.sql(_LIFETIME_VALUE_FUNCTION)
+    return REPORT_FUNCTIONS
+
+
 def customer_report_sql_function(
     customers: DataFrame, orders: DataFrame, days_back: int | None = None, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -172,17 +237,15 @@ def register_report_views(
     """Register the report views and SQL functions in the session catalog.
 
     Views: ``customer_summary``, ``order_analysis``,
-    ``customer_order_patterns``. Functions: ``customer_report(days_back,
-    as_of)``, a table function, and ``customer_lifetime_value(id)``, a
-    scalar one. Both functions read de-duplicated orders. Returns the names
-    registered.
+    ``customer_order_patterns``. Functions: those of
+    :func:`register_report_functions`. The bodies depend on the tables alone,
+    so registering starts no Spark job, and a query computes only what it
+    asks for. Returns the names registered.
     """
-    _register_tables(customers, orders)
+    analysis = reports.order_analysis(customers, orders, items, count=count_earlier_by_hour)
     reports.customer_summary(customers, orders).createOrReplaceTempView("customer_summary")
-    reports.order_analysis(customers, orders, items).createOrReplaceTempView("order_analysis")
+    analysis.createOrReplaceTempView("order_analysis")
     reports.customer_order_patterns(customers, orders).createOrReplaceTempView(
         "customer_order_patterns"
     )
-    spark.sql(_CUSTOMER_REPORT_FUNCTION.format(as_of=as_of))
-    spark.sql(_LIFETIME_VALUE_FUNCTION)
-    return REPORT_VIEWS + REPORT_FUNCTIONS
+    return REPORT_VIEWS + register_report_functions(customers, orders, as_of)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -66,3 +66,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/cartwheel/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into the shared folder, for plans that use it more than once.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints`` on, Spark removes
+    the files when nothing refers to the result any more.
+    """
+    spark = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return frame.checkpoint()

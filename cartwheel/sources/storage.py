@@ -4,21 +4,25 @@ A table lives in one folder. Every full replacement writes a complete new
 version below it (``v=<version>``) and only then appends a commit record to
 ``_commits``; readers open the newest committed version. A replacement that
 fails half-way therefore leaves the previous contents readable, and a table is
-never overwritten while a plan still reads it. Append-only tables (such as
-the audit table) instead add files to ``data`` and skip keys already stored.
+never overwritten while a plan still reads it. An edit of some rows writes only
+the files that held them anew; the other files belong to both versions.
+Append-only tables (such as the audit table) instead keep one folder per load
+and the range of its keys, so that a later load is only compared with the
+loads whose keys it may repeat.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COMMIT_SCHEMA = "version string, rows bigint, upto bigint"
+_COMMIT_SCHEMA = "version string, rows bigint, upto bigint, listed boolean"
 
 
 def _commits(spark: SparkSession, location: str) -> DataFrame:
@@ -26,11 +30,12 @@ def _commits(spark: SparkSession, location: str) -> DataFrame:
 
 
 def current_commit(spark: SparkSession, location: str):
-    """Newest commit record (version, rows, upto) of the table, or None."""
+    """Newest commit record of the table, or None: `version`, `rows`, `upto`, and
+    `listed`, which is true if the version's files are listed below `_files`."""
     try:
         return (
             _commits(spark, location)
-            .agg(F.max_by(F.struct("version", "rows", "upto"), "version").alias("c"))
+            .agg(F.max_by(F.struct("version", "rows", "upto", "listed"), "version").alias("c"))
             .first()["c"]
         )
     except AnalysisException:
@@ -43,28 +48,73 @@ def current_version(spark: SparkSession, location: str) -> str | None:
     return None if commit is None else commit["version"]
 
 
-def _commit(spark: SparkSession, location: str, version: str, rows: int, upto: int | None) -> None:
-    spark.createDataFrame([(version, rows, upto)], _COMMIT_SCHEMA).coalesce(1).write.mode(
+def _new_version() -> str:
+    return f"{time.time_ns():020d}"
+
+
+def _commit(
+    spark: SparkSession, location: str, version: str, rows: int, upto: int | None, listed: bool = False
+) -> None:
+    spark.createDataFrame([(version, rows, upto, listed)], _COMMIT_SCHEMA).coalesce(1).write.mode(
         "append"
     ).json(f"{location}/_commits")
 
 
+def _path(address: str) -> str:
+    """One way to write a file's path, of the two in which Spark names local files."""
+    return unquote(address).replace("file:///", "file:/")
+
+
+#: Folder column that keeps apart the rows of different files.
+_GROUP = "_file_group"
+
+
+def _write(df: DataFrame, target: str, files_per: str | None) -> list[str]:
+    """Write ``df`` and return its files; each holds one value of ``files_per`` if that is given.
+
+    Without any row there is still one file, which tells the columns.
+    """
+    if files_per:
+        named = df.withColumn(_GROUP, F.coalesce(F.col(files_per).cast("string"), F.lit("none")))
+        named.hint("rebalance", _GROUP).write.partitionBy(_GROUP).parquet(target)
+    else:
+        df.write.parquet(target)
+    files = df.sparkSession.read.schema(df.schema).parquet(target).inputFiles()
+    if not files:
+        return _write(df.limit(0), f"{target}/none", None)
+    return [_path(path) for path in files]
+
+
+def _list_files(spark: SparkSession, location: str, version: str, files: set[str]) -> None:
+    listed = spark.createDataFrame([(path,) for path in sorted(files)], "path string")
+    listed.coalesce(1).write.parquet(f"{location}/_files/v={version}")
+
+
 def replace_table(
-    df: DataFrame, location: str, upto: int | None = None, partition_by: str | None = None
-) -> str:
+    df: DataFrame,
+    location: str,
+    upto: int | None = None,
+    partition_by: str | None = None,
+    check: Callable[[DataFrame], bool] | None = None,
+) -> str | None:
     """Write ``df`` as the new contents of the table at ``location``.
 
     The rows are written completely before the commit record makes them
     current. ``upto`` is kept in the commit record for tables that summarise
     a sequence of inputs (such as the micro-batches of a stream). Rows with
     one value of ``partition_by`` share a folder. Returns the new version.
+
+    ``check`` gets the rows as written. If it returns False, they do not become
+    current, the previous version stays, and the result is None.
     """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}"
+    version = _new_version()
     target = f"{location}/v={version}"
     df.write.mode("errorifexists").parquet(target, partitionBy=partition_by)
-    rows = spark.read.schema(df.schema).parquet(target).count()
-    _commit(spark, location, version, rows, upto)
+    written = spark.read.schema(df.schema).parquet(target)
+    if check and not check(written):
+        return None
+    _commit(spark, location, version, written.count(), upto)
     return version
 
 
@@ -80,7 +130,7 @@ def replace_tables(
     previous version. Returns the new version.
     """
     spark = next(iter(tables.values())).sparkSession
-    version = f"{time.time_ns():020d}"
+    version = _new_version()
     rows = {}
     for name, df in tables.items():
         target = f"{location}/v={version}/{name}"
@@ -102,9 +152,86 @@ def _current_path(spark: SparkSession, location: str) -> str:
 def read_current(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """The committed contents of the table at ``location``, under ``schema`` if given."""
     reader = spark.read.schema(schema) if schema else spark.read
+    commit = current_commit(spark, location)
+    if commit and commit["listed"]:
+        listed = spark.read.parquet(f"{location}/_files/v={commit['version']}").collect()
+        return reader.parquet(*[r["path"] for r in listed])
     return reader.parquet(_current_path(spark, location))
 
 
+def file_paths(rows: DataFrame) -> list[str]:
+    """The files that hold ``rows`` of a table read from files."""
+    found = rows.select(F.col("_metadata.file_path").alias("path")).distinct().collect()
+    return sorted(_path(r["path"]) for r in found)
+
+
+def create_grouped(df: DataFrame, location: str, files_per: str) -> None:
+    """Store ``df`` in files that hold one value of ``files_per`` each, ready for ``edit_table``."""
+    spark, version = df.sparkSession, _new_version()
+    files = _write(df, f"{location}/v={version}", files_per)
+    _list_files(spark, location, version, set(files))
+    _commit(spark, location, version, spark.read.parquet(*files).count(), None, listed=True)
+
+
+def edit_table(
+    spark: SparkSession,
+    location: str,
+    affected: Column,
+    edit: Callable[[DataFrame], DataFrame],
+    order_by: Sequence[str] = (),
+    files_per: str | None = None,
+    also: dict[str, DataFrame] | None = None,
+) -> list[str]:
+    """Change rows of a stored table, writing only the files anew that hold some of them.
+
+    ``edit`` gets all rows of the files in which ``affected`` is true for at
+    least one row, and returns what is to stand there instead. The new version
+    consists of the files written for these rows and of all other files as
+    they are; it becomes current with its commit record, so an edit that
+    fails leaves the table as it was. With ``order_by`` the new files hold
+    ranges of these columns, and with ``files_per`` one value of that column
+    each, so that later edits find their rows together. Rows in ``also`` are
+    added to the named side tables with the same commit (see ``read_side``).
+
+    Statistics in the files let Spark skip most of them while it looks for
+    affected rows. The driver handles the names of files, never rows. Returns
+    the files that were replaced; if there are none, nothing is written unless
+    ``also`` is given. If another writer committed meanwhile, a RuntimeError
+    leaves its version current.
+    """
+    before = current_commit(spark, location)
+    table = read_current(spark, location)
+    replaced = file_paths(table.where(affected))
+    if not replaced and not also:
+        return []
+    held = spark.read.schema(table.schema).parquet(*replaced) if replaced else table.limit(0)
+    rows = edit(held).select(table.columns)
+    if order_by:
+        rows = rows.repartitionByRange(max(1, len(replaced)), *order_by).sortWithinPartitions(*order_by)
+    version = _new_version()
+    written = _write(rows, f"{location}/v={version}", files_per)
+    for name, more in (also or {}).items():
+        more.write.parquet(f"{location}/{name}/v={version}")
+    others = {_path(path) for path in table.inputFiles()} - set(replaced)
+    _list_files(spark, location, version, others | set(written))
+    if current_version(spark, location) != before["version"]:
+        raise RuntimeError(f"the table at {location} was changed during the edit")
+    added = spark.read.parquet(*written).count()
+    removed = held.count() if replaced else 0
+    _commit(spark, location, version, before["rows"] - removed + added, before["upto"], listed=True)
+    return replaced
+
+
+def read_side(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+    """All rows that committed edits added to a side table; None before the first."""
+    try:
+        stored = spark.read.option("basePath", f"{location}/{name}").parquet(f"{location}/{name}")
+    except AnalysisException:
+        return None
+    versions = _commits(spark, location).select(F.col("version").cast("decimal(20,0)").alias("v"))
+    return stored.withColumn("v", F.col("v").cast("decimal(20,0)")).join(F.broadcast(versions), "v", "left_semi").drop("v")
+
+
 def read_current_of(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The committed contents of one of the tables that ``replace_tables`` wrote."""
     return spark.read.parquet(f"{_current_path(spark, location)}/{name}")
@@ -121,31 +248,59 @@ def create_if_absent(df: DataFrame, location: str) -> bool:
     return True
 
 
-def _append_data(location: str) -> str:
-    return f"{location}/data"
+_LOAD_SCHEMA = "load string, low bigint, high bigint"
+
+
+def _loads(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(_LOAD_SCHEMA).json(f"{location}/_loads")
+
+
+def _record_load(spark: SparkSession, location: str, load: str, low: int | None, high: int | None) -> None:
+    record = spark.createDataFrame([(load, low, high)], _LOAD_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{location}/_loads")
+
+
+def _read_loads(spark: SparkSession, location: str, loads: DataFrame) -> DataFrame | None:
+    """The rows of some loads, of which the driver knows one record each; None without a load."""
+    folders = sorted({f"{location}/data/load={r['load']}" for r in loads.select("load").collect()})
+    return spark.read.parquet(*folders) if folders else None
 
 
 def read_appendable(spark: SparkSession, location: str) -> DataFrame:
     """All rows of an append-only table."""
-    return spark.read.parquet(_append_data(location))
+    return _read_loads(spark, location, _loads(spark, location))
 
 
 def create_appendable_if_absent(spark: SparkSession, schema, location: str) -> bool:
     """Create an empty append-only table with ``schema`` unless it exists."""
     try:
-        spark.read.parquet(_append_data(location)).schema
+        _loads(spark, location).schema
         return False
     except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(_append_data(location))
+        load = _new_version()
+        spark.createDataFrame([], schema).write.parquet(f"{location}/data/load={load}")
+        _record_load(spark, location, load, None, None)
         return True
 
 
-def append_new_keys(df: DataFrame, location: str, key: str) -> None:
-    """Append the rows of ``df`` whose ``key`` the table does not hold yet.
+def append_new_keys(df: DataFrame, location: str, key: str, given: DataFrame | None = None) -> None:
+    """Append the rows of ``df`` whose whole-number ``key`` the table does not hold yet.
 
     ``df`` must hold one row per key. Loading the same rows twice adds
-    nothing, so a retried load is harmless.
+    nothing, so a retried load is harmless; rows count once their load is
+    recorded. Only loads whose keys overlap with the range of the new ones are
+    read, and of those only the keys. The range is taken from ``given``, which
+    may hold further rows, where ``df`` itself is costly to compute.
     """
     spark = df.sparkSession
-    stored = read_appendable(spark, location).select(key)
-    df.join(stored, key, "left_anti").write.mode("append").parquet(_append_data(location))
+    low, high = (df if given is None else given).agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return
+    overlapping = _loads(spark, location).where((F.col("low") <= high) & (F.col("high") >= low))
+    stored = _read_loads(spark, location, overlapping)
+    if stored is not None:
+        df = df.join(stored.where(F.col(key).between(low, high)).select(key), key, "left_anti")
+    load, added = _new_version(), Observation()
+    df.observe(added, F.min(key).alias("low"), F.max(key).alias("high")).write.parquet(f"{location}/data/load={load}")
+    if added.get["low"] is not None:
+        _record_load(spark, location, load, added.get["low"], added.get["high"])

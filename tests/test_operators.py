@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.relational import count_below, count_earlier, join_key_totals, top_k_per_group
+from cartwheel.session import shared_dir
 
 
 @pytest.mark.parametrize("buckets", [1, 3, 8])
@@ -85,8 +87,11 @@ def test_count_earlier_matches_brute_force(spark, partitions):
 
 def test_count_earlier_reads_stored_ranges_without_pair_joins(spark):
     _, df = _earlier_rows(spark)
+    tables = os.path.join(shared_dir(spark), "cartwheel")
+    before = os.listdir(tables) if os.path.exists(tables) else []
     plan = count_earlier(df, "k", "ts", "n", tiebreak="id", partitions=6)._jdf.queryExecution().executedPlan().toString()
-    assert "/cartwheel/ranges-" in plan
+    assert "Scan ExistingRDD" in plan
+    assert (os.listdir(tables) if os.path.exists(tables) else []) == before  # no table is left behind
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
