@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +24,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * MULTIPLIER)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which a Python worker keeps otherwise, even between its tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about `limit` bytes of `column`, or one longer row.
 
@@ -37,7 +46,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 20)
             yield batch.take(pa.array(range(start, stop)))
             start = stop
         del batch
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm.graph import store
-from cartwheel.llm.hashing import slices
+from cartwheel.llm.hashing import give_back_memory, slices
 from cartwheel.llm.token_counts import Remembered, byte_alphabet
 
 CAPACITY = 2048
@@ -190,6 +190,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
                     rows.append((doc_id, start // (4 * capacity), start // 4, len(part) // 4, part))
             columns = zip(*rows)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+        known.clear()
+        give_back_memory()
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
