@@ -31,15 +31,15 @@ def _sketch(name: str) -> str:
     return f"{name}_sketch"
 
 
-def with_text_measures(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
+def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add word, symbol and repetition counts of a text column.
 
-    Adds, each name after `prefix`: `n_words` (runs of characters other than
-    ASCII white space), `word_chars` (code points in them), `n_symbols`
-    (characters of `#*$%&|<>`), `n_lines` (lines with a word), `n_dup_lines`
-    (those that equal an earlier one), `n_repeat_words` (words inside three-word windows that occur
-    at least twice, the first occurrence included) and `n_capitals`. Null and
-    empty texts count zero everywhere.
+    Adds `n_words` (runs of characters other than ASCII white space),
+    `word_chars` (code points in them), `n_symbols` (characters of
+    `#*$%&|<>`), `n_lines` (lines with a word), `n_dup_lines` (those that equal
+    an earlier one), `n_repeat_words` (words inside three-word windows that
+    occur at least twice, the first occurrence included) and `n_capitals`.
+    Null and empty texts count zero everywhere.
 
     Repeated windows are found by sorting numbers that hold a window's hash in
     the upper bits and its position in the lower ones, so the cost of a text
@@ -84,21 +84,19 @@ def with_text_measures(docs: DataFrame, text: str = "text", prefix: str = "") ->
         },
     ]
     out = docs
-    names = {"n_words": f"{prefix}n_words"}
     for step in steps:
         out = out.withColumns(step)
-        names |= {k: f"{prefix}{k}" for k in step if not k.startswith("_")}
-    return out.withColumnsRenamed(names).drop(*(k for step in steps for k in step if k.startswith("_")))
+    return out.drop(*(k for step in steps for k in step if k.startswith("_")))
 
 
-def _rules(prefix: str) -> dict[str, Column]:
-    words = F.greatest(F.col(f"{prefix}n_words"), F.lit(1))
+def _rules() -> dict[str, Column]:
+    words = F.greatest(F.col("n_words"), F.lit(1))
     return {
-        "symbols_per_word": F.col(f"{prefix}n_symbols") / words,
-        "duplicate_line_share": F.col(f"{prefix}n_dup_lines") / F.greatest(F.col(f"{prefix}n_lines"), F.lit(1)),
-        "repeated_word_share": F.col(f"{prefix}n_repeat_words") / words,
-        "chars_per_word": F.col(f"{prefix}word_chars") / words,
-        "capital_share": F.col(f"{prefix}n_capitals") / F.greatest(F.col(f"{prefix}word_chars"), F.lit(1)),
+        "symbols_per_word": F.col("n_symbols") / words,
+        "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
+        "repeated_word_share": F.col("n_repeat_words") / words,
+        "chars_per_word": F.col("word_chars") / words,
+        "capital_share": F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
     }
 
 
@@ -113,7 +111,7 @@ def _limits(groups: DataFrame) -> DataFrame:
     ).drop(*map(_sketch, MARGINS))
 
 
-def thresholds(measured: DataFrame, prefix: str = "") -> DataFrame:
+def thresholds(measured: DataFrame) -> DataFrame:
     """Upper limits of every rule for each (`lang`, `source`), nulls being groups of their own.
 
     A group's own limits are blended with those of its language, and these with
@@ -121,7 +119,7 @@ def thresholds(measured: DataFrame, prefix: str = "") -> DataFrame:
     Sketches are built once per group; those of a language and of all
     documents are merges of them.
     """
-    rules = _rules(prefix)
+    rules = _rules()
     sources = store(
         measured.groupBy("lang", "source").agg(
             F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(_sketch(k)) for k, c in rules.items())
@@ -146,34 +144,34 @@ def thresholds(measured: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def judge(measured: DataFrame, prefix: str = "") -> DataFrame:
-    """Add `base_failed` and `kept` (after `prefix`) to measured documents with `lang` and `source`.
+def judge(measured: DataFrame) -> DataFrame:
+    """Add `base_failed` and `kept` to measured documents with `lang` and `source`.
 
     `base_failed` marks texts under 50 words or with more than half of their
     words in repeated windows. `kept` is false for those, and for texts above
     any limit of their group.
     """
-    limits = store(thresholds(measured, prefix)).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    limits = store(thresholds(measured)).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    words, repeated = F.col(f"{prefix}n_words"), F.col(f"{prefix}n_repeat_words")
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < 50) | (100 * repeated > 50 * words)
-    above = reduce(Column.__or__, (value > F.col("limits")[name] for name, value in _rules(prefix).items()))
+    above = reduce(Column.__or__, (value > F.col("limits")[name] for name, value in _rules().items()))
     return (
         measured.join(limits, same)
-        .withColumns({f"{prefix}base_failed": failed, f"{prefix}kept": ~failed & ~above})
+        .withColumns({"base_failed": failed, "kept": ~failed & ~above})
         .drop("_lang", "_source", "limits")
     )
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with their columns as they are.
+    """The documents that pass the quality rules, with their columns as they are, whatever their names.
 
     Measured documents are stored once, since the limits need them all before
     the first can be judged. Null texts have no words and go.
     """
-    prefix = "quality_rule_"
-    judged = judge(store(with_text_measures(docs, prefix=prefix)), prefix)
-    return judged.where(f"{prefix}kept").select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "lang", "source", "text")
+    judged = judge(store(with_text_measures(rows).drop("text")))
+    return judged.where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,10 @@ def test_quality_rejects_outliers_of_their_own_group(spark, nothing):
     short = [(200, "too short", "en", "a"), (201, None, None, None)]
     rows = spark.createDataFrame(good + junk + short, "doc_id long, text string, lang string, source string")
     assert {r.doc_id for r in quality.keep_good(rows).collect()} == set(range(60))
+    names = ["n_words", "n_lines", "limits", "kept", "document", "_words", "own", "quality_rule_kept"]
+    wide = rows.withColumns({name: F.lit(7) for name in names})
+    kept = quality.keep_good(wide)
+    assert kept.columns == wide.columns and {(r.doc_id, r.limits) for r in kept.collect()} == {(i, 7) for i in range(60)}
     assert quality.keep_good(nothing).columns == nothing.columns and quality.keep_good(nothing).count() == 0
 
 
