@@ -65,6 +65,8 @@ PLACES = frozenset(
 WHOLE = frozenset(("html", "body", "main", "article"))
 CERTAIN = -8
 LINKED_TEXT, PLAIN_TEXT = -4.0, 1.0
+#: Evidence from which a block lies in an article, whose lists of links belong to it; there they cost less.
+IN_ARTICLE, LINKED_IN_ARTICLE = 3, -1.5
 ADJACENT, SAME_PARENT = 0.8, 1.2
 
 
@@ -72,6 +74,14 @@ class Block(NamedTuple):
     text: str
     evidence: float
     parent: int
+    form: int = 0
+
+
+class Element(NamedTuple):
+    name: str
+    evidence: float
+    parent: int
+    form: int
 
 
 def named_evidence(attributes: str) -> int:
@@ -91,9 +101,31 @@ def blocks(html: str) -> list[Block]:
 
     Markup may be broken: unclosed elements end with their parent, and a tag
     or comment cut off at the end of the page is dropped.
+
+    Some sites put whole pages into one form. A form that holds an article or
+    main element, or paragraphs with most of the page's text, therefore does
+    not count against what is in it.
+    """
+    found, around = _blocks(html, frozenset())
+    most = sum(len(b.text) for b in found) / 2
+    written: Counter[int] = Counter()
+    for block in found:
+        if block.form < 0:
+            written[-block.form] += len(block.text)
+    around |= {form for form, size in written.items() if size > most}
+    found = _blocks(html, frozenset(around))[0] if around else found
+    return found
+
+
+def _blocks(html: str, around: frozenset[int]) -> tuple[list[Block], set[int]]:
+    """The blocks, given the numbers of the forms `around` the page, and those of forms that hold an article.
+
+    A block's form is negative in a paragraph.
     """
     found: list[Block] = []
-    open_elements: list[tuple[str, float, int]] = [("", 0.0, 0)]
+    holding: set[int] = set()
+    forms = 0
+    open_elements = [Element("", 0.0, 0, 0)]
     parts: list[str] = []
     inline: Counter[str] = Counter()
     unended: set[str] = set()
@@ -104,10 +136,12 @@ def blocks(html: str) -> list[Block]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                _, evidence, parent = open_elements[-1]
+                name, evidence, parent, form = open_elements[-1]
                 share = min(1.0, linked / len(text))
                 length = min(1.0, len(text) / 200)
-                found.append(Block(text, evidence + LINKED_TEXT * share + PLAIN_TEXT * (length - share), parent))
+                cost = LINKED_IN_ARTICLE if evidence >= IN_ARTICLE else LINKED_TEXT
+                evidence += cost * share + PLAIN_TEXT * (length - share)
+                found.append(Block(text, evidence, parent, -form if name == "p" else form))
             parts.clear()
         linked = 0
 
@@ -121,7 +155,7 @@ def blocks(html: str) -> list[Block]:
     def skipped_end(name: str, at: int) -> int:
         """Where a skipped element ends: after its end tag, or where its parent ends or it cannot go on."""
         inner: Counter[str] = Counter()
-        outer = {element for element, *_ in open_elements} | {element for element in inline if inline[element]}
+        outer = {element.name for element in open_elements} | {element for element in inline if inline[element]}
         while tag := TAG.search(html, at):
             at, other = tag.end(), (tag[2] or "").lower()
             if not other:
@@ -166,7 +200,7 @@ def blocks(html: str) -> list[Block]:
         close()
         if tag[1]:
             for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth][0] == name:
+                if open_elements[depth].name == name:
                     del open_elements[depth:]
                     break
         elif name in SKIPPED:
@@ -175,19 +209,25 @@ def blocks(html: str) -> list[Block]:
             elif name != "svg" or not tag[3].endswith("/"):
                 at = skipped_end(name, at)
         elif name not in VOID:
-            if open_elements[-1][0] == "p" or name in SELF_CLOSING and open_elements[-1][0] == name:
+            if open_elements[-1].name == "p" or name in SELF_CLOSING and open_elements[-1].name == name:
                 open_elements.pop()
-            hints = [ELEMENTS.get(name, 0)]
+            outer = open_elements[-1]
+            form = outer.form
+            if name == "form":
+                form = forms = forms + 1
+            elif form and name in ("article", "main"):
+                holding.add(form)
+            hints = [0 if name == "form" and form in around else ELEMENTS.get(name, 0)]
             if tag[3]:
                 named = named_evidence(tag[3])
                 hints.append(max(named, 0) if name in WHOLE else named)
-            evidence = open_elements[-1][1]
+            evidence = outer.evidence
             # An advert or form is one inside an article, too.
             evidence = (min(evidence, 0) if min(hints) <= CERTAIN else evidence) + sum(hints)
             count += 1
-            open_elements.append((name, evidence, count if name not in ("p", "li") else open_elements[-1][2]))
+            open_elements.append(Element(name, evidence, outer.parent if name in ("p", "li") else count, form))
     close()
-    return found
+    return found, holding
 
 
 def cheapest_labels(evidence: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

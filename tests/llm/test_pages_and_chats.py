@@ -37,6 +37,25 @@ def test_names_that_tell_about_the_rest_of_the_page_do_not_cost_its_text(around)
     assert main_text(around.format("<p>First part.<p>Second part.")) == "First part.\nSecond part."
 
 
+def test_a_form_around_the_page_is_not_a_form_in_it():
+    search, login = "<form><input> Search <button>Go</button></form>", "<form><p>Name <input></p><p>Password <input></p></form>"
+    article = "<h1>Title</h1><p>" + "First part. " * 9 + "</p><p>Second part.</p>"
+    kept = "Title\n" + ("First part. " * 9).strip() + "\nSecond part."
+    menu = "<nav><a href='/'>Home</a></nav>"
+    assert main_text(f'<body><form id="form1">{menu}<article>{article}</article></form></body>') == kept
+    assert main_text(f'<body><form id="form1">{menu}<div>{article}</div></form></body>') == kept
+    assert main_text(f"<body>{search}<article>{article}{login}</article>{login}</body>") == kept
+
+
+def test_lists_of_links_in_an_article_stay():
+    links = "".join(f'<li><a href="/{i}">Source number {i}</a></li>' for i in range(4))
+    sources = "\n".join(f"Source number {i}" for i in range(4))
+    page = "<ul>{0}</ul><article><p>First part.</p><ul>{0}</ul><p>Second part.</p></article><div class='related'>{0}</div>"
+    assert main_text(page.format(links)) == f"First part.\n{sources}\nSecond part."
+    inside = f"<article><p>First part.</p><ul class='related'>{links}</ul><p>Second part.</p></article>"
+    assert main_text(inside) == "First part.\nSecond part."
+
+
 @pytest.mark.parametrize("name", ["sidebar", "wide site-footer", "mainNav", "post-comments", "widget-area-2"])
 def test_names_of_boilerplate_cost_its_text(name):
     assert main_text(f'<article><p>Text.</article><div class="{name}"><p>Something else.</div>') == "Text."
