@@ -111,20 +111,10 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], ["a", "b"])
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose word-shingle sets overlap by `percent` or more.
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """`doc_id`, `digest` of the text and `n_shingles` of each row, and the `first` document of its group.
 
-    Returns one row per row of `docs`: `doc_id`, `n_shingles` (size of its
-    set), `component_id` (smallest doc_id reachable over links, itself
-    included) and `kept` (whether the row is that document). Only `doc_id` and
-    `text` are read, so other columns do not matter.
-
-    Shingles are `width` consecutive words, A-Z lower-cased; a shorter text is
-    one shingle. Null texts and texts without words have an empty set and link
-    with nothing. A row without a doc_id takes no part: its component is null
-    and it is kept. Repeated rows get the same result. Where rows share a
-    doc_id but not a text, each row is judged by its own text. An empty table
-    gives an empty result.
+    `first` holds the smallest doc_id and digest of the group; it is null for rows that link with nothing.
 
     Equal sets are merged first, so any number of exact copies is one node.
     Each band bucket names its smallest node as leader. The texts that share a
@@ -141,11 +131,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             _sign(width), "doc_id long, digest binary, n_shingles long, set_key binary, bands array<long>"
         )
     )
+    # Nodes are numbered, since different texts may share a doc_id; storing them fixes the numbers.
     classes = store(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "digest", "bands")).alias("r"))
-        .select("set_key", F.col("r.doc_id").alias("node"), "r.digest", "r.bands")
+        .select("set_key", F.monotonically_increasing_id().alias("node"), "r.doc_id", "r.digest", "r.bands")
     )
     banded = classes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
@@ -158,12 +149,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("leader", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("leader", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
-    wanted = members.select("node").distinct().join(classes.select("node", "digest"), "node")
-    bodies = (
-        texts.join(wanted, (texts.doc_id == wanted.node) & (texts.digest == wanted.digest))
-        .select("node", "text")
-        .dropDuplicates(["node"])
-    )
+    wanted = members.select("node").distinct().join(classes.select("node", "doc_id", "digest"), "node")
+    bodies = texts.join(wanted, ["doc_id", "digest"]).select("node", "text").dropDuplicates(["node"])
     links = (
         units.join(bodies, "node")
         .repartition("leader", "i", "j")
@@ -171,11 +158,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("leader", "i", "j", "node", "text")
         .mapInArrow(_confirm(width, percent), "a long, b long")
     )
-    labels = classes.select("set_key", "node").join(components(links), "node", "left")
-    labels = labels.select("set_key", F.coalesce("component", "node").alias("component"))
-    named = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    labels = classes.select("set_key", "node", F.struct("doc_id", "digest").alias("own")).join(components(links), "node", "left")
+    labels = store(labels.withColumn("component", F.coalesce("component", "node")))
+    first = labels.groupBy("component").agg(F.min("own").alias("first"), F.count("*").alias("nodes"))
+    labels = labels.join(first.where("nodes > 1"), "component", "left")
+    labels = labels.select("set_key", F.coalesce("first", "own").alias("first"))
+    return signed.join(labels, "set_key", "left").select("doc_id", "digest", "n_shingles", "first")
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose word-shingle sets overlap by `percent` or more.
+
+    Returns one row per row of `docs`: `doc_id`, `n_shingles` (size of its
+    set), `component_id` (smallest doc_id reachable over links, itself
+    included) and `kept` (whether the row is that document). Only `doc_id` and
+    `text` are read, so other columns do not matter.
+
+    Shingles are `width` consecutive words, A-Z lower-cased; a shorter text is
+    one shingle. Null texts and texts without words have an empty set and link
+    with nothing. A row without a doc_id takes no part: its component is null
+    and it is kept. Repeated rows get the same result. Where rows share a
+    doc_id but not a text, each row is judged by its own text. An empty table
+    gives an empty result.
+    """
+    named = F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
     return (
-        signed.join(labels, "set_key", "left")
+        _grouped(docs, width, percent)
         .select("doc_id", "n_shingles", named.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
@@ -184,11 +192,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near-duplicates of an earlier one; columns stay as they are.
 
-    Of rows that share a doc_id one is kept; rows without a doc_id all stay.
+    Of rows that share a doc_id and a text one is kept, and of texts that share
+    a doc_id each is judged on its own; rows without a doc_id all stay.
     """
-    kept = near_duplicates(docs, width, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    alone = F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "digest"))
+    kept = _grouped(docs, width, percent).where(F.col("doc_id").isNotNull() & alone).select("doc_id", "digest").distinct()
+    rows = docs.select(
+        F.struct(*docs.columns).alias("document"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"),
+    )
+    named = rows.join(kept, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    return named.select("document.*").unionByName(docs.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -141,6 +141,17 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_each(spark):
+    one, two = _words(1, 200), _words(2, 200)
+    near = " ".join([*two[:100], "changed", *two[101:]])
+    rows = [(7, " ".join(one), "a"), (7, " ".join(two), "b"), (9, near, "c"), (7, " ".join(one), "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    found = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {7: (7, True), 9: (7, False)}
+    kept = near_duplicates.keep_one_per_group(docs).collect()
+    assert sorted(r.text for r in kept) == sorted([" ".join(one), " ".join(two)])
+
+
 def test_near_duplicates_of_a_large_group_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     base = _words(5, 200)
