@@ -23,7 +23,7 @@ from cartwheel.llm.hashing import BYTE_VALUES, mix, prefix_hashes, slices, text_
 from cartwheel.llm.suffix_array import suffix_array
 
 GRAM = 48
-#: Bytes per suffix array.
+#: Bytes per suffix array, and starts of strings in a long text that are looked at at once.
 SHARD = 1 << 20
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -99,6 +99,36 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2)
 
 
+def _at_most_twice(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in order, without the third and later ones among equal pairs."""
+    order = np.lexsort((hashes, owners))
+    owners, hashes = owners[order], hashes[order]
+    new = np.ones(len(order), bool)
+    new[2:] = (owners[2:] != owners[:-2]) | (hashes[2:] != hashes[:-2])
+    return owners[new], hashes[new]
+
+
+def _repeated_chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each chunk of a text, the number of the first equal one, told by 64-bit hashes."""
+    first = np.arange(len(starts))
+    _, group, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(sizes[group] > 1)
+    if len(several):
+        sums, inverse = prefix_hashes(BYTE_VALUES[data])
+        content = (sums[ends[several]] - sums[starts[several]]) * inverse[starts[several]]
+        content = mix(content ^ mix((ends - starts)[several].astype(np.uint64)))
+        _, leader, member = np.unique(content, return_index=True, return_inverse=True)
+        first[several] = several[leader][member]
+    return first
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Spans in rising order of their starts, with those that touch joined."""
+    reach = np.maximum.accumulate(ends)
+    new = np.flatnonzero(np.r_[True, starts[1:] > reach[:-1]])
+    yield from zip(starts[new].tolist(), reach[np.r_[new[1:], len(starts)] - 1].tolist())
+
+
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress `text`, so that shuffles move fewer bytes."""
     press = zstandard.ZstdCompressor(level=3).compress
@@ -130,20 +160,43 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
     def list_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch["text"])
-            starts, _, hashes = anchors(data, offsets, width)
-            cuts = np.searchsorted(starts, offsets).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["digest"], lists], ["digest", "anchors"])
+            steps = range(0, len(data), SHARD) if len(batch) == 1 else [0]  # a long text comes alone
+            for start in steps or [0]:
+                part = data[start : start + SHARD + width - 1] if len(batch) == 1 else data
+                cuts = np.array([0, len(part)]) if len(batch) == 1 else offsets
+                starts, _, hashes = anchors(part, cuts, width)
+                owners, hashes = _at_most_twice(np.searchsorted(cuts, starts, side="right") - 1, hashes)
+                ends = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))
+                copies = pa.array(np.full(len(batch), int(start == 0)))
+                yield pa.RecordBatch.from_arrays([batch["digest"], lists, copies], ["digest", "anchors", "copies"])
+
+    def chunks_of(text: bytes, wanted: np.ndarray) -> Iterator[tuple[int, bytes | None, int, int]]:
+        """Anchor, bytes and place of each distinct chunk, and 2 if it occurs again in the text.
+
+        Repeats within the text need no suffix array: where they lie follows, without bytes, as start and end.
+        """
+        for base in range(0, len(text), SHARD):
+            data = np.frombuffer(text, np.uint8)[base : base + SHARD + width - 1]
+            starts, ends, hashes = anchors(data, np.array([0, len(data)]), width)
+            hashes = hashes.view(np.int64)
+            chosen = np.isin(hashes, wanted)
+            starts, ends, hashes = starts[chosen], ends[chosen] + width - 1, hashes[chosen]
+            first = _repeated_chunks(data, starts, ends, hashes)
+            times = np.bincount(first, minlength=len(first))
+            for i in np.flatnonzero(times).tolist():
+                yield int(hashes[i]), text[base + starts[i] : base + ends[i]], base + int(starts[i]), min(2, int(times[i]))
+            again = times[first] > 1
+            if again.any():
+                for start, end in _merged(starts[again], ends[again]):
+                    yield start, None, base + start, base + end
 
     def cut_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 19):
             out: list[list] = [[], [], [], [], []]
             for key, packed, wanted, copies in zip(*(batch[c].to_pylist() for c in batch.schema.names)):
-                text = _unpack(packed)
-                starts, ends, hashes = anchors(np.frombuffer(text, np.uint8), np.array([0, len(text)]), width)
-                hashes = hashes.view(np.int64)
-                for i in np.flatnonzero(np.isin(hashes, wanted)).tolist():
-                    row = (int(hashes[i]), text[starts[i] : ends[i] + width - 1], key, int(starts[i]), copies)
+                for anchor, chunk, start, count in chunks_of(_unpack(packed), np.array(wanted, np.int64)):
+                    row = (anchor, chunk, key, start, count if chunk is None else max(count, copies))
                     for column, value in zip(out, row):
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(out, chunk_schema)], schema=chunk_schema)
@@ -152,10 +205,12 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
         """Rows come sorted by anchor and chunk; equal chunks enter the suffix array once."""
         chunks: list[bytes] = []
         owners: list[list[tuple[bytes, int, int]]] = []
+        known: list[tuple[bytes, int, int]] = []
         size, anchor = 0, None
 
         def flush() -> Iterator[pa.RecordBatch]:
-            keys, firsts, lasts = [], [], []
+            keys, firsts, lasts = map(list, zip(*known)) if known else ([], [], [])
+            known.clear()
             for chunk, rows, flags in zip(chunks, owners, repeated_starts(chunks, width) if chunks else []):
                 if sum(copies for *_, copies in rows) > 1:
                     flags = np.arange(len(chunk)) <= len(chunk) - width
@@ -169,6 +224,9 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
 
         for batch in batches:
             for key, chunk, owner, offset, copies in zip(*(batch[c].to_pylist() for c in batch.schema.names)):
+                if chunk is None:
+                    known.append((owner, offset, copies))
+                    continue
                 if key != anchor and size > SHARD:
                     yield from flush()
                     chunks, owners, size = [], [], 0
@@ -183,12 +241,12 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
     chunk_schema = pa.schema(
         [("anchor", pa.int64()), ("chunk", pa.binary()), ("digest", pa.binary()), ("offset", pa.int64()), ("copies", pa.int64())]
     )
-    listed = store(texts.mapInArrow(list_anchors, "digest binary, anchors array<long>").where(F.size("anchors") > 0))
+    listed = store(texts.mapInArrow(list_anchors, "digest binary, anchors array<long>, copies long").where(F.size("anchors") > 0))
     short = F.xxhash64("digest").alias("short")  # texts that share it only get each other's anchors, too
     single = listed.select(short, F.explode("anchors").alias("anchor"))
     repeated = single.groupBy("anchor").count().where("count > 1").select("anchor")
     wanted = single.join(repeated, "anchor").groupBy("short").agg(F.collect_set("anchor").alias("anchors"))
-    copies = listed.groupBy("digest").agg(F.count("*").alias("copies")).select("digest", "copies", short)
+    copies = listed.groupBy("digest").agg(F.sum("copies").alias("copies")).select("digest", "copies", short)
     bodies = store(
         _packed(texts)
         .join(wanted.join(copies, "short"), "digest")

@@ -168,23 +168,44 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text).tolist() == sorted(range(len(plain)), key=lambda i: plain[i:])
 
 
-def test_repeated_strings_match_brute_force(docs, texts, nothing):
-    bodies = [(doc_id, (text or "").encode()) for doc_id, text in texts]
-    seen = collections.Counter(b[i : i + 200] for _, b in bodies for i in range(len(b) - 199))
-    expected = collections.Counter()
-    for doc_id, body in bodies:
+def _without_repeats(texts: list[tuple]) -> dict[tuple, tuple[bytes, int, int]]:
+    """What is left of each text without its repeated 200-byte strings, and the bytes and runs removed."""
+    bodies = {key: (key[1] or "").encode() for key in texts}
+    seen = collections.Counter(b[i : i + 200] for b in map(bodies.get, texts) for i in range(len(b) - 199))
+    left = {}
+    for key, body in bodies.items():
         gone = bytearray(len(body))
         for i in range(len(body) - 199):
             if seen[body[i : i + 200]] > 1:
                 gone[i : i + 200] = b"\1" * 200
-        expected[doc_id, bytes(x for x, cut in zip(body, gone) if not cut).decode("utf-8", "ignore")] += 1
+        kept = bytes(x for x, cut in zip(body, gone) if not cut)
+        left[key] = kept, sum(gone), len(re.findall(b"\1+", gone))
+    return left
+
+
+def test_repeated_strings_match_brute_force(docs, texts, nothing):
+    expected = _without_repeats(texts)
     left = repeated_text.remove_repeats(docs)
     assert left.columns == docs.columns
-    assert _counted(left, "doc_id", F.coalesce("text", F.lit(""))) == expected
+    kept = collections.Counter((key[0], expected[key][0].decode("utf-8", "ignore")) for key in texts)
+    assert _counted(left, "doc_id", F.coalesce("text", F.lit(""))) == kept
     assert left.where("text is null").count() == sum(t is None for _, t in texts)
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_uniform_and_periodic_texts_match_brute_force(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeated_text, "SHARD", 700)
+    line = " ".join(_words(4, 30)) + "\n"
+    bodies = ["x" * 3000, "ab" * 900, line * 12, "x" * 199, "x" * 201 + "y", "start " + line * 2 + " end", "z" * 200, "q" * 201]
+    texts = [(i, f"{' '.join(_words(i, 40))} {body} {' '.join(_words(50 + i, 300))}") for i, body in enumerate(bodies)]
+    texts += [(20 + i, body) for i, body in enumerate(bodies)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {key[0]: value for key, value in _without_repeats(texts).items()}
+    for r in repeated_text.document_repeats(spark, str(tmp_path)).collect():
+        kept, removed, runs = expected[r.doc_id]
+        assert (r.n_removed, r.n_spans, r.kept_sha256) == (removed, runs, hashlib.sha256(kept).hexdigest())
+
+
 def test_token_counts_equal_the_library(docs, texts, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
