@@ -65,29 +65,55 @@ def anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     return starts, over[np.searchsorted(over, starts, side="right")], least[starts]
 
 
+def permuted_common_prefixes(data: np.ndarray, before: np.ndarray, room: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Length of the common prefix of each suffix and the one `before` it in the suffix array, in text order.
+
+    Where the letters in front of both suffixes agree, the length is one less than
+    at the previous position. So only the other positions, and those in
+    `first`, are compared, eight bytes at a time. No length exceeds the `room` at either suffix.
+    """
+    size = len(data)
+    windows = np.lib.stride_tricks.sliding_window_view(np.r_[data, np.zeros(8, np.uint8)], 8)
+    windows = np.ascontiguousarray(windows[:size]).view(np.uint64).ravel()
+    front = np.r_[np.uint8(0), data[:-1]]
+    begins = np.zeros(size, bool)
+    begins[first] = True  # no letter of a chunk stands in front of these
+    compared = (front != front[before]) | begins | begins[before]
+    left = np.flatnonzero(compared)
+    right = before[left]
+    most = np.minimum(room[left], room[right])
+    length, open_rows = np.zeros(len(left), np.int64), np.flatnonzero(most > 0)
+    while len(open_rows):
+        at = length[open_rows]
+        differing = windows[left[open_rows] + at] ^ windows[right[open_rows] + at]
+        equal = np.full(len(differing), 8)
+        unequal = np.flatnonzero(differing)
+        lowest = differing[unequal] & (~differing[unequal] + np.uint64(1))
+        equal[unequal] = np.log2(lowest.astype(np.float64)).astype(np.int64) // 8
+        length[open_rows] += equal
+        open_rows = open_rows[(equal == 8) & (length[open_rows] < most[open_rows])]
+    run = np.cumsum(compared) - 1
+    return np.minimum(length, most)[run] - (np.arange(size) - left[run])
+
+
 def repeated_starts(chunks: list[bytes], width: int) -> list[np.ndarray]:
     """For each distinct chunk, which of its `width`-byte strings start elsewhere in the chunks too.
 
     Neighbours in the suffix array are the suffixes with the longest common
-    prefixes. Whether those reach `width` bytes is told by 64-bit hashes of the
-    first `width` bytes of each.
+    prefixes, so a string is repeated if one with a neighbour has `width` bytes.
     """
     sizes = np.array([len(c) for c in chunks])
     data = np.frombuffer(b"\0".join(chunks) + b"\0", np.uint8)
     text = data.astype(np.uint16) + 2
     ends = np.cumsum(sizes + 1) - 1
     text[ends] = 1
-    order = suffix_array(np.r_[text, 0].astype(np.uint16))
+    order = suffix_array(np.r_[text, 0].astype(np.uint16))[1:]
     before = np.empty(len(order), np.int64)
     before[order] = np.r_[order[0], order[:-1]]
-    whole = np.zeros(len(order), bool)
     begins = ends - sizes
-    for begin, end in zip(begins.tolist(), ends.tolist()):
-        whole[begin : end - width + 1] = True
-    at = np.flatnonzero(whole)
-    at = at[whole[before[at]] & (before[at] != at)]
-    hashes = span_hashes(data, width)
-    at = at[hashes[at] == hashes[before[at]]]
+    room = np.repeat(ends, sizes + 1) - np.arange(len(data))
+    room[order[0]] = 0  # nothing comes before the first suffix
+    at = np.flatnonzero(permuted_common_prefixes(data, before, room, begins) >= width)
     found = np.zeros(len(order), bool)
     found[at] = found[before[at]] = True
     return [found[begin : begin + size] for begin, size in zip(begins.tolist(), sizes.tolist())]
