@@ -205,8 +205,14 @@ def standard_tokenizer() -> str:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Token ids of all documents with their places in sequences of `capacity` tokens."""
-    return place_in_sequences(tokenized_pieces(docs, tokenizer, capacity), capacity)
+    """Token ids of all documents with their places in sequences of `capacity` tokens.
+
+    Places are found for numbered lengths alone and joined with the ids, so
+    that these are never sorted into windows.
+    """
+    pieces = store(tokenized_pieces(docs, tokenizer, capacity).withColumn("_row", F.monotonically_increasing_id()))
+    placed = place_in_sequences(pieces.select("_row", "length"), capacity)
+    return pieces.join(placed.drop("length"), "_row").drop("_row")
 
 
 def document_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
