@@ -81,40 +81,36 @@ def summed(keys: list[str]) -> Combine:
 _COMMITS = "batch long, attempt string"
 
 
-def _commits(spark: SparkSession, location: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_COMMITS).json(f"{location}/_batch_commits")
-    except AnalysisException:
-        return None
+def _snapshot(spark: SparkSession, location: str) -> tuple[str | None, int]:
+    """Version of the newest snapshot and the last batch in it; None and -1 before the first."""
+    commit = storage.current_commit(spark, f"{location}/snapshot")
+    return (None, -1) if commit is None else (commit["version"], commit["upto"])
 
 
-def _batches(spark: SparkSession, location: str, after: int) -> DataFrame | None:
-    """Committed rows of the batches after ``after``, with their batch id."""
-    commits = _commits(spark, location)
-    if commits is None:
-        return None
-    # At most one compaction interval of batches follows the last snapshot,
-    # so the committed list to broadcast is small.
-    committed = commits.where(F.col("batch") > after).select(
-        F.col("batch").alias(_BATCH), F.col("attempt").alias("_attempt")
-    )
-    rows = spark.read.parquet(f"{location}/batches")
-    return rows.withColumn(_BATCH, F.col(_BATCH).cast("long")).join(
-        F.broadcast(committed), [_BATCH, "_attempt"], "left_semi"
-    ).drop("_attempt")
+def _committed(spark: SparkSession, location: str, after: int) -> dict[int, str]:
+    """Folders of the committed batches since the snapshot that ends with batch ``after``.
+
+    Commit records lie in a folder per snapshot, so there are never more to
+    read than batches between two snapshots.
+    """
+    try:
+        records = spark.read.schema(_COMMITS).json(f"{location}/_batch_commits/after={after}").collect()
+    except AnalysisException:
+        return {}
+    return {r["batch"]: f"{location}/batches/{_BATCH}={r['batch']}/_attempt={r['attempt']}" for r in records}
 
 
 def read_result(spark: SparkSession, location: str, combine: Combine) -> DataFrame | None:
     """The current result: the newest snapshot and the batches after it, combined."""
-    commit = storage.current_commit(spark, f"{location}/snapshot")
-    after = -1 if commit is None else commit["upto"]
+    version, after = _snapshot(spark, location)
     parts = []
-    if commit is not None:
-        snapshot = spark.read.parquet(f"{location}/snapshot/v={commit['version']}")
+    if version is not None:
+        snapshot = spark.read.parquet(f"{location}/snapshot/v={version}")
         parts.append(snapshot.withColumn(_BATCH, F.lit(after).cast("long")))
-    batches = _batches(spark, location, after)
-    if batches is not None:
-        parts.append(batches)
+    folders = sorted(_committed(spark, location, after).values())
+    if folders:
+        batches = spark.read.option("basePath", f"{location}/batches").parquet(*folders)
+        parts.append(batches.withColumn(_BATCH, F.col(_BATCH).cast("long")).drop("_attempt"))
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -129,21 +125,20 @@ def result_sink(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commits = _commits(spark, location)
-        done = commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty()
-        if not done:
+        _, after = _snapshot(spark, location)
+        if batch_id <= after:
+            return
+        if batch_id not in _committed(spark, location, after):
             attempt = f"a{uuid.uuid4().hex}"
             batch.write.mode("errorifexists").parquet(
                 f"{location}/batches/{_BATCH}={batch_id}/_attempt={attempt}"
             )
             spark.createDataFrame([(batch_id, attempt)], _COMMITS).coalesce(1).write.mode(
                 "append"
-            ).json(f"{location}/_batch_commits")
+            ).json(f"{location}/_batch_commits/after={after}")
         if (batch_id + 1) % compact_every == 0:
-            snapshot = storage.current_commit(spark, f"{location}/snapshot")
-            if snapshot is None or snapshot["upto"] < batch_id:
-                merged = read_result(spark, location, combine)
-                storage.replace_table(merged, f"{location}/snapshot", upto=batch_id)
+            merged = read_result(spark, location, combine)
+            storage.replace_table(merged, f"{location}/snapshot", upto=batch_id)
 
     return write
 

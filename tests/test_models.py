@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel import jobs
@@ -67,24 +68,26 @@ def test_weighted_earlier_counts_match_brute_force(spark):
         assert got[oid] == expect
 
 
-def test_recommendations_follow_similar_customers(spark):
+@pytest.mark.parametrize("base", [0, 10**12])
+def test_recommendations_follow_similar_customers(spark, base):
     # Made-up baskets: two groups of customers, each buying its own products.
     orders, items = [], []
     for c in range(40):
         group = c % 2
         for j in range(3):
             oid = c * 10 + j
-            orders.append(_order(oid, c, j, "completed", 10))
-            items.append((oid * 10 + j, oid, 100 * group + (c + j) % 6, 1, None, None))
+            orders.append(_order(oid, base + c, j, "completed", 10))
+            items.append((oid * 10 + j, oid, base + 100 * group + (c + j) % 6, 1, None, None))
     from decimal import Decimal
 
     items = [(a, b, p, q, Decimal("1.00"), Decimal("0")) for a, b, p, q, _, _ in items]
-    products = spark.createDataFrame([(p,) for p in list(range(6)) + list(range(100, 106))], "product_id long")
+    products = spark.createDataFrame([(base + p,) for p in list(range(6)) + list(range(100, 106))], "product_id long")
     recs = models.product_recommendations(
         _orders(spark, orders), spark.createDataFrame(items, ORDER_ITEMS), products, k=3
     ).collect()
-    same_group = np.mean([(r.product_id >= 100) == (r.customer_id % 2 == 1) for r in recs])
+    same_group = np.mean([(r.product_id >= base + 100) == (r.customer_id % 2 == 1) for r in recs])
     assert same_group > 0.9
+    assert {r.customer_id for r in recs} == {base + c for c in range(40)} and len(recs) == 120
 
 
 def test_segments_and_jobs_cover_every_customer(spark):

@@ -61,7 +61,12 @@ def test_compaction_keeps_results_and_bounds_reads(spark):
         for k, v in rows:
             expected_latest[k] = v
             expected_sums[k] = expected_sums.get(k, 0) + v
-    got = {r.k: r.v for r in streams.read_result(spark, location, latest).collect()}
+    result = streams.read_result(spark, location, latest)
+    folders = {path.split("/_attempt=")[0] for path in result.inputFiles() if "/batches/" in path}
+    snapshots = {os.path.dirname(path) for path in result.inputFiles() if "/snapshot/" in path}
+    assert len(folders) == 2 and len(snapshots) == 1  # batches 6 and 7 follow the snapshot
+    assert len(os.listdir(f"{location}/_batch_commits")) == 3
+    got = {r.k: r.v for r in result.collect()}
     assert got == expected_latest
     got_sums = {r.k: r.v for r in streams.read_result(spark, location + "-sums", totals).collect()}
     assert got_sums == expected_sums
