@@ -290,68 +290,41 @@ def count_below(
 ) -> DataFrame:
     """Add ``out``: the number of rows of the same group with a strictly smaller value.
 
-    Exact, in one plan, and without a single-task global window. Rows are
-    collapsed to one row per distinct (group, value), so heavy ties cost
-    nothing. Each group's distinct values are cut into ``buckets`` ranges at
-    approximate quantiles computed by an aggregate (one small array per
-    group, broadcast); each range is ranked in its own task, and a running
-    sum over the per-range totals gives every range its offset. With
+    Exact and without a single-task global window. Rows are collapsed to one
+    row per distinct (group, value), so heavy ties cost nothing. These are cut
+    into ``buckets`` sorted ranges, each ranked in its own task, and a running
+    sum over the ranges' totals gives every range its offset. With
     ``total_col``, the group's number of non-null rows is added as well.
     Null values get a null count. ``buckets`` defaults to the session's
     shuffle partition count.
 
-    ``group_cols`` must name few groups (such as a handful of metrics): the
-    two broadcast tables hold one row per group and one row per (group,
-    bucket), so their size is bounded by groups times buckets, not by the data.
+    The broadcast table of offsets has one row per range and one more for each
+    group that begins inside a range, so ``group_cols`` must name few groups
+    (such as a handful of metrics).
     """
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = list(group_cols) or ["_all"]
     source = df if group_cols else df.withColumn("_all", F.lit(0))
     values = source.where(F.col(value_col).isNotNull()).groupBy(*groups, value_col).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    probabilities = [i / buckets for i in range(1, buckets)]
-    cuts = values.groupBy(*groups).agg(
-        F.percentile_approx(value_col, probabilities, 10 * buckets).alias("_cuts")
-        if probabilities
-        else F.array().cast(f"array<{dict(values.dtypes)[value_col]}>").alias("_cuts")
-    )
-    bucketed = values.join(F.broadcast(cuts), groups).withColumn(
-        "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value_col)))
-    )
+    ranges = split_into_ranges(values, groups, [F.col(value_col).asc()], buckets)
     in_group = Window.partitionBy(*groups)
-    offsets = (
-        bucketed.groupBy(*groups, "_bucket")
-        .agg(F.sum("_rows").alias("_bucket_rows"))
-        .withColumn(
-            "_bucket_offset",
-            F.coalesce(
-                F.sum("_bucket_rows").over(
-                    in_group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .withColumn("_group_rows", F.sum("_bucket_rows").over(in_group))
-        .drop("_bucket_rows")
-    )
-    within = F.coalesce(
-        F.sum("_rows").over(
-            Window.partitionBy(*groups, "_bucket")
-            .orderBy(value_col)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        ),
-        F.lit(0),
+    earlier = lambda window: F.coalesce(
+        F.sum("_rows").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    ranked = bucketed.withColumn("_within", within).join(
-        F.broadcast(offsets), [*groups, "_bucket"]
+    offsets = (
+        ranges.groupBy(*groups, "_part")
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumns({"_offset": earlier(in_group.orderBy("_part")), "_group_rows": F.sum("_rows").over(in_group)})
+        .drop("_rows")
     )
+    within = earlier(Window.partitionBy(*groups, "_part").orderBy(value_col))
+    ranked = ranges.withColumn("_within", within).join(F.broadcast(offsets), [*groups, "_part"])
     extra = [F.col("_group_rows").cast("bigint").alias(total_col)] if total_col else []
     ranked = ranked.select(
         *groups,
         value_col,
-        (F.col("_bucket_offset") + F.col("_within")).cast("bigint").alias(out),
+        (F.col("_offset") + F.col("_within")).cast("bigint").alias(out),
         *extra,
     )
     joined = source.join(ranked, [*groups, value_col], "left")

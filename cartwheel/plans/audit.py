@@ -28,14 +28,16 @@ def image_object(text: Column) -> Column:
 
     Valid JSON is an object exactly when its first non-blank character is
     ``{``, so the object test reads the text instead of the parsed value. The
-    parser stops after the first value, so the text is parsed inside an array
-    and inside an object: whatever follows an image breaks one of them or
-    becomes a second element.
+    parser stops after the first value, so the text is parsed inside an array,
+    where anything that follows an image breaks the array or becomes a second
+    element. Only a text with a ``]`` could end the array itself, so such a text is
+    also parsed inside an object.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     held = F.try_parse_json(F.concat(F.lit('{"image":'), text, F.lit("}")))
-    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(text.rlike(r"^\s*\{") & alone, F.try_variant_get(held, "$.image", "variant"))
+    whole = F.when(text.contains("]"), held.isNotNull()).otherwise(F.lit(True))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull() & whole
+    return F.when(text.rlike(r"^\s*\{") & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def with_images(audit: DataFrame) -> DataFrame:
