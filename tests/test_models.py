@@ -116,3 +116,15 @@ def test_segments_separate_planted_groups(spark):
         by_group.setdefault(r.customer_id % 2 == 0, set()).add(r.segment)
     assert len(by_group[True]) == 1 and len(by_group[False]) == 1
     assert by_group[True] != by_group[False]
+
+
+def test_cancellation_features_count_earlier_orders_of_each_kind(spark):
+    statuses = ["cancelled", "completed", "cancelled", "pending", "completed"]
+    orders = [_order(10 * c + j, c, j, status, 10) for c in range(2) for j, status in enumerate(statuses[c:])]
+    items, customers = (spark.createDataFrame([], schema) for schema in (ORDER_ITEMS, CUSTOMERS))
+    found = models.cancellation_features(_orders(spark, orders), items, customers).collect()
+    counts = {r.order_id: (r.earlier_orders, r.earlier_cancellations) for r in found}
+    expected = {
+        10 * c + j: (j, statuses[c : c + j].count("cancelled")) for c in range(2) for j in range(len(statuses) - c)
+    }
+    assert counts == expected
