@@ -289,6 +289,11 @@ def load_audit_log(spark: SparkSession, root: str, location: str | None = None)
     )
 
 
+def order_status_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Write the periods in which each order had each status at ``location`` or in a new folder."""
+    return audit.store_order_status_history(*_t(spark, root, "audit_log"), location or run_dir(spark, "history"))
+
+
 # Approximate aggregates and sampling.
 
 

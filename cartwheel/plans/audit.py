@@ -9,11 +9,11 @@ of key order and spacing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from cartwheel.operators.relational import count_earlier
+from cartwheel.operators.relational import count_earlier, split_into_ranges
 from cartwheel.schema import AUDIT_LOG
 from cartwheel.sources import storage
 from cartwheel.sources.tables import audit_once
@@ -174,6 +174,83 @@ SELECT * FROM v WHERE old_value IS DISTINCT FROM new_value
 """
 
 
+def _order_states(audit: DataFrame) -> DataFrame:
+    """The last audited state of each order at each time: `status`, and `deleted`, after which there is none.
+
+    Records count if their image is a valid object with an integer id and,
+    unless it is that of a deletion, a text as status.
+    """
+    deleted = F.col("operation") == "DELETE"
+    changes = audit.where((F.lower("table_name") == "orders") & F.col("operation").isin("INSERT", "UPDATE", "DELETE"))
+    image = image_object(F.when(deleted, F.col("old_data")).otherwise(F.col("new_data")))
+    status = F.try_variant_get("_image", "$.status", "variant")
+    text = F.when(F.schema_of_variant(status) == "STRING", F.try_variant_get("_image", "$.status", "string"))
+    return (
+        audit_once(changes)
+        .withColumn("_image", image)
+        .select("audit_id", "timestamp", object_id(F.col("_image")).alias("order_id"), deleted.alias("deleted"),
+                F.when(~deleted, text).alias("status"))
+        .where("order_id is not null and (deleted or status is not null)")
+        .groupBy("order_id", "timestamp")
+        .agg(F.max_by(F.struct("status", "deleted"), "audit_id").alias("state"))
+    )
+
+
+def order_status_history(audit: DataFrame) -> DataFrame:
+    """The periods in which each order had each status, from its audited changes.
+
+    Successive records with one status form one period, and a deletion ends
+    it. `valid_to` is the time of the order's first record after the period,
+    null if there is none. States are compared within sorted ranges, and each
+    range takes over the order's last state from the range before, so an order
+    with very many records does not end up in one task.
+    """
+    states = split_into_ranges(_order_states(audit), ["order_id"], [F.col("timestamp").asc()])
+    ranges = Window.partitionBy("order_id").orderBy("_part")
+    before = states.groupBy("order_id", "_part").agg(F.max_by("state", "timestamp").alias("_last"))
+    before = before.select("order_id", "_part", F.lag("_last").over(ranges).alias("_before"))
+    in_range = Window.partitionBy("order_id", "_part").orderBy("timestamp")
+    previous = F.coalesce(F.lag("state").over(in_range), F.col("_before"))
+    changes = states.join(before, ["order_id", "_part"]).withColumn("_previous", previous)
+    changes = changes.where(~F.col("state").eqNullSafe(F.col("_previous"))).select("order_id", "_part", "timestamp", "state")
+
+    following = ranges.rowsBetween(1, Window.unboundedFollowing)
+    after = changes.groupBy("order_id", "_part").agg(F.min("timestamp").alias("_first"))
+    after = after.select("order_id", "_part", F.min("_first").over(following).alias("_after"))
+    ended = F.coalesce(F.lead("timestamp").over(in_range), F.col("_after"))
+    return (
+        changes.join(after, ["order_id", "_part"])
+        .select("order_id", F.col("state.status").alias("status"), F.col("timestamp").alias("valid_from"),
+                ended.alias("valid_to"), F.col("state.deleted").alias("_deleted"))
+        .where("not _deleted")
+        .drop("_deleted")
+    )
+
+
+ORDER_STATUS_HISTORY_SQL = _DEDUP_AUDIT + f""",
+r AS (SELECT audit_id, timestamp, operation = 'DELETE' AS deleted,
+             CASE WHEN operation = 'DELETE' THEN old_data ELSE new_data END AS image
+      FROM a WHERE lower(table_name) = 'orders' AND operation IN ('INSERT', 'UPDATE', 'DELETE')),
+k AS (SELECT audit_id, timestamp, deleted, {_sql_id("image")} AS order_id,
+             CASE WHEN NOT deleted AND {_SQL_OBJECT_OK.format(x="image")} AND json_type(image, '$.status') = 'VARCHAR'
+                  THEN json_extract_string(image, '$.status') END AS status
+      FROM r),
+s AS (SELECT * FROM k WHERE order_id IS NOT NULL AND (deleted OR status IS NOT NULL)
+      QUALIFY row_number() OVER (PARTITION BY order_id, timestamp ORDER BY audit_id DESC) = 1),
+c AS (SELECT * FROM s WINDOW w AS (PARTITION BY order_id ORDER BY timestamp)
+      QUALIFY row_number() OVER w = 1 OR status IS DISTINCT FROM lag(status) OVER w OR deleted <> lag(deleted) OVER w),
+p AS (SELECT order_id, status, timestamp AS valid_from, deleted,
+             lead(timestamp) OVER (PARTITION BY order_id ORDER BY timestamp) AS valid_to FROM c)
+SELECT order_id, status, valid_from, valid_to FROM p WHERE NOT deleted
+"""
+
+
+def store_order_status_history(audit: DataFrame, location: str) -> DataFrame:
+    """Write the status history as the table at ``location`` and return it as stored."""
+    storage.replace_table(order_status_history(audit), location)
+    return storage.read_current(audit.sparkSession, location)
+
+
 _AUDIT_SCHEMA = StructType(
     [
         f if f.name not in ("old_data", "new_data") else StructField(f.name, VariantType(), True)
