@@ -439,6 +439,12 @@ def order_lines_after_load(spark: SparkSession, root: str, location: str | None
     return commits.append_order_lines(items, arrived, location or run_dir(spark, "lines"))
 
 
+def archive_old_orders(spark: SparkSession, root: str, location: str | None = None, **parameters) -> DataFrame:
+    """Move old orders with their lines into the archive at ``location`` or in a new folder."""
+    orders, items = _t(spark, root, "shop_orders", "order_items")
+    return commits.archive_old_orders(orders, items, location or run_dir(spark, "archive"), **parameters)
+
+
 def update_product_sales(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """Add newly arrived order lines to the monthly product sales at ``location`` or in a new folder."""
     tables = _t(spark, root, "order_items", "shop_orders", "new_order_items")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.expressions import line_value, month_start, ts_literal
+from cartwheel.functions.expressions import DEFAULT_AS_OF, cutoff, line_value, month_start, ts_literal
 from cartwheel.operators.relational import consecutive_ids
 from cartwheel.plans.analytics import email_key
 from cartwheel.plans.audit import image_object, object_id
@@ -145,6 +145,56 @@ def append_order_lines(items: DataFrame, arrived: DataFrame, location: str) -> D
     return storage.read_current_of(spark, location, "order_items").where(F.col("order_item_id") > mark)
 
 
+def archive_old_orders(
+    orders: DataFrame, items: DataFrame, location: str, as_of: str = DEFAULT_AS_OF, days: int = 365
+) -> DataFrame:
+    """Move orders placed ``days`` days before ``as_of`` or earlier, with their lines, into the archive.
+
+    The tables at ``location`` are `shop_orders` and `order_items`, which start
+    with the given rows, and `archived_orders` and `archived_lines`. Only files
+    that hold moved rows are written anew, and all four tables change with one
+    commit, unless a row were lost or doubled. Orders without a date stay, and
+    so do lines that name no moved order. Returns the orders archived by this
+    run with their number of lines; a second run finds none.
+    """
+    spark = orders.sparkSession
+    if storage.current_version(spark, location) is None:
+        in_ranges = lambda rows: rows.repartitionByRange("order_id").sortWithinPartitions("order_id")
+        tables = {"shop_orders": in_ranges(orders_once(orders)), "order_items": in_ranges(items)}
+        archive = {"archived_orders": orders.limit(0), "archived_lines": items.limit(0)}
+        storage.replace_tables(tables | archive, location)
+    is_old = F.coalesce(F.col("order_date") <= cutoff(as_of, days), F.lit(False))
+    old = stored_once(storage.read_current_of(spark, location, "shop_orders").where(is_old))
+    moved = old.select("order_id")
+    lines = stored_once(storage.read_current_of(spark, location, "order_items").join(moved, "order_id", "left_semi"))
+    if not old.isEmpty():
+        none = lambda table: table.where(F.lit(False))
+        edits = {
+            "shop_orders": (lambda table: table.where(is_old), lambda held: held.where(~is_old)),
+            "order_items": (
+                lambda table: table.join(moved, "order_id", "left_semi"),
+                lambda held: held.join(moved, "order_id", "left_anti"),
+            ),
+            "archived_orders": (none, lambda held: old),
+            "archived_lines": (none, lambda held: lines),
+        }
+
+        def check(grown: dict[str, int]) -> None:
+            if grown["shop_orders"] + grown["archived_orders"] or grown["order_items"] + grown["archived_lines"]:
+                raise ValueError(f"rows would be lost or doubled: {grown}")
+
+        storage.edit_tables(spark, location, edits, check)
+    counts = lines.groupBy("order_id").agg(F.count("*").alias("lines_archived"))
+    return old.select("order_id", "order_date").join(counts, "order_id", "left").fillna(0, ["lines_archived"])
+
+
+ARCHIVE_OLD_ORDERS_SQL = """
+SELECT o.order_id, o.order_date, (SELECT count(*) FROM order_items i WHERE i.order_id = o.order_id)::BIGINT AS lines_archived
+FROM (SELECT DISTINCT order_id, order_date FROM shop_orders) o
+WHERE o.order_date <= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 365 DAY
+"""
+
+
 def monthly_product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines, units and exact revenue per month and product over the lines of completed orders."""
     completed = orders.where(F.col("status") == "completed").select("order_id", "order_date")

@@ -85,9 +85,10 @@ def _write(df: DataFrame, target: str, files_per: str | None) -> list[str]:
     return [_path(path) for path in files]
 
 
-def _list_files(spark: SparkSession, location: str, version: str, files: set[str]) -> None:
-    listed = spark.createDataFrame([(path,) for path in sorted(files)], "path string")
-    listed.coalesce(1).write.parquet(f"{location}/_files/v={version}")
+def _list_files(spark: SparkSession, location: str, version: str, files: dict[str, set[str]]) -> None:
+    """Record which files make up each table of a version; a location's only table has the name ''."""
+    rows = [(name, path) for name in files for path in sorted(files[name])]
+    spark.createDataFrame(rows, "name string, path string").coalesce(1).write.parquet(f"{location}/_files/v={version}")
 
 
 def replace_table(
@@ -149,14 +150,19 @@ def _current_path(spark: SparkSession, location: str) -> str:
     return f"{location}/v={version}"
 
 
-def read_current(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """The committed contents of the table at ``location``, under ``schema`` if given."""
+def read_current(
+    spark: SparkSession, location: str, schema: StructType | None = None, name: str = ""
+) -> DataFrame:
+    """The committed contents of the table at ``location``, under ``schema`` if given.
+
+    With ``name``, those of one of several tables that were committed together.
+    """
     reader = spark.read.schema(schema) if schema else spark.read
     commit = current_commit(spark, location)
     if commit and commit["listed"]:
-        listed = spark.read.parquet(f"{location}/_files/v={commit['version']}").collect()
-        return reader.parquet(*[r["path"] for r in listed])
-    return reader.parquet(_current_path(spark, location))
+        listed = spark.read.parquet(f"{location}/_files/v={commit['version']}").where(F.col("name") == name)
+        return reader.parquet(*[r["path"] for r in listed.collect()])
+    return reader.parquet(f"{_current_path(spark, location)}/{name}".rstrip("/"))
 
 
 def file_paths(rows: DataFrame) -> list[str]:
@@ -169,15 +175,43 @@ def create_grouped(df: DataFrame, location: str, files_per: str) -> None:
     """Store ``df`` in files that hold one value of ``files_per`` each, ready for ``edit_table``."""
     spark, version = df.sparkSession, _new_version()
     files = _write(df, f"{location}/v={version}", files_per)
-    _list_files(spark, location, version, set(files))
+    _list_files(spark, location, version, {"": set(files)})
     _commit(spark, location, version, spark.read.parquet(*files).count(), None, listed=True)
 
 
+Edit = Callable[[DataFrame], DataFrame]
+
+
+def _rewrite(
+    table: DataFrame, affected: DataFrame, edit: Edit, target: str, order_by: Sequence[str] = (), files_per: str | None = None
+) -> tuple[list[str], set[str], int]:
+    """Write the files that hold ``affected`` rows anew, below ``target``.
+
+    Returns the files replaced, all files of the table afterwards, and by how many rows it grew.
+    """
+    replaced = file_paths(affected)
+    read = table.sparkSession.read.schema(table.schema)
+    held = read.parquet(*replaced) if replaced else table.limit(0)
+    rows = edit(held).select(table.columns)
+    if order_by:
+        rows = rows.repartitionByRange(max(1, len(replaced)), *order_by).sortWithinPartitions(*order_by)
+    written = _write(rows, target, files_per)
+    others = {_path(path) for path in table.inputFiles()} - set(replaced)
+    return replaced, others | set(written), read.parquet(*written).count() - held.count()
+
+
+def _commit_edit(spark: SparkSession, location: str, before, version: str, files: dict[str, set[str]], more: int) -> None:
+    _list_files(spark, location, version, files)
+    if current_version(spark, location) != before["version"]:
+        raise RuntimeError(f"the table at {location} was changed during the edit")
+    _commit(spark, location, version, before["rows"] + more, before["upto"], listed=True)
+
+
 def edit_table(
     spark: SparkSession,
     location: str,
     affected: Column,
-    edit: Callable[[DataFrame], DataFrame],
+    edit: Edit,
     order_by: Sequence[str] = (),
     files_per: str | None = None,
     also: dict[str, DataFrame] | None = None,
@@ -199,26 +233,41 @@ def edit_table(
     ``also`` is given. If another writer committed meanwhile, a RuntimeError
     leaves its version current.
     """
-    before = current_commit(spark, location)
-    table = read_current(spark, location)
-    replaced = file_paths(table.where(affected))
-    if not replaced and not also:
+    before, table = current_commit(spark, location), read_current(spark, location)
+    hit = table.where(affected)
+    if not also and hit.isEmpty():
         return []
-    held = spark.read.schema(table.schema).parquet(*replaced) if replaced else table.limit(0)
-    rows = edit(held).select(table.columns)
-    if order_by:
-        rows = rows.repartitionByRange(max(1, len(replaced)), *order_by).sortWithinPartitions(*order_by)
     version = _new_version()
-    written = _write(rows, f"{location}/v={version}", files_per)
-    for name, more in (also or {}).items():
-        more.write.parquet(f"{location}/{name}/v={version}")
-    others = {_path(path) for path in table.inputFiles()} - set(replaced)
-    _list_files(spark, location, version, others | set(written))
-    if current_version(spark, location) != before["version"]:
-        raise RuntimeError(f"the table at {location} was changed during the edit")
-    added = spark.read.parquet(*written).count()
-    removed = held.count() if replaced else 0
-    _commit(spark, location, version, before["rows"] - removed + added, before["upto"], listed=True)
+    replaced, files, more = _rewrite(table, hit, edit, f"{location}/v={version}", order_by, files_per)
+    for name, rows in (also or {}).items():
+        rows.write.parquet(f"{location}/{name}/v={version}")
+    _commit_edit(spark, location, before, version, {"": files}, more)
+    return replaced
+
+
+def edit_tables(
+    spark: SparkSession,
+    location: str,
+    edits: dict[str, tuple[Edit, Edit]],
+    check: Callable[[dict[str, int]], None] | None = None,
+) -> dict[str, list[str]]:
+    """Edit tables that were committed together, all with one new commit record.
+
+    For each table of the location, the first function picks the affected rows
+    and the second does what ``edit`` does in :func:`edit_table`. Picked rows
+    keep the column ``_metadata``, by which their files are found. ``check``
+    gets by how many rows each table grew, and raises to leave all tables as
+    they were. Returns the replaced files by table.
+    """
+    before, version = current_commit(spark, location), _new_version()
+    replaced, files, grown = {}, {}, {}
+    for name, (pick, edit) in edits.items():
+        table = read_current_of(spark, location, name)
+        picked = pick(table.select("*", "_metadata"))
+        replaced[name], files[name], grown[name] = _rewrite(table, picked, edit, f"{location}/v={version}/{name}")
+    if check:
+        check(grown)
+    _commit_edit(spark, location, before, version, files, sum(grown.values()))
     return replaced
 
 
@@ -234,7 +283,7 @@ def read_side(spark: SparkSession, location: str, name: str) -> DataFrame | None
 
 def read_current_of(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The committed contents of one of the tables that ``replace_tables`` wrote."""
-    return spark.read.parquet(f"{_current_path(spark, location)}/{name}")
+    return read_current(spark, location, name=name)
 
 
 def create_if_absent(df: DataFrame, location: str) -> bool:

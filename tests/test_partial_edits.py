@@ -150,3 +150,23 @@ def test_product_sales_grow_by_the_months_that_new_lines_touch(spark, request, f
     for _ in range(2):
         whole = jobs.update_product_sales(spark, root, location)
         assert_same_rows(whole, duck_for(root).sql(commits.UPDATE_PRODUCT_SALES_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_old_orders_move_to_the_archive_once(spark, request, folder):
+    root, location = request.getfixturevalue(folder), run_dir(spark, "test-archive")
+    orders, items = orders_once(read_table(spark, root, "shop_orders")), read_table(spark, root, "order_items")
+    stored = lambda name: storage.read_current_of(spark, location, name)
+
+    def assert_complete():
+        assert _rows(stored("shop_orders").unionByName(stored("archived_orders"))) == _rows(orders)
+        assert _rows(stored("order_items").unionByName(stored("archived_lines"))) == _rows(items)
+        assert stored("archived_lines").join(stored("archived_orders"), "order_id", "left_anti").isEmpty()
+
+    assert_same_rows(jobs.archive_old_orders(spark, root, location), duck_for(root).sql(commits.ARCHIVE_OLD_ORDERS_SQL))
+    assert_complete()
+    archived = set(stored("archived_orders").inputFiles())
+    assert jobs.archive_old_orders(spark, root, location).isEmpty()
+    more = jobs.archive_old_orders(spark, root, location, days=300)
+    assert more.count() > 0 and archived < set(stored("archived_orders").inputFiles())
+    assert_complete()
