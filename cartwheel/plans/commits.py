@@ -120,7 +120,9 @@ def append_order_lines(items: DataFrame, arrived: DataFrame, location: str) -> D
     incomplete new lines. Keys continue after the largest one the table ever
     held, which the commit record keeps, in ascending `import_id` order.
     Returns the appended lines. If the given lines repeat a key or lack a
-    required value, nothing is written and the result is empty.
+    required value, nothing is written and the result is empty. A new load
+    replaces the whole table, lines that an earlier run appended included;
+    their keys are not given again.
     """
     spark = items.sparkSession
     required = ["order_id", "product_id", "quantity", "unit_price"]
