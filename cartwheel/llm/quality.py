@@ -117,7 +117,9 @@ def thresholds(measured: DataFrame) -> DataFrame:
     A group's own limits are blended with those of its language, and these with
     those of all documents. The more documents a group has, the more its own count.
     Sketches are built once per group; those of a language and of all
-    documents are merges of them.
+    documents are merges of them. They are approximate and partly random, so
+    a limit can differ slightly between runs, and with it the verdict of a
+    document that lies almost on it.
     """
     rules = _rules()
     sources = store(
