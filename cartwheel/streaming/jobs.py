@@ -20,17 +20,13 @@ already seen.
 
 from __future__ import annotations
 
-import sys
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartwheel.functions.expressions import line_value, month_start, round_money
 from cartwheel.plans.operations import dead_percentage
@@ -38,11 +34,6 @@ from cartwheel.sources import storage
 
 _BATCH = "_batch"
 
-# The per-key state functions below run in Python workers. They are shipped
-# by value, so executors need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 Combine = Callable[[DataFrame], DataFrame]
 
 #: For rows that arrive in id order: a copy comes at most a million ids late.
@@ -256,86 +247,34 @@ def read_statement_latency(spark: SparkSession, location: str) -> DataFrame:
 
 # Live and dead row versions from a change log arriving out of seq order.
 
-_KEY_STATE = "last_seq long, live boolean"
-_VERSION_DELTAS = "table_name string, live_delta long, writes_delta long"
-
-
-def _version_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per (table, key): the change in live keys and in insert/update rows.
-
-    The state keeps the highest seq seen and whether that change left the
-    key live, so a change arriving late with a lower seq never overrides a
-    newer one.
-    """
-    table_name = key[0]
-    if state.exists:
-        last_seq, was_live = state.get
-        had_state = True
-    else:
-        last_seq, was_live, had_state = None, False, False
-    writes = 0
-    live = was_live
-    for changes in batches:
-        writes += int(changes["op"].isin(["INSERT", "UPDATE"]).sum())
-        top = changes.loc[changes["seq"].idxmax()]
-        if last_seq is None or int(top["seq"]) > last_seq:
-            last_seq = int(top["seq"])
-            live = top["op"] != "DELETE"
-    state.update((last_seq, bool(live)))
-    live_delta = int(live) - (int(was_live) if had_state else 0)
-    yield pd.DataFrame(
-        {"table_name": [table_name], "live_delta": [live_delta], "writes_delta": [writes]}
-    )
+_ROW_KEY = ["table_name", "row_key"]
 
 
 def dead_row_ratio_stream(
     changes: DataFrame, location: str, checkpoint: str, arrival_delay: str = "1 hour"
 ) -> StreamingQuery:
-    """Keep live and dead row-version counts per table current.
+    """Keep the live state and number of written versions of every row key current.
 
-    Changes arrive in ``changed_at`` order; each key's changes are ordered by
-    ``seq`` through per-key state, and each batch writes the per-table change
-    in live keys and written versions, which readers sum.
+    Changes arrive in ``changed_at`` order. A key is live if its change with
+    the highest ``seq`` is no deletion, so a change arriving late with a lower
+    ``seq`` never overrides a newer one. Each batch stores the keys it
+    touched, and readers count them per table.
     """
     once = arrived_once(changes, "seq", "changed_at", arrival_delay)
-    deltas = once.groupBy("table_name", "row_key").applyInPandasWithState(
-        _version_deltas,
-        _VERSION_DELTAS,
-        _KEY_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        per_table = batch.groupBy("table_name").agg(
-            F.sum("live_delta").alias("live_delta"), F.sum("writes_delta").alias("writes_delta")
-        )
-        result_sink(location, summed(["table_name"]))(per_table, batch_id)
-
-    return (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    keys = once.groupBy(*_ROW_KEY).agg(
+        F.max_by(F.col("op") != "DELETE", "seq").alias("live"),
+        F.count_if(F.col("op").isin("INSERT", "UPDATE")).alias("writes"),
     )
+    return _start(keys, location, checkpoint, "update", latest(_ROW_KEY))
 
 
 def read_dead_row_ratio(spark: SparkSession, location: str) -> DataFrame:
-    totals = read_result(spark, location, summed(["table_name"])).select(
-        "table_name",
-        F.col("live_delta").cast("bigint").alias("live_tuples"),
-        F.col("writes_delta").alias("_writes"),
+    totals = read_result(spark, location, latest(_ROW_KEY)).groupBy("table_name").agg(
+        F.count_if("live").alias("live_tuples"), F.sum("writes").alias("_writes")
     )
+    dead = F.col("_writes") - F.col("live_tuples")
     return totals.select(
-        "table_name",
-        "live_tuples",
-        (F.col("_writes") - F.col("live_tuples")).cast("bigint").alias("dead_tuples"),
-        dead_percentage(
-            F.col("_writes") - F.col("live_tuples"), F.col("live_tuples")
-        ).alias("dead_percentage"),
+        "table_name", "live_tuples", dead.alias("dead_tuples"), dead_percentage(dead, F.col("live_tuples")).alias("dead_percentage")
     )
 
 
