@@ -21,7 +21,8 @@ from cartwheel.functions.expressions import (
     round_money,
     ts_literal,
 )
-from cartwheel.operators.relational import count_below, join_key_totals, split_into_ranges, top_k_per_group
+from cartwheel.operators.relational import count_below, join_key_totals, split_into_ranges, spread, top_k_per_group
+from cartwheel.session import stored_once
 from cartwheel.sources.tables import orders_once
 
 _DEDUP_ORDERS = "WITH o AS (SELECT DISTINCT * FROM shop_orders)\n"
@@ -588,23 +589,30 @@ GROUP BY c.state
 """
 
 
+#: Product pairs that one task makes and counts.
+PAIRS_PER_TASK = 1_000_000
+
+
 def product_pair_copurchase(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     A pair can only reach ``min_orders`` if each of its products appears in
     that many orders, so rarer products are removed before orders are
     paired up (the a-priori rule). The pairing itself is an equi-join on
-    ``order_id`` restricted to ``product_a < product_b``, whose skewed
-    partitions adaptive execution splits, followed by a partially
-    aggregated count.
+    ``order_id`` restricted to ``product_a < product_b``, followed by a
+    partially aggregated count. The pairs are counted beforehand, so that the
+    orders are dealt over enough tasks however many pairs they make.
     """
-    baskets = items.select("order_id", "product_id").distinct()
+    baskets = spread(items.select("order_id", "product_id"), "order_id", items.count()).distinct()
     frequent = (
         baskets.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("_orders"))
         .where(F.col("_orders") >= min_orders)
     )
-    kept = join_key_totals(baskets, frequent, "product_id", "_orders")
+    kept = stored_once(join_key_totals(baskets, frequent, "product_id", "_orders").select("order_id", "product_id"))
+    sizes = kept.groupBy("order_id").count()
+    made = sizes.agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    kept = spread(kept, "order_id", made, PAIRS_PER_TASK)
     left = kept.select("order_id", F.col("product_id").alias("product_a"))
     right = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = left.join(right, "order_id").where(F.col("product_a") < F.col("product_b"))
