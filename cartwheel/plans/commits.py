@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.expressions import DEFAULT_AS_OF, cutoff, line_value, month_start, ts_literal
-from cartwheel.operators.relational import consecutive_ids
+from cartwheel.operators.relational import ROWS_PER_TASK, consecutive_ids, spread
 from cartwheel.plans.analytics import email_key
 from cartwheel.plans.audit import image_object, object_id
 from cartwheel.session import stored_once
@@ -160,22 +160,28 @@ def archive_old_orders(
     run with their number of lines; a second run finds none.
     """
     spark = orders.sparkSession
+    by_order = lambda rows: spread(rows, "order_id", rows.count())
     if storage.current_version(spark, location) is None:
-        in_ranges = lambda rows: rows.repartitionByRange("order_id").sortWithinPartitions("order_id")
-        tables = {"shop_orders": in_ranges(orders_once(orders)), "order_items": in_ranges(items)}
+        in_ranges = lambda rows, count: rows.repartitionByRange(
+            count // ROWS_PER_TASK + 1, "order_id"
+        ).sortWithinPartitions("order_id")
+        tables = {
+            "shop_orders": in_ranges(by_order(orders).distinct(), orders.count()),
+            "order_items": in_ranges(items, items.count()),
+        }
         archive = {"archived_orders": orders.limit(0), "archived_lines": items.limit(0)}
         storage.replace_tables(tables | archive, location)
     is_old = F.coalesce(F.col("order_date") <= cutoff(as_of, days), F.lit(False))
     old = stored_once(storage.read_current_of(spark, location, "shop_orders").where(is_old))
     moved = old.select("order_id")
-    lines = stored_once(storage.read_current_of(spark, location, "order_items").join(moved, "order_id", "left_semi"))
+    lines = stored_once(by_order(storage.read_current_of(spark, location, "order_items")).join(moved, "order_id", "left_semi"))
     if not old.isEmpty():
         none = lambda table: table.where(F.lit(False))
         edits = {
             "shop_orders": (lambda table: table.where(is_old), lambda held: held.where(~is_old)),
             "order_items": (
-                lambda table: table.join(moved, "order_id", "left_semi"),
-                lambda held: held.join(moved, "order_id", "left_anti"),
+                lambda table: by_order(table).join(moved, "order_id", "left_semi"),
+                lambda held: by_order(held).join(moved, "order_id", "left_anti"),
             ),
             "archived_orders": (none, lambda held: old),
             "archived_lines": (none, lambda held: lines),
@@ -186,7 +192,7 @@ def archive_old_orders(
                 raise ValueError(f"rows would be lost or doubled: {grown}")
 
         storage.edit_tables(spark, location, edits, check)
-    counts = lines.groupBy("order_id").agg(F.count("*").alias("lines_archived"))
+    counts = by_order(lines.select("order_id")).groupBy("order_id").agg(F.count("*").alias("lines_archived"))
     return old.select("order_id", "order_date").join(counts, "order_id", "left").fillna(0, ["lines_archived"])
 
 
