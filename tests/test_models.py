@@ -128,3 +128,12 @@ def test_cancellation_features_count_earlier_orders_of_each_kind(spark):
         10 * c + j: (j, statuses[c : c + j].count("cancelled")) for c in range(2) for j in range(len(statuses) - c)
     }
     assert counts == expected
+
+
+def test_cancellation_features_are_computed_once_for_the_whole_training(spark, monkeypatch):
+    stored, keep = [], models.stored_once
+    monkeypatch.setattr(models, "stored_once", lambda frame: stored.append(frame.columns) or keep(frame))
+    orders = [_order(i, i % 7, i, "cancelled" if i % 4 == 0 else "completed", 10 + i) for i in range(60)]
+    items, customers = (spark.createDataFrame([], schema) for schema in (ORDER_ITEMS, CUSTOMERS))
+    models.cancellation_risk_model(_orders(spark, orders), items, customers)
+    assert ["cancelled" in columns and "earlier_orders" in columns for columns in stored].count(True) == 1
