@@ -137,3 +137,22 @@ def test_cancellation_features_are_computed_once_for_the_whole_training(spark, m
     items, customers = (spark.createDataFrame([], schema) for schema in (ORDER_ITEMS, CUSTOMERS))
     models.cancellation_risk_model(_orders(spark, orders), items, customers)
     assert ["cancelled" in columns and "earlier_orders" in columns for columns in stored].count(True) == 1
+
+
+def test_only_the_best_products_around_each_purchase_are_ranked(spark, monkeypatch):
+    # Made-up baskets: each customer buys three of twenty products, which all end up as companions.
+    from decimal import Decimal
+
+    orders = [_order(10 * c + j, c, j, "completed", 10) for c in range(60) for j in range(3)]
+    bought = [(10 * c + j, (c * (j + 1) + 5 * j) % 20) for c in range(60) for j in range(3)]
+    items = [(i, oid, p, 1, Decimal("1.00"), Decimal("0")) for i, (oid, p) in enumerate(bought)]
+    ranked, rank = [], models.top_k_per_group
+    monkeypatch.setattr(
+        models, "top_k_per_group", lambda df, groups, *a, **kw: ranked.append((groups, df)) or rank(df, groups, *a, **kw)
+    )
+    recs = models.product_recommendations(
+        _orders(spark, orders), spark.createDataFrame(items, ORDER_ITEMS), spark.range(20).toDF("product_id"), k=1
+    )
+    assert recs.count() == 60
+    (scored,) = [df for groups, df in ranked if groups == ["user"]]
+    assert scored.groupBy("user").count().where("count > 4").isEmpty()  # one for each purchase and the best seller
