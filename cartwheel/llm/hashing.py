@@ -32,7 +32,7 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about `limit` bytes of `column`, or one longer row.
 
     Slices are copies: a large batch is given back to the system before the next one arrives.
@@ -61,15 +61,20 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, offsets - offsets[0]
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """`base**i` for each i below `count`, as products of a few low and high powers."""
+    low = np.multiply.accumulate(np.r_[np.uint64(1), np.full(1023, base)])
+    high = np.multiply.accumulate(np.r_[np.uint64(1), np.full(count // 1024, low[-1:] * base)])
+    return np.multiply.outer(high, low).ravel()[:count]
+
+
 def prefix_hashes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums of `values[i] * M**i`, and the powers `M**-i`, both modulo 2**64.
 
     The hash of the span [a, b) is `(sums[b] - sums[a]) * inverse[a]`; it
     depends on the span's values alone.
     """
-    size = len(values)
-    powers = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, MULTIPLIER)])
-    inverse = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, _INVERSE)])
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(values * powers[:-1], out=sums[1:])
+    powers, inverse = _powers(MULTIPLIER, len(values)), _powers(_INVERSE, len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers, out=sums[1:])
     return sums, inverse

@@ -24,12 +24,14 @@ from cartwheel.llm.shingles import band_keys, shingle_sets, superminhash
 BANDS, ROWS = 40, 5
 #: Texts compared at once in a task: at most two blocks of this many.
 BLOCK = 512
+#: Bytes of text whose signatures are computed together.
+SIGNED = 1 << 22
 
 
 def _sign(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            sets = shingle_sets(batch["text"], width)
+        for batch in slices(batches, "text", SIGNED):
+            sets = [s for part in slices([batch], "text") for s in shingle_sets(part["text"], width)]
             keys = band_keys(superminhash(sets, BANDS * ROWS), BANDS).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [

@@ -147,7 +147,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids` (32-bit
     little-endian). Null and empty texts give the end id alone. `tokenizer` is
     the path of a definition (JSON) that drops white space; every word between
-    spaces or line ends is encoded on its own, once per task as a rule.
+    spaces or line ends is encoded on its own, once per task as a rule, and so
+    are equal texts that follow each other.
     Repeated rows give their own pieces; other columns are not read.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
@@ -177,14 +178,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
             return b"".join([ids_of(piece) for piece, _ in cut(normalize(word))])
 
         known = Remembered(encode, limit=400_000)
+        before, ids = None, bytes(4)
         for batch in slices(batches, "text"):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                if any(s in (text or "") for s in special):
-                    ids = np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-                else:
-                    ids = b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" ")))
-                ids += bytes(4)
+                if text != before:  # the copies of a mix follow each other
+                    if any(s in (text or "") for s in special):
+                        ids = np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                    else:
+                        ids = b"".join(map(known.__getitem__, (text or "").replace("\n", " ").split(" ")))
+                    ids += bytes(4)
+                    before = text
                 for start in range(0, len(ids), 4 * capacity):
                     part = ids[start : start + 4 * capacity]
                     rows.append((doc_id, start // (4 * capacity), start // 4, len(part) // 4, part))

@@ -43,7 +43,7 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Repeated windows are found by sorting numbers that hold a window's hash in
     the upper bits and its position in the lower ones, so the cost of a text
-    grows as n log n with its length.
+    grows as n log n with its length. Texts whose windows all differ skip that.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     steps = [
@@ -57,10 +57,16 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
             "_shift": F.length(F.bin(F.size("_words"))),
         },
+        {
+            "_triples": F.expr(
+                "slice(zip_with(zip_with(_hashes, slice(_hashes, 2, size(_hashes)), (a, b) -> xxhash64(a, b)),"
+                " slice(_hashes, 3, size(_hashes)), (a, b) -> xxhash64(a, b)), 1, greatest(size(_hashes) - 2, 0))"
+            )
+        },
         {
             "_windows": F.expr(
-                "sort_array(if(n_words < 3, cast(array() as array<bigint>), transform(sequence(0, int(n_words) - 3),"
-                " i -> shiftleft(xxhash64(_hashes[i], _hashes[i + 1], _hashes[i + 2]), _shift) | i)))"
+                "if(size(array_distinct(_triples)) = size(_triples), cast(array() as array<bigint>),"
+                " sort_array(transform(_triples, (x, i) -> shiftleft(x, _shift) | i)))"
             )
         },
         {

@@ -20,20 +20,28 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.graph import store
 from cartwheel.llm.hashing import BYTE_VALUES, mix, prefix_hashes, slices, text_bytes
-from cartwheel.llm.suffix_array import suffix_array
+from cartwheel.llm.suffix_array import sorted_suffixes
 
 GRAM = 48
 #: Bytes per suffix array, and starts of strings in a long text that are looked at at once.
 SHARD = 1 << 20
+#: Bytes of neighbouring texts that are looked at together.
+BLOCK = 1 << 19
+#: Lower bits of a number that hold a place among the bytes looked at at once.
+PLACE_BITS = 24
 SPANS = "array<struct<start: long, end: long>>"
 
 
 def span_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the `length` bytes from each position that has as many after it."""
+    """Hash of the `length` bytes, below 256, from each position that has as many after it."""
     if len(data) < length:
         return np.empty(0, np.uint64)
-    sums, inverse = prefix_hashes(BYTE_VALUES[data])
-    return mix((sums[length:] - sums[:-length]) * inverse[: len(data) - length + 1])
+    hashes, have = BYTE_VALUES[data], 1
+    while have < length:
+        step = min(have, length - have)
+        hashes = hashes[:-step] * (BYTE_VALUES[have] | np.uint64(1)) + hashes[step:]
+        have += step
+    return mix(hashes)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,82 +49,43 @@ def anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
 
     `data` holds several texts, cut at `offsets`; strings do not cross a cut.
     Of equal inner runs the leftmost counts, so the choice depends on the string alone.
+    Inner runs are compared by the upper bits of their hashes; the lower ones hold their places.
     """
+    sizes = np.diff(offsets)
+    begin, end = offsets[:-1][sizes >= width], offsets[1:][sizes >= width] - width + 1
+    if not len(begin):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     gram = min(GRAM, width)
-    least = span_hashes(data, gram)
-    if len(data) < width:
-        return np.empty(0, np.int64), np.empty(0, np.int64), least[:0]
-    place, have, want = np.arange(len(least), dtype=np.int32), 1, width - gram + 1
+    hashes = span_hashes(data, gram)
+    places = np.uint64((1 << PLACE_BITS) - 1)
+    least = (hashes & ~places) | np.arange(len(hashes), dtype=np.uint64)
+    have, want = 1, width - gram + 1
     while have < want:
         step = min(have, want - have)
-        right = least[step:] < least[:-step]
-        least, place = np.where(right, least[step:], least[:-step]), np.where(right, place[step:], place[:-step])
+        least = np.minimum(least[step:], least[:-step])
         have += step
-    inside = np.zeros(len(least) + 1, np.int32)
-    sizes = np.diff(offsets)
-    begin, end = offsets[:-1][sizes >= width], offsets[1:][sizes >= width] - width + 1
-    np.add.at(inside, begin, 1)
-    np.add.at(inside, end, -1)
-    inside = np.cumsum(inside[:-1]) > 0
-    new = np.r_[True, place[1:] != place[:-1]]
-    new[begin] = True
-    starts = np.flatnonzero(new & inside)
-    over = np.flatnonzero(np.r_[new | ~inside, True])
-    return starts, over[np.searchsorted(over, starts, side="right")], least[starts]
-
-
-def permuted_common_prefixes(data: np.ndarray, before: np.ndarray, room: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of each suffix and the one `before` it in the suffix array, in text order.
-
-    Where the letters in front of both suffixes agree, the length is one less than
-    at the previous position. So only the other positions, and those in
-    `first`, are compared, eight bytes at a time. No length exceeds the `room` at either suffix.
-    """
-    size = len(data)
-    windows = np.lib.stride_tricks.sliding_window_view(np.r_[data, np.zeros(8, np.uint8)], 8)
-    windows = np.ascontiguousarray(windows[:size]).view(np.uint64).ravel()
-    front = np.r_[np.uint8(0), data[:-1]]
-    begins = np.zeros(size, bool)
-    begins[first] = True  # no letter of a chunk stands in front of these
-    compared = (front != front[before]) | begins | begins[before]
-    left = np.flatnonzero(compared)
-    right = before[left]
-    most = np.minimum(room[left], room[right])
-    length, open_rows = np.zeros(len(left), np.int64), np.flatnonzero(most > 0)
-    while len(open_rows):
-        at = length[open_rows]
-        differing = windows[left[open_rows] + at] ^ windows[right[open_rows] + at]
-        equal = np.full(len(differing), 8)
-        unequal = np.flatnonzero(differing)
-        lowest = differing[unequal] & (~differing[unequal] + np.uint64(1))
-        equal[unequal] = np.log2(lowest.astype(np.float64)).astype(np.int64) // 8
-        length[open_rows] += equal
-        open_rows = open_rows[(equal == 8) & (length[open_rows] < most[open_rows])]
-    run = np.cumsum(compared) - 1
-    return np.minimum(length, most)[run] - (np.arange(size) - left[run])
+    edges = np.unique(np.concatenate([np.flatnonzero(least[1:] != least[:-1]) + 1, begin, end]))
+    text = np.searchsorted(begin, edges[:-1], side="right") - 1
+    inside = np.flatnonzero((text >= 0) & (edges[:-1] < end[text]))
+    starts = edges[inside]
+    return starts, edges[inside + 1], hashes[(least[starts] & places).astype(np.int64)]
 
 
 def repeated_starts(chunks: list[bytes], width: int) -> list[np.ndarray]:
     """For each distinct chunk, which of its `width`-byte strings start elsewhere in the chunks too.
 
-    Neighbours in the suffix array are the suffixes with the longest common
-    prefixes, so a string is repeated if one with a neighbour has `width` bytes.
+    Suffixes that begin with the same `width` bytes are neighbours in the suffix array.
     """
     sizes = np.array([len(c) for c in chunks])
-    data = np.frombuffer(b"\0".join(chunks) + b"\0", np.uint8)
-    text = data.astype(np.uint16) + 2
+    text = np.frombuffer(b"\0".join(chunks) + b"\0", np.uint8).astype(np.uint16) + 1
     ends = np.cumsum(sizes + 1) - 1
-    text[ends] = 1
-    order = suffix_array(np.r_[text, 0].astype(np.uint16))[1:]
-    before = np.empty(len(order), np.int64)
-    before[order] = np.r_[order[0], order[:-1]]
-    begins = ends - sizes
-    room = np.repeat(ends, sizes + 1) - np.arange(len(data))
-    room[order[0]] = 0  # nothing comes before the first suffix
-    at = np.flatnonzero(permuted_common_prefixes(data, before, room, begins) >= width)
-    found = np.zeros(len(order), bool)
-    found[at] = found[before[at]] = True
-    return [found[begin : begin + size] for begin, size in zip(begins.tolist(), sizes.tolist())]
+    text[ends] = 0  # strings that reach over the end of a chunk equal no string within one
+    order, new = sorted_suffixes(text, width)
+    found = np.empty(len(order), bool)
+    found[order] = ~(new & np.r_[new[1:], True])
+    return [
+        found[end - size : end] & (np.arange(size) <= size - width) for end, size in zip(ends.tolist(), sizes.tolist())
+    ]
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
@@ -134,30 +103,35 @@ def _at_most_twice(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray,
     return owners[new], hashes[new]
 
 
-def _repeated_chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For each chunk of a text, the number of the first equal one, told by 64-bit hashes."""
+def _repeated_chunks(
+    data: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray
+) -> np.ndarray:
+    """For each chunk, the number of the first equal one of its owner, told by 64-bit hashes."""
     first = np.arange(len(starts))
-    _, group, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
+    owned = mix(hashes ^ mix(owners.astype(np.uint64)))
+    _, group, sizes = np.unique(owned, return_inverse=True, return_counts=True)
     several = np.flatnonzero(sizes[group] > 1)
     if len(several):
         sums, inverse = prefix_hashes(BYTE_VALUES[data])
         content = (sums[ends[several]] - sums[starts[several]]) * inverse[starts[several]]
-        content = mix(content ^ mix((ends - starts)[several].astype(np.uint64)))
+        content = mix(content ^ mix((ends - starts)[several].astype(np.uint64)) ^ owned[several])
         _, leader, member = np.unique(content, return_index=True, return_inverse=True)
         first[several] = several[leader][member]
     return first
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Spans in rising order of their starts, with those that touch joined."""
+def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Start and end of spans in rising order of their starts, with those of one owner that touch joined."""
+    if not len(starts):
+        return np.empty((0, 2), np.int64)
     reach = np.maximum.accumulate(ends)
-    new = np.flatnonzero(np.r_[True, starts[1:] > reach[:-1]])
-    yield from zip(starts[new].tolist(), reach[np.r_[new[1:], len(starts)] - 1].tolist())
+    new = np.flatnonzero(np.r_[True, (starts[1:] > reach[:-1]) | (owners[1:] != owners[:-1])])
+    return np.stack([starts[new], reach[np.r_[new[1:], len(starts)] - 1]], axis=1)
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress `text`, so that shuffles move fewer bytes."""
-    press = zstandard.ZstdCompressor(level=3).compress
+    press = zstandard.ZstdCompressor(level=1).compress
     for batch in slices(batches, "text"):
         packed = pa.array([None if t is None else press(t) for t in batch["text"].cast(pa.binary()).to_pylist()], pa.binary())
         at = batch.schema.get_field_index("text")
@@ -197,47 +171,80 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
                 copies = pa.array(np.full(len(batch), int(start == 0)))
                 yield pa.RecordBatch.from_arrays([batch["digest"], lists, copies], ["digest", "anchors", "copies"])
 
-    def chunks_of(text: bytes, wanted: np.ndarray) -> Iterator[tuple[int, bytes | None, int, int]]:
-        """Anchor, bytes and place of each distinct chunk, and 2 if it occurs again in the text.
+    def blocks(texts: Iterable[bytes]) -> Iterator[tuple[bytes, list[int], int, int]]:
+        """Neighbouring texts as one string, where they begin and end in it, the number of the first, and its bytes before.
 
-        Repeats within the text need no suffix array: where they lie follows, without bytes, as start and end.
+        A long text comes alone, in overlapping parts.
         """
-        for base in range(0, len(text), SHARD):
-            data = np.frombuffer(text, np.uint8)[base : base + SHARD + width - 1]
-            starts, ends, hashes = anchors(data, np.array([0, len(data)]), width)
-            hashes = hashes.view(np.int64)
-            chosen = np.isin(hashes, wanted)
-            starts, ends, hashes = starts[chosen], ends[chosen] + width - 1, hashes[chosen]
-            first = _repeated_chunks(data, starts, ends, hashes)
-            times = np.bincount(first, minlength=len(first))
-            for i in np.flatnonzero(times).tolist():
-                yield int(hashes[i]), text[base + starts[i] : base + ends[i]], base + int(starts[i]), min(2, int(times[i]))
-            again = times[first] > 1
-            if again.any():
-                for start, end in _merged(starts[again], ends[again]):
-                    yield start, None, base + start, base + end
+        joined, cuts, first = [], [0], 0
+        for i, text in enumerate(texts):
+            if cuts[-1] and cuts[-1] + len(text) > BLOCK:
+                yield b"".join(joined), cuts, first, 0
+                joined, cuts, first = [], [0], i
+            if len(text) > SHARD:
+                for base in range(0, len(text), SHARD):
+                    part = text[base : base + SHARD + width - 1]
+                    yield part, [0, len(part)], i, base
+                text = b""
+            if not cuts[-1]:
+                joined, cuts, first = [], [0], i
+            joined.append(text)
+            cuts.append(cuts[-1] + len(text))
+        yield b"".join(joined), cuts, first, 0
 
     def cut_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Anchor, bytes and place of each distinct chunk of a text, and 2 if the chunk or the text occurs again.
+
+        Repeats within the text need no suffix array: where they lie follows, without bytes, as start and end.
+        """
         for batch in slices(batches, "text", 1 << 19):
-            out: list[list] = [[], [], [], [], []]
-            for key, packed, wanted, copies in zip(*(batch[c].to_pylist() for c in batch.schema.names)):
-                for anchor, chunk, start, count in chunks_of(_unpack(packed), np.array(wanted, np.int64)):
-                    row = (anchor, chunk, key, start, count if chunk is None else max(count, copies))
-                    for column, value in zip(out, row):
-                        column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(out, chunk_schema)], schema=chunk_schema)
+            wanted = np.unique(batch["anchors"].flatten().to_numpy())
+            copies = batch["copies"].to_numpy()
+            for body, cuts, row, base in blocks(map(_unpack, batch["text"].to_pylist())):
+                data = np.frombuffer(body, np.uint8)
+                starts, ends, hashes = anchors(data, np.array(cuts), width)
+                chosen = np.isin(hashes.view(np.int64), wanted)
+                starts, ends, hashes = starts[chosen], ends[chosen] + width - 1, hashes[chosen]
+                owners = np.searchsorted(cuts, starts, side="right") - 1
+                first = _repeated_chunks(data, owners, starts, ends, hashes)
+                times = np.bincount(first, minlength=len(first))
+                kept, again = np.flatnonzero(times), np.flatnonzero(times[first] > 1)
+                chunks = [body[start:end] for start, end in zip(starts[kept].tolist(), ends[kept].tolist())]
+                counts = np.maximum(np.minimum(times[kept], 2), copies[row + owners[kept]])
+                spans = _merged(owners[again], starts[again], ends[again])
+                places = np.r_[starts[kept], spans[:, 0]]
+                within = np.searchsorted(cuts, places, side="right") - 1
+                offset = base - np.array(cuts)[within]
+                columns = [
+                    pa.array(np.r_[hashes[kept].view(np.int64), spans[:, 0]]),
+                    pa.array(chunks + [None] * len(spans), pa.binary()),
+                    batch["digest"].take(pa.array(row + within)),
+                    pa.array(places + offset),
+                    pa.array(np.r_[counts, spans[:, 1] + offset[len(kept) :]]),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "chunk", "digest", "offset", "copies"])
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by anchor and chunk; equal chunks enter the suffix array once."""
+        """Rows come sorted by anchor and chunk; equal chunks enter the suffix array once.
+
+        A chunk that shares its anchor with no other one needs none: its strings differ from each other,
+        as each has the anchor at another place.
+        """
         chunks: list[bytes] = []
+        anchored: list[int] = []
         owners: list[list[tuple[bytes, int, int]]] = []
         known: list[tuple[bytes, int, int]] = []
-        size, anchor = 0, None
+        size, anchor, none = 0, None, np.empty(0, bool)
 
         def flush() -> Iterator[pa.RecordBatch]:
             keys, firsts, lasts = map(list, zip(*known)) if known else ([], [], [])
             known.clear()
-            for chunk, rows, flags in zip(chunks, owners, repeated_starts(chunks, width) if chunks else []):
+            under = np.array(anchored, np.int64)
+            same = np.r_[False, under[1:] == under[:-1], False][: len(under) + 1]
+            shared = np.flatnonzero(same[1:] | same[:-1]) if len(under) else []
+            compared = dict(zip(shared, repeated_starts([chunks[i] for i in shared], width))) if len(shared) else {}
+            for i, (chunk, rows) in enumerate(zip(chunks, owners)):
+                flags = compared.get(i, none)
                 if sum(copies for *_, copies in rows) > 1:
                     flags = np.arange(len(chunk)) <= len(chunk) - width
                 for start, end in _runs(flags).tolist():
@@ -255,18 +262,16 @@ def repeated_spans(texts: DataFrame, width: int = 200) -> DataFrame:
                     continue
                 if key != anchor and size > SHARD:
                     yield from flush()
-                    chunks, owners, size = [], [], 0
+                    chunks, anchored, owners, size = [], [], [], 0
                 if key != anchor or chunk != chunks[-1]:
                     chunks.append(chunk)
+                    anchored.append(key)
                     owners.append([])
                     size += len(chunk)
                 owners[-1].append((owner, offset, copies))
                 anchor = key
         yield from flush()
 
-    chunk_schema = pa.schema(
-        [("anchor", pa.int64()), ("chunk", pa.binary()), ("digest", pa.binary()), ("offset", pa.int64()), ("copies", pa.int64())]
-    )
     listed = store(texts.mapInArrow(list_anchors, "digest binary, anchors array<long>, copies long").where(F.size("anchors") > 0))
     short = F.xxhash64("digest").alias("short")  # texts that share it only get each other's anchors, too
     single = listed.select(short, F.explode("anchors").alias("anchor"))

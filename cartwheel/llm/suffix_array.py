@@ -1,9 +1,9 @@
-"""Suffix arrays by induced sorting, on numpy arrays.
+"""Suffix arrays by prefix doubling, on numpy arrays.
 
-A suffix is of type S if it is smaller than the one to its right, else of type
-L. The S suffixes right after an L suffix (leftmost-smaller ones) are sorted
-first; one scan from each side then induces the order of all others. Scans go
-bucket by bucket (first letters), each as a few array operations.
+The order of all runs of 2n letters follows from that of the runs of n letters,
+so the length that is told apart doubles with each sort. A sort moves plain
+64-bit numbers that hold a run's code in the upper bits and its place in the
+lower ones.
 """
 
 from __future__ import annotations
@@ -11,113 +11,42 @@ from __future__ import annotations
 import numpy as np
 
 
-def _place(array: np.ndarray, heads: np.ndarray, letters: np.ndarray, suffixes: np.ndarray, step: int) -> None:
-    """Append suffixes to the buckets of their letters in the given order, moving the bucket ends by `step`."""
-    order = np.argsort(letters, kind="stable")
-    letters, suffixes = letters[order], suffixes[order]
-    counts = np.bincount(letters, minlength=len(heads))
-    first = np.cumsum(counts) - counts
-    array[heads[letters] + step * (np.arange(len(letters)) - first[letters])] = suffixes
-    heads += step * counts
+def _sorted_places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in rising order of their codes, then of themselves, and which of them start a new code."""
+    bits = np.uint64(len(codes).bit_length())
+    if int(codes.max()).bit_length() + int(bits) <= 64:
+        keys = np.sort((codes << bits) | np.arange(len(codes), dtype=np.uint64))
+        order, found = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), keys >> bits
+    else:
+        order = np.argsort(codes, kind="stable")
+        found = codes[order]
+    return order, np.r_[True, found[1:] != found[:-1]]
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, starts: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """The order of all suffixes, given that of the leftmost-smaller ones."""
-    letters = np.flatnonzero(np.diff(starts))
-    array = np.full(len(text), -1, np.int64)
-    tails = starts[1:] - 1
-    _place(array, tails, text[leftmost[::-1]], leftmost[::-1], -1)
-    seeds, heads = tails + 1, starts[:-1].copy()
-    for letter in letters:
-        done = starts[letter]
-        while True:
-            stop = heads[letter]
-            front = array[done:stop]
-            last = len(front) == 0
-            if last:
-                front = array[seeds[letter] : starts[letter + 1]]
-            front = front[front > 0] - 1
-            front = front[~smaller[front]]
-            if len(front):
-                _place(array, heads, text[front], front, 1)
-            if last:
-                break
-            done = stop
-    tails = starts[1:] - 1
-    for letter in letters[::-1]:
-        done = starts[letter + 1] - 1
-        while True:
-            stop = tails[letter]
-            front = array[stop + 1 : done + 1][::-1]
-            last = len(front) == 0
-            if last:
-                front = array[starts[letter] : heads[letter]][::-1]
-            front = front[front > 0] - 1
-            front = front[smaller[front]]
-            if len(front):
-                _place(array, tails, text[front], front, -1)
-            if last:
-                break
-            done = stop
-    return array
+def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all suffixes in rising order of their first `depth` letters, and which differ in these from the one before.
 
-
-def _rank_sequences(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a string of names, by ranks of runs of 1, 2, 4, .. names."""
-    ranks, width = names.astype(np.int64), 1
-    order = np.argsort(ranks, kind="stable")
-    while True:
-        found = ranks[order]
-        new = np.r_[True, found[1:] != found[:-1]]
-        tied = ~(new & np.r_[new[1:], True])
-        if not tied.any() or width >= len(names):
-            return order
-        open_rows = order[tied]
-        following = np.where(open_rows + width < len(ranks), ranks[np.minimum(open_rows + width, len(ranks) - 1)] + 1, 0)
-        again = np.lexsort((following, ranks[open_rows]))
-        order[tied] = open_rows[again]
-        changed = np.zeros(len(names), bool)
-        base, next_rank = ranks[open_rows][again], following[again]
-        changed[np.flatnonzero(tied)[1:]] = (base[1:] == base[:-1]) & (next_rank[1:] != next_rank[:-1])
-        starts = np.where(new | changed, np.arange(len(names)), 0)
-        ranks = np.empty_like(ranks)
-        ranks[order] = np.maximum.accumulate(starts)
-        width *= 2
+    `text` holds whole numbers below 2**16 and fewer than 2**31 of them. A suffix that ends early
+    comes before those that continue it; equal ones stay in text order.
+    """
+    codes, have, ranked = text.astype(np.uint64) + np.uint64(1), 1, False
+    room = 64 - len(text).bit_length()
+    while have < depth:
+        bits = int(codes.max()).bit_length()
+        if 2 * bits > room and not ranked:
+            order, new = _sorted_places(codes)
+            if new.all():
+                return order, new
+            codes[order] = np.cumsum(new, dtype=np.uint64)
+            ranked = True
+            continue
+        step = min(have, depth - have)
+        longer = codes << np.uint64(bits)
+        longer[:-step] |= codes[step:]
+        codes, have, ranked = longer, have + step, False
+    return _sorted_places(codes)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Positions of all suffixes in rising order.
-
-    `text` holds small whole numbers and ends with a 0 that occurs nowhere else.
-    """
-    size = len(text)
-    if size < 2:
-        return np.arange(size)
-    step = np.sign(np.diff(text.astype(np.int32)))
-    differs = np.where(step != 0, np.arange(size - 1), size - 1)
-    following = np.minimum.accumulate(differs[::-1])[::-1]
-    smaller = np.append(step[np.minimum(following, size - 2)] > 0, True)
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    starts = np.r_[0, np.cumsum(np.bincount(text))]
-
-    # Sort the pieces from one leftmost-smaller position to the next, and name them by rank.
-    array = _induce(text, smaller, starts, leftmost)
-    is_leftmost = np.zeros(size, bool)
-    is_leftmost[leftmost] = True
-    pieces = array[is_leftmost[array]]
-    ends = np.empty(size, np.int64)
-    ends[leftmost] = np.r_[leftmost[1:], size - 1]
-    length = ends[pieces] - pieces
-    same = length[1:] == length[:-1]
-    left, right, length = pieces[:-1][same], pieces[1:][same], length[1:][same]
-    at, equal = 0, np.ones(len(left), bool)
-    while True:
-        open_rows = np.flatnonzero(equal & (length >= at))
-        if not len(open_rows):
-            break
-        equal[open_rows] = text[left[open_rows] + at] == text[right[open_rows] + at]
-        at += 1
-    same[same] = equal
-    names = np.empty(size, np.int64)
-    names[pieces] = np.cumsum(np.r_[0, ~same])
-    return _induce(text, smaller, starts, leftmost[_rank_sequences(names[leftmost])])
+    """Positions of all suffixes in rising order."""
+    return sorted_suffixes(text, len(text))[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwheel.llm import mixing, near_duplicates, packing, quality, repeated_text, token_counts, top_matches, url_rules
-from cartwheel.llm.suffix_array import suffix_array
+from cartwheel.llm.suffix_array import sorted_suffixes, suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, anchor string, node long, bands int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -168,6 +168,16 @@ def test_suffix_array_sorts_all_suffixes():
         assert suffix_array(text).tolist() == sorted(range(len(plain)), key=lambda i: plain[i:])
 
 
+def test_suffixes_are_sorted_to_a_depth():
+    draw = np.random.default_rng(1)
+    for size in range(1, 90):
+        text, depth = draw.integers(0, 3, size).astype(np.uint16), 1 + size % 11
+        heads = [text[i : i + depth].tolist() for i in range(size)]
+        order, new = sorted_suffixes(text, depth)
+        assert order.tolist() == sorted(range(size), key=heads.__getitem__)
+        assert new.tolist() == [i == 0 or heads[order[i]] != heads[order[i - 1]] for i in range(size)]
+
+
 def _without_repeats(texts: list[tuple]) -> dict[tuple, tuple[bytes, int, int]]:
     """What is left of each text without its repeated 200-byte strings, and the bytes and runs removed."""
     bodies = {key: (key[1] or "").encode() for key in texts}
@@ -193,6 +203,13 @@ def test_repeated_strings_match_brute_force(docs, texts, nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_copies_of_whole_texts_need_no_suffix_array(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "repeated_starts", None)
+    rows = [(i, " ".join(_words(i % 6, 200))) for i in range(9)]
+    left = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in left.collect()} == {i: text if i in (3, 4, 5) else "" for i, text in rows}
+
+
 def test_uniform_and_periodic_texts_match_brute_force(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(repeated_text, "SHARD", 700)
     line = " ".join(_words(4, 30)) + "\n"
